@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.session import materialize
+
 # Rows of one key whose order values fall in the same block are handled by
 # one task; about a million line numbers or an hour of seconds per block.
 LINE_BLOCK = 1 << 20
@@ -63,6 +65,10 @@ def dense_index(df: DataFrame, order_cols: Sequence[str], out_col: str, partitio
     partition and position; a table with one count per partition (its size
     is the partition count, not the data) turns that into a global position.
     Rows equal in ``order_cols`` get consecutive numbers in either order.
+
+    The tagged rows are written once to the shared checkpoint folder before
+    counting: range bounds are sampled per exchange, so counting and
+    numbering must read the same physical split of the rows.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -71,6 +77,7 @@ def dense_index(df: DataFrame, order_cols: Sequence[str], out_col: str, partitio
     ordered = ordered.withColumn("_dense_part", F.shiftright("_dense_id", 33)).withColumn(
         "_dense_pos", F.col("_dense_id").bitwiseAND(F.lit((1 << 33) - 1))
     )
+    ordered = materialize(ordered, "dense_index")
     counts = ordered.groupBy("_dense_part").agg(F.count(F.lit(1)).alias("_dense_rows"))
     before = Window.orderBy("_dense_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
