@@ -7,6 +7,8 @@ resolution and no zone; it is read as UTC.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,17 +16,25 @@ from pyspark.sql import functions as F
 # space stays together as the content.
 FIELD_TOKENS = 5
 
-_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{1,2})$"
-_TIME = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+# The first two tokens of a dated line: yy/MM/dd HH:mm:ss, each field one or
+# two digits.
+_STAMP = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+_LONE_DIGIT = r"(?<![0-9])([0-9])(?![0-9])"
+_STAMP_FORMAT = "yy/MM/dd HH:mm:ss X"
 
 # Two-digit years from this value up are read as 19xx, below it as 20xx,
 # the same pivot as the C library's strptime.
 CENTURY_PIVOT = 69
+# A two-digit year parses into 2000-2099. Every 100-year span between 1901
+# and 2099 holds exactly 25 leap days, so moving 20yy back to 19yy is a
+# fixed 36525 days.
+_CENTURY_MICROS = 36525 * 86400 * 1_000_000
+_PIVOT_MICROS = int(datetime(2000 + CENTURY_PIVOT, 1, 1, tzinfo=timezone.utc).timestamp()) * 1_000_000
 
 
 def strip_cr(value: Column) -> Column:
     """Drop one trailing carriage return (files with CRLF endings keep it)."""
-    return F.regexp_replace(value, "\r\\z", "")
+    return F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
 
 
 def tokens(value: Column) -> Column:
@@ -36,37 +46,23 @@ def token_count(toks: Column) -> Column:
     return F.size(toks)
 
 
-def _field(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
-
-
-def line_time(toks: Column) -> Column:
-    """The UTC timestamp of tokens 1-2, or NULL when they are not a real time.
+def line_time(value: Column) -> Column:
+    """The UTC timestamp in the first two tokens of a line, or NULL.
 
-    Each of the six fields has one or two digits; two-digit years at or above
-    the pivot are 19xx. Impossible dates (30 February) and out-of-range clock
-    fields give NULL instead of rolling over.
+    The two tokens must read ``yy/MM/dd HH:mm:ss`` with one or two digits per
+    field and form a real calendar date and time; impossible dates
+    (30 February) and out-of-range clock fields give NULL. Years at or above
+    the pivot are 19xx. The parse names its zone, so the session time zone
+    plays no part.
     """
-    date_tok = F.get(toks, 0)
-    time_tok = F.get(toks, 1)
-    yy = _field(date_tok, _DATE, 1)
-    month = _field(date_tok, _DATE, 2)
-    day = _field(date_tok, _DATE, 3)
-    hour = _field(time_tok, _TIME, 1)
-    minute = _field(time_tok, _TIME, 2)
-    second = _field(time_tok, _TIME, 3)
-    year = F.when(yy >= CENTURY_PIVOT, yy + 1900).otherwise(yy + 2000)
-    well_formed = (
-        date_tok.rlike(_DATE)
-        & time_tok.rlike(_TIME)
-        & (hour < 24)
-        & (minute < 60)
-        & (second < 60)
-    )
-    return F.when(
-        well_formed,
-        F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC")),
-    )
+    stamp = F.substring_index(strip_cr(value), " ", 2)
+    padded = F.regexp_replace(stamp, _LONE_DIGIT, "0$1")
+    parsed = F.try_to_timestamp(F.concat(padded, F.lit(" Z")), F.lit(_STAMP_FORMAT))
+    micros = F.unix_micros(parsed)
+    shifted = F.when(
+        micros >= F.lit(_PIVOT_MICROS), F.timestamp_micros(micros - F.lit(_CENTURY_MICROS))
+    ).otherwise(parsed)
+    return F.when(stamp.rlike(_STAMP), shifted)
 
 
 def component_of(toks: Column) -> Column:

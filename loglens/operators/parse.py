@@ -29,7 +29,7 @@ def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     toks = tokens(F.col(value_col))
     enough = F.size(toks) >= 4
     classified = lines.withColumn("_toks", toks).withColumn(
-        "ts", F.when(enough, line_time(F.col("_toks")))
+        "ts", F.when(enough, line_time(F.col(value_col)))
     )
     return (
         classified.withColumn("level", F.get(F.col("_toks"), 2))

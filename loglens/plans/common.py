@@ -10,7 +10,7 @@ from loglens.operators.messages import decode_messages
 from loglens.operators.parse import parse_logs
 from loglens.operators.reports import unique_lines
 from loglens.operators.tasks import task_events_from_files
-from loglens.session import work_path
+from loglens.session import spread, work_path
 from loglens.sources.staged import DATASET_SCHEMA
 from loglens.sources.tables import read_table, stream_table
 from loglens.streaming.runner import (
@@ -27,7 +27,7 @@ LABELLED_TASKS = "labelled_tasks"
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, LOG_LINES)
+    return spread(read_table(spark, data_dir, LOG_LINES))
 
 
 def records(spark: SparkSession, data_dir: str, once: bool = False) -> DataFrame:
@@ -44,7 +44,7 @@ def file_events(spark: SparkSession, data_dir: str, once: bool = False) -> DataF
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, LOG_MESSAGES)
+    return spread(read_table(spark, data_dir, LOG_MESSAGES))
 
 
 def decoded(spark: SparkSession, data_dir: str, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:

@@ -76,3 +76,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = work_path(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small input at least one partition per core before row-wise work.
+
+    A table stored in a few large row groups scans in a few tasks; when that
+    is fewer than the cluster's parallelism, a round-robin repartition lets
+    every core parse. A large input already has more splits than cores and
+    is returned unchanged, so this never adds a shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -6,10 +6,17 @@ copies seen while its state lives are dropped. State expires ``horizon``
 after the kept copy's broker time, driven by a watermark, so it stays
 bounded however long the stream runs. Messages without a key are passed
 through untouched.
+
+Messages are grouped by a hash bucket of (key, value) rather than by the
+message itself, so each call of the grouped function handles many messages
+at once with vectorised pandas code. A bucket's state lists the 128-bit
+digests of its kept messages and their broker times; entries older than the
+watermark allows are pruned whenever the bucket is touched or times out.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,8 +35,15 @@ DEDUP_SCHEMA = T.StructType(
         T.StructField("timestamp", T.TimestampType()),
     ]
 )
-_STATE_SCHEMA = T.StructType([T.StructField("kept_ms", T.LongType())])
+_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("digests", T.ArrayType(T.BinaryType())),
+        T.StructField("kept_ms", T.ArrayType(T.LongType())),
+    ]
+)
 _ORDER = ["timestamp", "partition", "offset"]
+# Messages are spread over this many state groups.
+DEDUP_BUCKETS = 1024
 
 
 def _horizon_ms(horizon: str) -> int:
@@ -39,37 +53,77 @@ def _horizon_ms(horizon: str) -> int:
 
 
 def _keep_first(horizon_ms: int):
-    def keep(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
+    """The grouped function; its helpers live inside it so it ships to Python workers whole."""
+
+    def message_digest(key: bytes, value: bytes) -> bytes:
+        # 128-bit digest of the exact key and value bytes (length-prefixed key).
+        h = hashlib.blake2b(digest_size=16)
+        h.update(len(key).to_bytes(8, "big"))
+        h.update(key)
+        h.update(value)
+        return h.digest()
+
+    def live_entries(state: GroupState) -> dict:
+        # The bucket's kept digests whose horizon has not yet passed the watermark.
+        if not state.exists:
+            return {}
+        digests, kept = state.get
+        watermark = state.getCurrentWatermarkMs()
+        return {d: k for d, k in zip(digests, kept) if k + horizon_ms > watermark}
+
+    def save(state: GroupState, live: dict) -> None:
+        if not live:
             state.remove()
             return
+        state.update((list(live.keys()), list(live.values())))
+        state.setTimeoutTimestamp(min(live.values()) + horizon_ms)
+
+    def keep(bucket: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        live = live_entries(state)
+        if state.hasTimedOut:
+            save(state, live)
+            return
+        # The earliest copy of every message in this batch, chunk by chunk, so
+        # only one row per distinct message is ever held.
         best = None
         for chunk in chunks:
             if chunk.empty:
                 continue
-            first = chunk.sort_values(_ORDER, kind="mergesort").head(1)
-            if best is None or tuple(first[_ORDER].iloc[0]) < tuple(best[_ORDER].iloc[0]):
-                best = first
-        if best is None or state.exists:
+            chunk = chunk.assign(
+                _digest=[message_digest(k, v) for k, v in zip(chunk["key"], chunk["value"])]
+            )
+            merged = chunk if best is None else pd.concat([best, chunk], ignore_index=True)
+            best = merged.sort_values(order, kind="mergesort").drop_duplicates("_digest")
+        if best is None:
+            save(state, live)
             return
-        kept_ms = int(pd.Timestamp(best["timestamp"].iloc[0]).value // 1_000_000)
-        state.update((kept_ms,))
-        state.setTimeoutTimestamp(kept_ms + horizon_ms)
-        yield best[DEDUP_COLUMNS]
+        fresh = best[~best["_digest"].isin(live.keys())]
+        for digest, ts in zip(fresh["_digest"], fresh["timestamp"]):
+            live[digest] = pd.Timestamp(ts).value // 1_000_000
+        save(state, live)
+        if not fresh.empty:
+            yield fresh[columns]
 
+    order = list(_ORDER)
+    columns = list(DEDUP_COLUMNS)
     return keep
 
 
-def dedup_messages(messages: DataFrame, horizon: str = "10 minutes") -> DataFrame:
+def dedup_messages(messages: DataFrame, horizon: str = "10 minutes", buckets: int = DEDUP_BUCKETS) -> DataFrame:
     """Keyed messages deduplicated within ``horizon`` of broker time; unkeyed ones all kept.
 
-    Runs on a stream (append mode). The grouped function reads each group in
-    Arrow chunks and keeps one row, so a message repeated a huge number of
-    times never sits in memory at once.
+    Runs on a stream (append mode) or, as a one-batch stream, on a table.
+    Within a batch the earliest copy wins; across batches a copy is dropped
+    while the kept copy's state lives, that is, until the watermark passes
+    its broker time plus ``horizon``.
     """
     cols = messages.select(*DEDUP_COLUMNS)
-    keyed = cols.where(F.col("key").isNotNull()).withWatermark("timestamp", horizon)
-    kept = keyed.groupBy("key", "value").applyInPandasWithState(
+    keyed = (
+        cols.where(F.col("key").isNotNull())
+        .withColumn("_bucket", F.pmod(F.xxhash64("key", "value"), F.lit(buckets)))
+        .withWatermark("timestamp", horizon)
+    )
+    kept = keyed.groupBy("_bucket").applyInPandasWithState(
         _keep_first(_horizon_ms(horizon)),
         outputStructType=DEDUP_SCHEMA,
         stateStructType=_STATE_SCHEMA,
