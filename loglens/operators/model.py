@@ -98,15 +98,16 @@ def score_durations(
 ) -> DataFrame:
     """Add the model's verdict as a boolean; NULL where the duration is NULL.
 
-    Works on a streaming DataFrame too: every stage is a row-wise transform.
+    The input row travels as one struct beside the model's feature column,
+    so no input column (``Duration`` included; names are case-insensitive)
+    is touched. Works on a streaming DataFrame too: every stage is a
+    row-wise transform.
     """
     columns = df.columns
-    filled = df.withColumn("_kept_duration", F.col(duration_col)).withColumn(
-        "duration", F.coalesce(F.col(duration_col), F.lit(0.0)).cast("double")
+    packed = df.select(
+        F.struct(*[F.col(c) for c in columns]).alias("_row"),
+        F.coalesce(F.col(duration_col).cast("double"), F.lit(0.0)).alias("duration"),
     )
-    scored = model.transform(filled)
-    verdict = F.when(F.col("_kept_duration").isNotNull(), F.col(_PREDICTION).cast("boolean"))
-    restored = scored.withColumn(out_col, verdict)
-    if duration_col == "duration":
-        restored = restored.withColumn("duration", F.col("_kept_duration"))
-    return restored.select(*columns, out_col)
+    scored = model.transform(packed)
+    verdict = F.when(F.col(f"_row.{duration_col}").isNotNull(), F.col(_PREDICTION).cast("boolean"))
+    return scored.select(*[F.col(f"_row.{c}").alias(c) for c in columns], verdict.alias(out_col))

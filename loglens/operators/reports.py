@@ -22,9 +22,8 @@ from loglens.functions.ids import (
 )
 from loglens.functions.times import floor_time, seconds_between
 from loglens.operators.ranking import top_k_per_group
-from loglens.operators.sequence import SECONDS_BLOCK, preceding_max
+from loglens.operators.sequence import preceding_max
 
-_MICROS = 1_000_000
 _CLOCK_RESET_BEFORE = "2000-01-01 00:00:00"
 
 
@@ -107,23 +106,29 @@ def component_volume(records: DataFrame, top: int = 20) -> DataFrame:
 def activity_sessions(records: DataFrame, gap_seconds: int = 60) -> DataFrame:
     """Per file, runs of activity separated by at least ``gap_seconds`` of silence.
 
-    Works on distinct times per file; the previous time and the session start
-    are running maxima computed block by block (see ``preceding_max``).
+    Spark's session windows give exactly this rule: a session goes on while
+    the next record is less than ``gap_seconds`` after the previous one, and
+    ends ``gap_seconds`` after its last record. Sessions are merged within
+    each input partition before the shuffle, so a very large file sends only
+    its partial sessions to the task that finishes the merge.
+
+    Spark joins two records into one session when the gap is at most the
+    session gap; the rule here is strictly less than ``gap_seconds``, so the
+    gap given to Spark is one microsecond shorter (times are whole
+    microseconds) and that microsecond is added back to the session end.
     """
-    times = records.groupBy("source_file", "ts").agg(F.count(F.lit(1)).alias("_lines"))
-    times = times.withColumn("_us", F.unix_micros("ts"))
-    block = SECONDS_BLOCK * _MICROS
-    times = preceding_max(times, ["source_file"], "_us", "_us", "_prev_us", block)
-    starts = (F.col("_prev_us").isNull()) | (
-        F.col("_us") - F.col("_prev_us") >= F.lit(gap_seconds * _MICROS)
+    session = F.session_window("ts", f"{gap_seconds * 1_000_000 - 1} microseconds")
+    return (
+        records.where(F.col("ts").isNotNull())
+        .groupBy("source_file", session.alias("_s"))
+        .agg(F.count(F.lit(1)).alias("lines"))
+        .select(
+            "source_file",
+            F.col("_s.start").alias("session_start"),
+            F.timestamp_add("MICROSECOND", F.lit(1), F.col("_s.end")).alias("session_end"),
+            "lines",
+        )
     )
-    times = times.withColumn("_start_us", F.when(starts, F.col("_us")))
-    times = preceding_max(times, ["source_file"], "_us", "_start_us", "_session_us", block, inclusive=True)
-    return times.groupBy("source_file", "_session_us").agg(
-        F.min("ts").alias("session_start"),
-        F.timestamp_add("SECOND", F.lit(gap_seconds), F.max("ts")).alias("session_end"),
-        F.sum("_lines").cast("long").alias("lines"),
-    ).drop("_session_us")
 
 
 def out_of_order_records(records: DataFrame) -> DataFrame:
