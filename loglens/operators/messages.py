@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglens.functions.times import iso_utc_text, parse_iso_time
+from loglens.operators.once import evaluate_once
 
 # The JSON field names of a log record on the wire, in their usual order.
 WIRE_FIELDS = ["LineId", "DateTime", "Level", "Component", "Content"]
@@ -83,15 +84,19 @@ def decode_messages(messages: DataFrame, keep: Sequence[str] = ("partition", "of
     Fields are NULL when absent; all five are NULL when the value is not a
     complete JSON object. ``ts`` is the UTC instant of ``date_time`` (an
     explicit zone is applied), or NULL.
+
+    The decoded row is expanded by a generator, which a later filter (say,
+    on ``content``) cannot be pushed below, so each value is parsed as JSON
+    once rather than again inside the filter.
     """
     d = _with_json_flag(messages).select(*keep, *_decoded_columns())
-    return d.withColumn("ts", parse_iso_time(F.col("date_time")))
+    return evaluate_once(d.withColumn("ts", parse_iso_time(F.col("date_time"))))
 
 
 def quarantine_reason(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Every message with its ``reason`` (NULL for a good message)."""
     d = _with_json_flag(messages).select(*keep, "_json_ok", *_decoded_columns())
-    d = d.withColumn("ts", parse_iso_time(F.col("date_time")))
+    d = evaluate_once(d.withColumn("ts", parse_iso_time(F.col("date_time"))))
     missing = F.lit(False)
     for c in DECODED_FIELDS:
         missing = missing | F.col(c).isNull()

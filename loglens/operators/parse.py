@@ -15,32 +15,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.parsing import component_of, content_of, line_time, tokens
+from loglens.operators.once import evaluate_once
 from loglens.operators.sequence import dense_index
 
 RECORD_FIELDS = ["ts", "level", "component", "content"]
 
 
-def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``ts``, ``level``, ``component``, ``content`` and ``reason`` to every line.
+def classify_lines(
+    lines: DataFrame, value_col: str = "value", keep: Sequence[str] | None = None
+) -> DataFrame:
+    """``keep`` columns (all by default) plus ``ts, level, component, content, reason``.
 
     ``reason`` is NULL for an accepted line, ``short`` for fewer than four
     tokens (empty lines included) and ``bad_time`` otherwise.
+
+    Each line's fields are built once as a struct and expanded by a
+    generator. Spark does not push a filter on generated columns below the
+    generator, so filtering the result (accepted or rejected) does not parse
+    every line a second time inside the filter.
     """
+    keep = list(lines.columns if keep is None else keep)
     toks = tokens(F.col(value_col))
-    enough = F.size(toks) >= 4
-    classified = lines.withColumn("_toks", toks).withColumn(
-        "ts", F.when(enough, line_time(F.col(value_col)))
-    )
-    return (
-        classified.withColumn("level", F.get(F.col("_toks"), 2))
-        .withColumn("component", component_of(F.col("_toks")))
-        .withColumn("content", content_of(F.col("_toks")))
-        .withColumn(
-            "reason",
-            F.when(~enough, F.lit("short")).when(F.col("ts").isNull(), F.lit("bad_time")),
+    count = F.size(toks)
+    expanded = evaluate_once(
+        lines.select(
+            *[F.col(c) for c in keep],
+            F.when(count >= 4, line_time(F.col(value_col))).alias("ts"),
+            F.get(toks, 2).alias("level"),
+            component_of(toks).alias("component"),
+            content_of(toks).alias("content"),
+            count.alias("_tokens"),
         )
-        .drop("_toks")
     )
+    reason = F.when(F.col("_tokens") < 4, F.lit("short")).when(F.col("ts").isNull(), F.lit("bad_time"))
+    return expanded.withColumn("reason", reason).drop("_tokens")
 
 
 def parse_logs(lines: DataFrame, keep: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
@@ -49,7 +57,7 @@ def parse_logs(lines: DataFrame, keep: Sequence[str] = ("source_file", "line_no"
     Tolerant: lines without a valid date are dropped (see ``rejected_lines``).
     """
     return (
-        classify_lines(lines)
+        classify_lines(lines, keep=keep)
         .where(F.col("reason").isNull())
         .select(*keep, *RECORD_FIELDS)
     )
@@ -57,7 +65,7 @@ def parse_logs(lines: DataFrame, keep: Sequence[str] = ("source_file", "line_no"
 
 def rejected_lines(lines: DataFrame, keep: Sequence[str] = ("source_file", "line_no", "value")) -> DataFrame:
     """Lines that ``parse_logs`` skips, unchanged, with the reason."""
-    return classify_lines(lines).where(F.col("reason").isNotNull()).select(*keep, "reason")
+    return classify_lines(lines, keep=keep).where(F.col("reason").isNotNull()).select(*keep, "reason")
 
 
 def number_lines(records: DataFrame, order: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
