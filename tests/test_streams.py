@@ -153,3 +153,21 @@ def test_file_stream_reads_only_log_files_in_application_folders(spark):
     parsed = ingest_log_stream(spark, root, max_files_per_trigger=1)
     assert sorted(r.content for r in parsed.collect()) == ["one", "three", "two"]
     assert all(r.source_file.endswith(".log") for r in parsed.collect())
+
+
+def test_file_stream_restart_reads_only_new_files(spark):
+    root = work_path(spark, "t_logs")
+    base = work_path(spark, "t_ingest")
+
+    def put(name, text):
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(text)
+
+    put("app_1/c_1.log", "26/03/02 00:00:01 INFO a: one\n")
+    first = ingest_log_stream(spark, root, base=base)
+    assert [r.content for r in first.collect()] == ["one"]
+    put("app_1/c_2.log", "26/03/02 00:00:02 INFO a: two\n")
+    second = ingest_log_stream(spark, root, base=base)
+    assert sorted(r.content for r in second.collect()) == ["one", "two"]
