@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglens.operators.durations import (
     DURATION_COLUMNS,
@@ -92,6 +93,21 @@ def status_paired_durations(spark: SparkSession, data_dir: str, max_duration: in
     return pair_by_status(_events(spark, data_dir), max_duration=max_duration)
 
 
+def paired_slow_tasks(
+    spark: SparkSession, data_dir: str, threshold: float = 1.0, max_duration: int = 600
+) -> DataFrame:
+    """Slow tasks of any length: status-paired durations strictly above ``threshold`` seconds.
+
+    Windowed durations never time a task that crosses a 15 s boundary, so
+    the slowest tasks escape the windowed rule; pairing each start with its
+    next finish catches them.
+    """
+    paired = status_paired_durations(spark, data_dir, max_duration)
+    return paired.where(F.col("duration") > F.lit(float(threshold))).select(
+        "stage", "task", "start_time", "end_time", "duration"
+    )
+
+
 def unfinished_tasks(spark: SparkSession, data_dir: str, max_duration: int = 600) -> DataFrame:
     """Starts with no finish of the same task within ``max_duration`` seconds."""
     return starts_without_finish(status_paired_durations(spark, data_dir, max_duration))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.ids import application_of
 from loglens.operators import reports
-from loglens.operators.durations import windowed_durations
+from loglens.operators.durations import status_paired_durations, windowed_durations
 from loglens.operators.skew import skew_verdicts
 from loglens.operators.tasks import task_mentions
 from loglens.operators.traces import assemble_stack_traces, exception_summary as exceptions_of
@@ -46,6 +46,17 @@ def per_application_task_durations(spark: SparkSession, data_dir: str) -> DataFr
     return durations.select(*APP_DURATION_COLUMNS)
 
 
+def per_application_paired_durations(spark: SparkSession, data_dir: str, max_duration: int = 600) -> DataFrame:
+    """Start-to-finish durations from log files, pairing only within an application.
+
+    Each distinct start is paired with the next finish of the same
+    application, stage and task within ``max_duration`` seconds, across
+    window boundaries; repeated rows of a file shipped twice count once.
+    """
+    events = file_events(spark, data_dir, once=True)
+    return status_paired_durations(events, keys=("application", "stage", "task"), max_duration=max_duration)
+
+
 def per_application_skew_detection(spark: SparkSession, data_dir: str, factor: float = 1.0) -> DataFrame:
     """Time-skew verdict of every task mention, grouped with the application in the key."""
     recs = records(spark, data_dir, once=True).withColumn(

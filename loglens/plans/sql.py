@@ -286,6 +286,28 @@ STATUS_PAIRED = (
 FROM paired"""
 )
 
+PAIRED_SLOW_TASKS = (
+    _with(_DECODED, _EVENTS, _PAIRED)
+    + """SELECT stage, task, start_time, end_time,
+       (epoch_us(end_time) - epoch_us(start_time)) / 1e6 AS duration
+FROM paired WHERE epoch_us(end_time) - epoch_us(start_time) > 1000000"""
+)
+
+APP_PAIRED = (
+    _with(_TOKENS, _UNIQUE_RECORDS, _FILE_EVENTS)
+    + r""", s AS (SELECT DISTINCT application, stage, task, ts FROM fevents WHERE status = 'Running' AND ts IS NOT NULL),
+f AS (SELECT DISTINCT application, stage, task, ts FROM fevents WHERE status = 'Finished' AND ts IS NOT NULL),
+p AS (
+  SELECT s.application, s.stage, s.task, s.ts AS start_time,
+         (SELECT min(f.ts) FROM f WHERE f.application = s.application AND f.stage = s.stage AND f.task = s.task
+            AND f.ts >= s.ts AND f.ts <= s.ts + INTERVAL 600 SECOND) AS end_time
+  FROM s)
+SELECT application, stage, task, start_time, end_time,
+       (epoch_us(end_time) - epoch_us(start_time)) / 1e6 AS duration,
+       (epoch_us(end_time) - epoch_us(start_time)) <> 0 AS outlier
+FROM p"""
+)
+
 UNFINISHED = (
     _with(_DECODED, _EVENTS, _PAIRED)
     + "SELECT stage, task, start_time FROM paired WHERE end_time IS NULL"
@@ -562,6 +584,8 @@ def oracle_queries() -> dict[str, str]:
         "restart_dataset_capture": CAPTURED_DATASET,
         "status_paired_durations": STATUS_PAIRED,
         "unfinished_tasks": UNFINISHED,
+        "paired_slow_tasks": PAIRED_SLOW_TASKS,
+        "per_application_paired_durations": APP_PAIRED,
         "late_task_events": LATE_EVENTS,
         "task_retry_report": RETRIED_TASKS,
         "task_events_from_files": FILE_TASK_EVENTS,
