@@ -71,7 +71,9 @@ def dense_index(df: DataFrame, order_cols: Sequence[str], out_col: str, partitio
     numbering must read the same physical split of the rows.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # At least one range per input split, so ranges stay about split-sized
+    # however large the input grows.
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     ordered = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
     ordered = ordered.withColumn("_dense_id", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_dense_part", F.shiftright("_dense_id", 33)).withColumn(
