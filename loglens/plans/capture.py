@@ -41,17 +41,19 @@ def capture_dataset(
     base: str,
     run_seconds: float | None = None,
     export_files: int | None = None,
+    watermark: str | None = None,
 ) -> DataFrame:
     """Stage the windowed durations of ``messages_stream`` under ``base`` and export them.
 
     Stops after ``run_seconds`` or when the input is drained. Calling it again
     on the same ``base`` resumes from the checkpoint beside the staging folder,
     with batch numbers continuing; the export keeps each window's latest row,
-    so nothing is counted twice.
+    so nothing is counted twice. A ``watermark`` bounds the stream's state
+    (see ``duration_stream``).
     """
     spark = messages_stream.sparkSession
     paths = capture_paths(base)
-    dataset = durations_as_dataset(duration_stream(messages_stream))
+    dataset = durations_as_dataset(duration_stream(messages_stream, watermark))
     run_for(start_capture(dataset, paths["staging"], paths["checkpoint"]), run_seconds)
     return export_capture(spark, paths["staging"], paths["export"], export_files)
 

@@ -49,9 +49,17 @@ def _stream_events(spark: SparkSession, data_dir: str, keep=("partition", "offse
     return extract_events(stream, keep=keep)
 
 
-def duration_stream(messages_stream: DataFrame) -> DataFrame:
-    """Windowed task durations of a message stream (an aggregating stream)."""
+def duration_stream(messages_stream: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Windowed task durations of a message stream (an aggregating stream).
+
+    With ``watermark`` (say ``"10 minutes"``) windows older than that behind
+    the newest event time are closed and their state evicted, which a
+    long-running stream needs; without it every window stays open and late
+    events still update it.
+    """
     events = extract_events(decode_messages(messages_stream, keep=()), keep=())
+    if watermark:
+        events = events.withWatermark("ts", watermark)
     return windowed_durations(events)
 
 
@@ -147,7 +155,7 @@ def watermarked_stream_durations(
     return run_append(durations, "watermarked_durations")
 
 
-def run_durations(messages_stream: DataFrame, base: str) -> DataFrame:
+def run_durations(messages_stream: DataFrame, base: str, watermark: str | None = None) -> DataFrame:
     """Run the windowed-duration detector over ``messages_stream`` until drained.
 
     Offsets and aggregation state live in ``<base>/checkpoint``: calling this
@@ -155,7 +163,7 @@ def run_durations(messages_stream: DataFrame, base: str) -> DataFrame:
     so no event is lost or counted twice.
     """
     spark = messages_stream.sparkSession
-    stream = duration_stream(messages_stream)
+    stream = duration_stream(messages_stream, watermark)
     table = f"{base}/result"
     run_for(start_complete_to_table(stream, table, f"{base}/checkpoint"))
     return read_result(spark, table, stream.schema)

@@ -171,3 +171,13 @@ def test_file_stream_restart_reads_only_new_files(spark):
     put("app_1/c_2.log", "26/03/02 00:00:02 INFO a: two\n")
     second = ingest_log_stream(spark, root, base=base)
     assert sorted(r.content for r in second.collect()) == ["one", "two"]
+
+
+def test_watermarked_capture_still_exports_closed_windows(spark):
+    folder = work_path(spark, "t_topic")
+    write_arrival(spark, folder, FIRST + SECOND + [message(9, "Running task 8.0 in stage 2.0 (TID 8)", 1800)], "a")
+    write_arrival(spark, folder, [message(10, "Running task 9.0 in stage 2.0 (TID 9)", 1801)], "b")
+    out = capture_dataset(stream_message_files(spark, folder, max_files_per_trigger=1), work_path(spark, "t_cap"),
+                          watermark="10 minutes")
+    got = {(r.Task, r.Duration) for r in out.collect()}
+    assert {("1.0", 3.0), ("2.0", 0.0)} <= got
