@@ -113,3 +113,54 @@ def test_staged_scores_follow_the_rule(spark, medium_dir):
     timed = [r for r in rows if r.Duration is not None]
     assert all(r.predicted_outlier is None for r in rows if r.Duration is None)
     assert sum(1 for r in timed if r.predicted_outlier == (r.Duration > 1)) >= 0.98 * len(timed)
+
+
+def test_encoded_messages_decode_back_to_the_records(spark, medium_dir):
+    from loglens.operators.messages import as_binary_messages, decode_messages
+    from loglens.plans import ingest
+
+    encoded = ingest.encode_log_messages(spark, medium_dir)
+    assert encoded.where(F.col("key") != F.col("line_id").cast("string")).count() == 0
+    payload = as_binary_messages(encoded).withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0))
+    decoded = decode_messages(payload, keep=("key",))
+    assert decoded.where(F.col("line_id") != F.col("key").cast("string")).count() == 0
+    back = decoded.select(F.col("line_id").cast("long").alias("line_id"), "ts", "level", "component", "content")
+    numbered = ingest.number_log_lines(spark, medium_dir).select("line_id", "ts", "level", "component", "content")
+    assert back.exceptAll(numbered).count() == 0
+    assert numbered.exceptAll(back).count() == 0
+
+
+def test_ingested_messages_are_the_numbered_scanned_records(spark, medium_dir):
+    from loglens.operators.messages import decode_messages
+    from loglens.operators.parse import number_lines, parse_logs
+    from loglens.plans import ingest
+    from loglens.plans.common import log_lines
+    from loglens.sources.logs import scan_log_directory
+
+    published = ingest.ingest_log_directory(spark, medium_dir)
+    decoded = decode_messages(
+        published.withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0)), keep=("key",)
+    )
+    assert decoded.where(F.col("line_id") != F.col("key").cast("string")).count() == 0
+    back = decoded.select(F.col("line_id").cast("long").alias("line_id"), "ts", "level", "component", "content")
+    expected = number_lines(parse_logs(scan_log_directory(log_lines(spark, medium_dir)))).select(
+        "line_id", "ts", "level", "component", "content"
+    )
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+
+
+def test_strict_ingest_numbers_every_line_of_a_clean_file(spark, medium_dir):
+    from loglens.plans import ingest
+
+    out = ingest.ingest_log_file_strict(spark, medium_dir).orderBy("line_id").collect()
+    assert [r.line_id for r in out] == list(range(1, len(out) + 1))
+    assert all(r.ts is not None for r in out)
+
+
+def test_watermarked_durations_emit_each_window_once(spark, medium_dir):
+    watermarked = detect.watermarked_stream_durations(spark, medium_dir)
+    keys = ["window_start", "stage", "task"]
+    assert watermarked.groupBy(*keys).count().where("count > 1").count() == 0
+    full = detect.slow_task_detection(spark, medium_dir)
+    assert watermarked.select(*keys).exceptAll(full.select(*keys)).count() == 0
+    assert watermarked.count() > 0.9 * full.count()
