@@ -95,12 +95,15 @@ def status_paired_durations(
     """
     keys = list(keys)
     bucket = F.floor(F.unix_seconds("ts") / F.lit(max_duration))
+    # One shuffle by (keys, bucket) serves both the de-duplication (its
+    # grouping keys include these) and the per-bucket window below.
     ev = (
         events.where(F.col("ts").isNotNull())
         .select(*keys, "status", "ts")
-        .distinct()
-        .withColumn("_finished", (F.col("status") == "Finished").cast("int"))
         .withColumn("_bucket", bucket)
+        .repartition(*keys, "_bucket")
+        .dropDuplicates([*keys, "_bucket", "status", "ts"])
+        .withColumn("_finished", (F.col("status") == "Finished").cast("int"))
     )
     # Descending time, finishes before starts at the same time, so the frame
     # up to the current row covers exactly the events at or after it.
