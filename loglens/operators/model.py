@@ -9,7 +9,7 @@ task is never called an outlier by the model.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -90,7 +90,21 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 
 def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """Load a saved duration classifier.
+
+    A pipeline saved by ``save_model`` loads as it is. A bare decision tree
+    (saved without its feature assembler) is wrapped into the same pipeline
+    shape, assembling ``duration`` into the tree's feature column.
+    """
+    try:
+        return PipelineModel.load(path)
+    except Exception:
+        tree = DecisionTreeClassificationModel.load(path)
+    tree = (
+        tree.setRawPredictionCol(_RAW).setProbabilityCol(_PROBABILITY).setPredictionCol(_PREDICTION)
+    )
+    assembler = VectorAssembler(inputCols=["duration"], outputCol=tree.getFeaturesCol())
+    return PipelineModel(stages=[assembler, tree])
 
 
 def score_durations(

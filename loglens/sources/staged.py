@@ -51,17 +51,15 @@ def read_staged_batches(
 
 
 def read_dataset_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None
+    spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = False
 ) -> DataFrame:
     """Read an exported dataset with its header and an explicit schema.
 
     Ids stay text, so ``1.1`` and ``1.10`` remain different; no inference
-    pass runs over the files.
+    pass runs over the files. ``infer=True`` reads CSV files of unknown
+    layout instead, at the cost of an extra pass and of ids read as numbers.
     """
-    return (
-        spark.read.schema(schema or DATASET_SCHEMA)
-        .option("header", "true")
-        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    reader = spark.read.option("header", "true").option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+    if infer:
+        return reader.option("inferSchema", "true").csv(path)
+    return reader.schema(schema or DATASET_SCHEMA).option("mode", "FAILFAST").csv(path)

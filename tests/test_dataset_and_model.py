@@ -109,3 +109,27 @@ def test_saved_model_predicts_the_same(spark):
     loaded = m.load_model(path)
     values = [0.0, 0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 10.0]
     assert predictions_for(model, spark, values) == predictions_for(loaded, spark, values)
+
+
+def test_a_bare_saved_tree_loads_as_a_pipeline(spark):
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = histogram_rows(spark, lambda d: int(d != 0))
+    assembled = VectorAssembler(inputCols=["duration"], outputCol="features").transform(rows)
+    tree = DecisionTreeClassifier(labelCol="label").fit(assembled)
+    path = work_path(spark, "bare_tree")
+    tree.write().overwrite().save(path)
+    loaded = m.load_model(path)
+    assert predictions_for(loaded, spark, [0.0, 1.0, 3.0]) == [0.0, 1.0, 1.0]
+
+
+def test_csv_can_be_read_with_inference(spark):
+    from loglens.sources.staged import read_dataset_csv
+
+    dataset = combine_batches(spark.createDataFrame(staged_rows(), STAGED))
+    path = work_path(spark, "infer_csv")
+    csv_roundtrip(dataset, path)
+    inferred = read_dataset_csv(spark, path, infer=True)
+    assert inferred.count() == dataset.count()
+    assert dict(inferred.dtypes)["Duration"] == "double"
