@@ -68,14 +68,15 @@ def rejected_lines(lines: DataFrame, keep: Sequence[str] = ("source_file", "line
     return classify_lines(lines, keep=keep).where(F.col("reason").isNotNull()).select(*keep, "reason")
 
 
-def number_lines(records: DataFrame, order: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
-    """Give records dense ids from 1 in ``order`` (file path, then position).
+def number_lines(records: DataFrame, group: str = "source_file", position: str = "line_no") -> DataFrame:
+    """Give records dense ids from 1 in (file path, position) order.
 
-    Ids continue from file to file and skip nothing; repeated rows take
-    consecutive ids. The numbering runs in parallel (see ``dense_index``).
+    Ids continue from file to file (paths in binary order) and skip nothing;
+    repeated rows take consecutive ids. The numbering runs in parallel (see
+    ``dense_index``).
     """
-    numbered = dense_index(records, list(order), "line_id")
-    return numbered.select("line_id", *[c for c in records.columns])
+    numbered = dense_index(records, group, position, "line_id")
+    return numbered.select("line_id", *records.columns)
 
 
 def first_bad_line(lines: DataFrame) -> tuple | None:
@@ -109,5 +110,4 @@ def parse_strict(file_lines: DataFrame) -> DataFrame:
         line_no, value, reason = bad
         raise BadLogLine(f"line {line_no} is not a dated log record ({reason}): {value!r}")
     records = parse_logs(file_lines, keep=("source_file", "line_no"))
-    numbered = dense_index(records, ["line_no"], "line_id")
-    return numbered.select("line_id", *RECORD_FIELDS)
+    return number_lines(records).select("line_id", *RECORD_FIELDS)

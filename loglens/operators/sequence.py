@@ -57,36 +57,63 @@ def preceding_max(
     )
 
 
-def dense_index(df: DataFrame, order_cols: Sequence[str], out_col: str, partitions: int | None = None) -> DataFrame:
-    """Number all rows 1..n in ``order_cols`` order, with no gaps, in parallel.
+def prefix_sums(df: DataFrame, order_cols: Sequence[str], value_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over all rows before this one in ``order_cols`` order.
 
-    Rows are range-partitioned and sorted, so even one huge key spreads over
-    many tasks. ``monotonically_increasing_id`` then gives each row its
-    partition and position; a table with one count per partition (its size
-    is the partition count, not the data) turns that into a global position.
-    Rows equal in ``order_cols`` get consecutive numbers in either order.
-
-    The tagged rows are written once to the shared checkpoint folder before
-    counting: range bounds are sampled per exchange, so counting and
-    numbering must read the same physical split of the rows.
+    Meant for small tables (one row per block of a larger one). The input is
+    written once (so sampling range bounds does not recompute it), then
+    range-partitioned and written again (range bounds are sampled per
+    exchange, so later steps must read one fixed split); each partition is
+    summed in parallel and a table with one total per partition supplies
+    the offset of every partition.
     """
     spark = df.sparkSession
-    # At least one range per input split, so ranges stay about split-sized
-    # however large the input grows.
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    df = materialize(df, "prefix_input")
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     ordered = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-    ordered = ordered.withColumn("_dense_id", F.monotonically_increasing_id())
-    ordered = ordered.withColumn("_dense_part", F.shiftright("_dense_id", 33)).withColumn(
-        "_dense_pos", F.col("_dense_id").bitwiseAND(F.lit((1 << 33) - 1))
+    ordered = ordered.withColumn("_prefix_id", F.monotonically_increasing_id())
+    ordered = materialize(
+        ordered.withColumn("_prefix_part", F.shiftright("_prefix_id", 33)), "prefix_sums"
+    )
+    within = Window.partitionBy("_prefix_part").orderBy("_prefix_id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ordered = ordered.withColumn("_prefix_within", F.coalesce(F.sum(value_col).over(within), F.lit(0)))
+    totals = ordered.groupBy("_prefix_part").agg(F.sum(value_col).alias("_prefix_total"))
+    before = Window.orderBy("_prefix_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_prefix_part", F.coalesce(F.sum("_prefix_total").over(before), F.lit(0)).alias("_prefix_before")
+    )
+    # One row per range partition: bounded by the partition count, safe to broadcast.
+    out = ordered.join(F.broadcast(offsets), "_prefix_part")
+    return out.withColumn(out_col, (F.col("_prefix_before") + F.col("_prefix_within")).cast("long")).drop(
+        "_prefix_id", "_prefix_part", "_prefix_within", "_prefix_before"
     )
-    ordered = materialize(ordered, "dense_index")
-    counts = ordered.groupBy("_dense_part").agg(F.count(F.lit(1)).alias("_dense_rows"))
-    before = Window.orderBy("_dense_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_dense_part", F.coalesce(F.sum("_dense_rows").over(before), F.lit(0)).alias("_dense_before")
+
+
+def dense_index(
+    df: DataFrame,
+    group_col: str,
+    order_col: str,
+    out_col: str,
+    block_size: int = LINE_BLOCK,
+) -> DataFrame:
+    """Number all rows 1..n by (``group_col``, ``order_col``), with no gaps, in parallel.
+
+    ``order_col`` is numeric (a line number). Rows are cut into blocks of
+    ``block_size`` order values within their group; a small table of row
+    counts per block gets each block's starting offset from ``prefix_sums``,
+    and rows are numbered within their block by one window. The full rows
+    are shuffled once, by block, so even one huge group spreads over many
+    tasks, and nothing but the small block table is written. Rows equal in
+    both columns get consecutive numbers in either order.
+    """
+    blk = "_dense_block"
+    d = df.withColumn(blk, F.floor(F.col(order_col) / F.lit(block_size)))
+    counts = d.groupBy(group_col, blk).agg(F.count(F.lit(1)).alias("_dense_rows"))
+    starts = prefix_sums(counts, [group_col, blk], "_dense_rows", "_dense_start").drop("_dense_rows")
+    in_block = Window.partitionBy(group_col, blk).orderBy(order_col)
+    numbered = d.join(starts, [group_col, blk]).withColumn(
+        out_col, (F.col("_dense_start") + F.row_number().over(in_block)).cast("long")
     )
-    # One row per partition: bounded by the partition count, safe to broadcast.
-    out = ordered.join(F.broadcast(offsets), "_dense_part")
-    return out.withColumn(
-        out_col, (F.col("_dense_before") + F.col("_dense_pos") + 1).cast("long")
-    ).drop("_dense_id", "_dense_part", "_dense_pos", "_dense_before")
+    return numbered.drop(blk, "_dense_start")

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from loglens.operators.ranking import top_k_per_group
-from loglens.operators.sequence import dense_index, preceding_max
+from loglens.operators.sequence import dense_index, preceding_max, prefix_sums
 
 
 def test_preceding_max_matches_brute_force(spark):
@@ -27,9 +27,9 @@ def test_preceding_max_matches_brute_force(spark):
 
 def test_dense_index_is_gapless_and_ordered(spark):
     rng = random.Random(5)
-    rows = [(rng.choice(["x", "y", "zz"]), rng.randint(0, 50)) for _ in range(2000)]
-    df = spark.createDataFrame(rows, "a string, b bigint")
-    got = dense_index(df, ["a", "b"], "n", partitions=6).collect()
+    rows = [(rng.choice(["x", "y", "zz", "Z"]), rng.randint(0, 500)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "a string, b bigint").repartition(4)
+    got = dense_index(df, "a", "b", "n", block_size=37).collect()
     assert sorted(r.n for r in got) == list(range(1, len(rows) + 1))
     assert [(r.a, r.b) for r in sorted(got, key=lambda r: r.n)] == sorted(rows)
 
@@ -46,3 +46,14 @@ def test_top_k_per_group_with_a_hot_group(spark):
         for rank, r in enumerate(best, start=1):
             assert got[(g, rank)] == r[1]
     assert len(got) == 5
+
+
+def test_prefix_sums_match_brute_force(spark):
+    rng = random.Random(9)
+    rows = [(f"k{rng.randint(0, 40):03d}", i, rng.randint(0, 9)) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, i bigint, v bigint")
+    got = {(r.k, r.i): r.p for r in prefix_sums(df, ["k", "i"], "v", "p").collect()}
+    running = 0
+    for k, i, v in sorted(rows):
+        assert got[(k, i)] == running
+        running += v
