@@ -14,35 +14,37 @@ from loglens.operators.sequence import LINE_BLOCK, preceding_max
 def assemble_stack_traces(lines: DataFrame) -> DataFrame:
     """Attach each non-empty rejected line to the nearest earlier accepted line of its file.
 
-    ``lines`` should hold each (source_file, line_no) once. The owner of a
-    line is a running maximum over line numbers, computed block by block, so
-    a very long file is spread over many tasks. Rejected lines before a
-    file's first record belong to nothing. One row per record with at least
-    one attached line: the record, ``trace`` (attached lines in order,
-    without CR, joined by newlines) and ``trace_lines``.
+    ``lines`` should hold each (source_file, line_no) once. Every line's owner
+    is the latest accepted line at or before it -- a running maximum over line
+    numbers, computed block by block, so a very long file is spread over many
+    tasks. One grouping by owner then carries both the record (the accepted
+    line owns itself) and its attached lines, with no join back. Rejected
+    lines before a file's first record belong to nothing. One row per record
+    with at least one attached line: the record, ``trace`` (attached lines in
+    order, without CR, joined by newlines) and ``trace_lines``.
     """
     classified = classify_lines(lines).withColumn("_accepted", F.col("reason").isNull())
     classified = classified.withColumn(
         "_owner_value", F.when(F.col("_accepted"), F.col("line_no"))
     )
-    owned = preceding_max(classified, ["source_file"], "line_no", "_owner_value", "_owner", LINE_BLOCK)
+    owned = preceding_max(
+        classified, ["source_file"], "line_no", "_owner_value", "_owner", LINE_BLOCK, inclusive=True
+    )
     text = strip_cr(F.col("value"))
-    attached = owned.where(
-        ~F.col("_accepted") & (text != "") & F.col("_owner").isNotNull()
-    ).select("source_file", F.col("_owner").alias("line_no"), F.struct(F.col("line_no").alias("n"), text.alias("t")).alias("_part"))
-    traces = attached.groupBy("source_file", "line_no").agg(
-        F.array_sort(F.collect_list("_part")).alias("_parts")
+    relevant = owned.where(F.col("_owner").isNotNull() & (F.col("_accepted") | (text != "")))
+    part = F.when(~F.col("_accepted"), F.struct(F.col("line_no").alias("n"), text.alias("t")))
+    record = F.struct(*[F.col(c).alias(c) for c in RECORD_FIELDS])
+    grouped = relevant.groupBy("source_file", F.col("_owner").alias("line_no")).agg(
+        F.max_by(record, F.col("_accepted").cast("int")).alias("_record"),
+        F.array_sort(F.collect_list(part)).alias("_parts"),
     )
-    traces = traces.select(
+    return grouped.where(F.size("_parts") > 0).select(
         "source_file",
         "line_no",
+        *[F.col(f"_record.{c}").alias(c) for c in RECORD_FIELDS],
         F.array_join(F.transform("_parts", lambda p: p["t"]), "\n").alias("trace"),
         F.size("_parts").cast("int").alias("trace_lines"),
     )
-    records = classified.where(F.col("_accepted")).select("source_file", "line_no", *RECORD_FIELDS)
-    return records.join(traces, ["source_file", "line_no"]).select(
-        "source_file", "line_no", *RECORD_FIELDS, "trace", "trace_lines"
-    )
 
 
 def exception_summary(traces: DataFrame) -> DataFrame:
