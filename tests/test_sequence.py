@@ -57,3 +57,22 @@ def test_prefix_sums_match_brute_force(spark):
     for k, i, v in sorted(rows):
         assert got[(k, i)] == running
         running += v
+
+
+def tasks_holding(df, column, value):
+    return df.where(F.col(column) == value).select(F.spark_partition_id().alias("p")).distinct().count()
+
+
+def test_one_huge_key_is_spread_over_several_tasks(spark):
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    original = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        rows = [("hot", i, i % 97) for i in range(5000)] + [("cold", i, i) for i in range(10)]
+        df = spark.createDataFrame(rows, "k string, o bigint, v bigint")
+        numbered = dense_index(df, "k", "o", "n", block_size=500)
+        assert tasks_holding(numbered, "k", "hot") > 1
+        running = preceding_max(df, ["k"], "o", "v", "m", block_size=500)
+        assert tasks_holding(running, "k", "hot") > 1
+    finally:
+        spark.conf.set(key, original)
