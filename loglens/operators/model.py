@@ -49,11 +49,18 @@ def with_split(rows: DataFrame) -> DataFrame:
     return rows.withColumn("part", split_part())
 
 
-def duration_classifier(max_depth: int = 5, max_bins: int = 32, impurity: str = "gini") -> Pipeline:
-    """Assemble ``duration`` into a vector and fit a binary decision tree on ``label``."""
-    assembler = VectorAssembler(inputCols=["duration"], outputCol=_FEATURES)
+def duration_classifier(
+    max_depth: int = 5,
+    max_bins: int = 32,
+    impurity: str = "gini",
+    features: tuple[str, ...] = ("duration",),
+    label: str = "label",
+) -> Pipeline:
+    """Assemble ``features`` (task duration by default) into a vector and fit a
+    binary decision tree on ``label``."""
+    assembler = VectorAssembler(inputCols=list(features), outputCol=_FEATURES)
     tree = DecisionTreeClassifier(
-        labelCol="label",
+        labelCol=label,
         featuresCol=_FEATURES,
         rawPredictionCol=_RAW,
         probabilityCol=_PROBABILITY,

@@ -133,3 +133,11 @@ def test_csv_can_be_read_with_inference(spark):
     inferred = read_dataset_csv(spark, path, infer=True)
     assert inferred.count() == dataset.count()
     assert dict(inferred.dtypes)["Duration"] == "double"
+
+
+def test_classifier_accepts_other_features_and_labels(spark):
+    rows = [(float(i % 10), float(i % 3), int(i % 3 == 2)) for i in range(300)]
+    df = spark.createDataFrame(rows, "duration double, retries double, failed int")
+    model = m.fit_classifier(df, features=("duration", "retries"), label="failed")
+    scored = model.transform(df).select("failed", F.col("_prediction").cast("int").alias("p"))
+    assert scored.where("failed != p").count() == 0
