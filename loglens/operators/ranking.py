@@ -18,18 +18,19 @@ def top_k_per_group(
     k: int,
     salt_cols: Sequence[str],
     rank_col: str = "rank",
+    salt_buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """The first ``k`` rows of every group in ``order``, numbered from 1.
 
     Two rounds: the top ``k`` of each (group, hash bucket of ``salt_cols``),
     then the top ``k`` of those few candidates per group. A group of any size
-    is split over ``SALT_BUCKETS`` tasks in the first round, and the second
-    round sees at most ``k * SALT_BUCKETS`` rows per group. ``order`` must be
+    is split over ``salt_buckets`` tasks in the first round, and the second
+    round sees at most ``k * salt_buckets`` rows per group. ``order`` must be
     a total order for the result to be repeatable.
     """
     group = list(group)
     order = list(order)
-    salted = df.withColumn("_salt", F.pmod(F.hash(*salt_cols), F.lit(SALT_BUCKETS)))
+    salted = df.withColumn("_salt", F.pmod(F.hash(*salt_cols), F.lit(salt_buckets)))
     first = Window.partitionBy(*group, "_salt").orderBy(*order)
     candidates = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k)
     final = Window.partitionBy(*group).orderBy(*order)

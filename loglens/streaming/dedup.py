@@ -116,6 +116,10 @@ def dedup_messages(messages: DataFrame, horizon: str = "10 minutes", buckets: in
     Within a batch the earliest copy wins; across batches a copy is dropped
     while the kept copy's state lives, that is, until the watermark passes
     its broker time plus ``horizon``.
+
+    ``buckets`` bounds how many tasks share the work of a micro-batch; make
+    it a few times the cluster's cores for large topics. State is kept per
+    bucket, so a query restarted from its checkpoint must use the same value.
     """
     cols = messages.select(*DEDUP_COLUMNS)
     keyed = (
