@@ -303,3 +303,46 @@ def stage_zscore_outliers(durations: DataFrame, factor: int = 1) -> DataFrame:
     return j.where(F.col("stddev_duration").isNotNull() & flagged).select(
         *keys, "task", "window_start", "duration", "mean_duration", "stddev_duration"
     )
+
+
+def error_bursts(records: DataFrame, factor: int = 3) -> DataFrame:
+    """Minutes in which a component wrote unusually many WARN/ERROR records.
+
+    Per application, component and minute, count the records and the WARN or
+    ERROR ones. A minute is a burst when its count is above the component's
+    mean per-minute count by more than ``factor`` sample deviations, over the
+    minutes in which the component wrote anything. The test is exact in
+    integer arithmetic; components with one active minute have no deviation
+    and no bursts. Per-minute counts are a map-side combined aggregate and
+    the component statistics are joined back to them, so a very busy
+    component costs one small row per minute.
+    """
+    keys = ["application", "component"]
+    dec = "decimal(38,0)"
+    per_minute = records.groupBy(
+        application_of(F.col("source_file")).alias("application"),
+        "component",
+        floor_time(F.col("ts"), 60).alias("minute"),
+    ).agg(
+        F.count_if(F.col("level").isin("WARN", "ERROR")).alias("errors"),
+        F.count(F.lit(1)).alias("records"),
+    )
+    x = F.col("errors").cast(dec)
+    stats = per_minute.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(x).alias("_s"),
+        F.sum(x * x).alias("_q"),
+        F.avg("errors").alias("mean_errors"),
+        F.stddev_samp("errors").alias("stddev_errors"),
+    )
+    n = F.col("_n").cast(dec)
+    dev = n * x - F.col("_s")
+    above = dev > 0
+    far = dev * dev * (n - F.lit(1)) > F.lit(factor * factor).cast(dec) * n * (
+        n * F.col("_q") - F.col("_s") * F.col("_s")
+    )
+    return (
+        per_minute.join(stats, keys)
+        .where((F.col("_n") > 1) & above & far)
+        .select(*keys, "minute", "errors", "records", "mean_errors", "stddev_errors")
+    )

@@ -157,3 +157,8 @@ def task_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def task_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """First start, first finish, event counts and elapsed time of every task."""
     return reports.task_lifecycle(file_events(spark, data_dir, once=True))
+
+
+def error_bursts(spark: SparkSession, data_dir: str, factor: int = 3) -> DataFrame:
+    """Minutes in which a component's WARN/ERROR count is far above its own norm."""
+    return reports.error_bursts(records(spark, data_dir, once=True), factor)

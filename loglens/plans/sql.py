@@ -530,6 +530,24 @@ LIFECYCLE = (
 FROM fevents WHERE ts IS NOT NULL GROUP BY 1, 2, 3"""
 )
 
+ERROR_BURSTS = (
+    _with(_TOKENS, _UNIQUE_RECORDS)
+    + r""", pm AS (
+  SELECT regexp_extract(source_file, '/logs/([^/]*)/', 1) AS application, component,
+         date_trunc('minute', ts) AS minute,
+         count(*) FILTER (WHERE level IN ('WARN', 'ERROR')) AS errors, count(*) AS records
+  FROM urecords GROUP BY 1, 2, 3),
+st AS (
+  SELECT application, component, count(*) AS n, sum(CAST(errors AS HUGEINT)) AS s,
+         sum(CAST(errors AS HUGEINT) * CAST(errors AS HUGEINT)) AS q,
+         avg(errors) AS mean_errors, stddev_samp(errors) AS stddev_errors
+  FROM pm GROUP BY 1, 2)
+SELECT pm.application, pm.component, pm.minute, pm.errors, pm.records, st.mean_errors, st.stddev_errors
+FROM pm JOIN st ON pm.application = st.application AND pm.component IS NOT DISTINCT FROM st.component
+WHERE st.n > 1 AND st.n * pm.errors - st.s > 0
+  AND (st.n * pm.errors - st.s) * (st.n * pm.errors - st.s) * (st.n - 1) > 9 * st.n * (st.n * st.q - st.s * st.s)"""
+)
+
 LATEST_STAGED = """SELECT "Stage", "Task", window_start, "StartTime", "EndTime", "Duration", "Outlier", "batchId" FROM (
   SELECT *, make_timestamp(CAST(floor(epoch_us("StartTime") / 15000000) AS BIGINT) * 15000000) AS window_start,
          row_number() OVER (
@@ -608,6 +626,7 @@ def oracle_queries() -> dict[str, str]:
         "stage_zscore_outliers": STAGE_ZSCORE,
         "task_failure_report": FAILURES,
         "task_lifecycle": LIFECYCLE,
+        "error_bursts": ERROR_BURSTS,
         "latest_staged_rows": LATEST_STAGED,
         "combine_staged_batches": COMBINED_BATCHES,
         "dataset_csv_roundtrip": COMBINED_BATCHES,
