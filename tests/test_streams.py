@@ -56,7 +56,7 @@ def batch_durations(spark, rows):
 
 
 def rows_of(df, cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=str)
 
 
 def test_duration_stream_restart_neither_loses_nor_doubles(spark):
@@ -181,3 +181,42 @@ def test_watermarked_capture_still_exports_closed_windows(spark):
                           watermark="10 minutes")
     got = {(r.Task, r.Duration) for r in out.collect()}
     assert {("1.0", 3.0), ("2.0", 0.0)} <= got
+
+
+SKEW_ROWS = [
+    message(20, "Running task 1.0 in stage 4.0 (TID 1)", 0),
+    message(21, "Slow shuffle fetch for task 1.0 in stage 4.0", 0),
+    message(22, "Finished task 1.0 in stage 4.0 (TID 1)", 3),
+    message(23, "Running task 2.0 in stage 4.0 (TID 2)", 5),
+    message(24, "Finished task 2.0 in stage 4.0 (TID 2)", 6),
+    message(25, "Error while running task 2.0 in stage 4.0", 7),
+    message(26, "running task 3 in stage 4.", 9),
+]
+
+
+def test_streaming_skew_over_several_batches_equals_batch(spark):
+    from loglens.operators.skew import skew_verdicts, skew_verdicts_streaming
+    from loglens.operators.tasks import task_mentions
+    from loglens.plans.common import run_complete
+
+    folder = work_path(spark, "t_topic")
+    for i in range(0, len(SKEW_ROWS), 3):
+        write_arrival(spark, folder, SKEW_ROWS[i:i + 3], f"p{i}")
+    stream = decode_messages(stream_message_files(spark, folder, max_files_per_trigger=1), keep=())
+    streamed = run_complete(skew_verdicts_streaming(task_mentions(stream, keep=())), "t_skew")
+    batch = skew_verdicts(task_mentions(decode_messages(spark.createDataFrame(SKEW_ROWS, MESSAGE_SCHEMA))))
+    cols = ["stage", "task", "window_start", "ts_epoch", "outlier"]
+    assert rows_of(streamed, cols) == rows_of(batch, cols)
+
+
+def test_captured_dataset_does_not_depend_on_batching(spark):
+    rows = FIRST + SECOND + SKEW_ROWS
+    one_folder = work_path(spark, "t_topic")
+    write_arrival(spark, one_folder, rows, "all")
+    many_folder = work_path(spark, "t_topic")
+    for i in range(0, len(rows), 2):
+        write_arrival(spark, many_folder, rows[i:i + 2], f"p{i:02d}")
+    at_once = capture_dataset(stream_message_files(spark, one_folder), work_path(spark, "t_cap"))
+    in_pieces = capture_dataset(stream_message_files(spark, many_folder, max_files_per_trigger=1), work_path(spark, "t_cap"))
+    cols = ["window_start", "Stage", "Task", "StartTime", "EndTime", "Duration", "Outlier"]
+    assert rows_of(at_once, cols) == rows_of(in_pieces, cols)
