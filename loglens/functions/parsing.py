@@ -7,8 +7,6 @@ resolution and no zone; it is read as UTC.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,16 +18,10 @@ FIELD_TOKENS = 5
 # two digits.
 _STAMP = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
 _LONE_DIGIT = r"(?<![0-9])([0-9])(?![0-9])"
-_STAMP_FORMAT = "yy/MM/dd HH:mm:ss X"
 
 # Two-digit years from this value up are read as 19xx, below it as 20xx,
 # the same pivot as the C library's strptime.
 CENTURY_PIVOT = 69
-# A two-digit year parses into 2000-2099. Every 100-year span between 1901
-# and 2099 holds exactly 25 leap days, so moving 20yy back to 19yy is a
-# fixed 36525 days.
-_CENTURY_MICROS = 36525 * 86400 * 1_000_000
-_PIVOT_MICROS = int(datetime(2000 + CENTURY_PIVOT, 1, 1, tzinfo=timezone.utc).timestamp()) * 1_000_000
 
 
 def strip_cr(value: Column) -> Column:
@@ -52,17 +44,21 @@ def line_time(value: Column) -> Column:
     The two tokens must read ``yy/MM/dd HH:mm:ss`` with one or two digits per
     field and form a real calendar date and time; impossible dates
     (30 February) and out-of-range clock fields give NULL. Years at or above
-    the pivot are 19xx. The parse names its zone, so the session time zone
-    plays no part.
+    the pivot are 19xx. Once lone digits are padded, every field sits at a
+    fixed position. The time is built in UTC explicitly, so the session time
+    zone plays no part.
     """
     stamp = F.substring_index(strip_cr(value), " ", 2)
     padded = F.regexp_replace(stamp, _LONE_DIGIT, "0$1")
-    parsed = F.try_to_timestamp(F.concat(padded, F.lit(" Z")), F.lit(_STAMP_FORMAT))
-    micros = F.unix_micros(parsed)
-    shifted = F.when(
-        micros >= F.lit(_PIVOT_MICROS), F.timestamp_micros(micros - F.lit(_CENTURY_MICROS))
-    ).otherwise(parsed)
-    return F.when(stamp.rlike(_STAMP), shifted)
+
+    def field(position: int) -> Column:
+        return F.substring(padded, position, 2).try_cast("int")
+
+    yy, month, day, hour, minute, second = (field(p) for p in (1, 4, 7, 10, 13, 16))
+    year = F.when(yy >= CENTURY_PIVOT, yy + 1900).otherwise(yy + 2000)
+    in_range = (hour < 24) & (minute < 60) & (second < 60)
+    built = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
+    return F.when(stamp.rlike(_STAMP) & in_range, built)
 
 
 def component_of(toks: Column) -> Column:
