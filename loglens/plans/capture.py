@@ -42,6 +42,7 @@ def capture_dataset(
     run_seconds: float | None = None,
     export_files: int | None = None,
     watermark: str | None = None,
+    processing_time: str | None = None,
 ) -> DataFrame:
     """Stage the windowed durations of ``messages_stream`` under ``base`` and export them.
 
@@ -49,12 +50,21 @@ def capture_dataset(
     on the same ``base`` resumes from the checkpoint beside the staging folder,
     with batch numbers continuing; the export keeps each window's latest row,
     so nothing is counted twice. A ``watermark`` bounds the stream's state
-    (see ``duration_stream``).
+    (see ``duration_stream``). By default the available input is drained;
+    with ``processing_time`` the capture triggers on that interval until
+    ``run_seconds`` have passed.
     """
     spark = messages_stream.sparkSession
     paths = capture_paths(base)
     dataset = durations_as_dataset(duration_stream(messages_stream, watermark))
-    run_for(start_capture(dataset, paths["staging"], paths["checkpoint"]), run_seconds)
+    query = start_capture(
+        dataset,
+        paths["staging"],
+        paths["checkpoint"],
+        available_now=processing_time is None,
+        processing_time=processing_time,
+    )
+    run_for(query, run_seconds)
     return export_capture(spark, paths["staging"], paths["export"], export_files)
 
 
