@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from loglens.session import materialize
 
-# Rows of one key whose order values fall in the same block are handled by
-# one task; about a million line numbers or an hour of seconds per block.
+# Rows of one key whose line numbers fall in the same block of about a
+# million are handled by one task.
 LINE_BLOCK = 1 << 20
-SECONDS_BLOCK = 3600
 
 
 def preceding_max(
