@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from loglens.functions.times import seconds_between
 
+# Width of the tumbling event-time window in which a task's first two events
+# are paired.
 DURATION_WINDOW = "15 seconds"
 DURATION_COLUMNS = [
     "window_start",
