@@ -14,6 +14,7 @@ from loglens.session import spread, work_path
 from loglens.sources.staged import DATASET_SCHEMA
 from loglens.sources.tables import read_table, stream_table
 from loglens.streaming.runner import (
+    read_latest,
     read_result,
     run_for,
     start_append_to_table,
@@ -72,7 +73,7 @@ def run_complete(stream: DataFrame, name: str, seconds: float | None = None) ->
     table = f"{base}/result"
     query = start_complete_to_table(stream, table, f"{base}/checkpoint")
     run_for(query, seconds)
-    return read_result(spark, table, stream.schema)
+    return read_latest(spark, table, stream.schema)
 
 
 def run_append(stream: DataFrame, name: str, processing_time: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from loglens.operators.tasks import task_events as extract_events
 from loglens.operators.tasks import task_mentions as extract_mentions
 from loglens.operators.topic_reports import distinct_tasks_hourly, late_task_events as late_events, retried_tasks
 from loglens.plans.common import decoded, message_stream, run_append, run_complete
-from loglens.streaming.runner import read_result, run_for, start_complete_to_table
+from loglens.streaming.runner import read_latest, run_for, start_complete_to_table
 
 SKEW_COLUMNS = ["stage", "task", "window_start", "window_end", "ts_epoch", "mean_ts", "stddev_ts", "outlier"]
 
@@ -166,4 +166,4 @@ def run_durations(messages_stream: DataFrame, base: str, watermark: str | None =
     stream = duration_stream(messages_stream, watermark)
     table = f"{base}/result"
     run_for(start_complete_to_table(stream, table, f"{base}/checkpoint"))
-    return read_result(spark, table, stream.schema)
+    return read_latest(spark, table, stream.schema)

@@ -3,6 +3,7 @@
 from loglens.streaming.capture import capture_paths, export_capture, start_capture
 from loglens.streaming.dedup import dedup_messages
 from loglens.streaming.runner import (
+    read_latest,
     read_result,
     run_for,
     start_append_to_table,
@@ -13,6 +14,7 @@ __all__ = [
     "capture_paths",
     "dedup_messages",
     "export_capture",
+    "read_latest",
     "read_result",
     "run_for",
     "start_append_to_table",

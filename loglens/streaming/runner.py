@@ -22,6 +22,12 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer
 
 
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def start_complete_to_table(
     stream: DataFrame,
     table_path: str,
@@ -29,14 +35,25 @@ def start_complete_to_table(
     available_now: bool = True,
     processing_time: str | None = None,
     query_name: str | None = None,
+    keep_versions: int = 2,
 ) -> StreamingQuery:
-    """Re-emit the whole aggregate on every trigger, replacing ``table_path`` each time.
+    """Re-emit the whole aggregate on every trigger, as a new version of a table.
 
-    The table always holds the result as of the last completed trigger.
+    Trigger N writes ``<table_path>/batch=N`` (a replayed trigger rewrites its
+    own version), so readers always find a complete result: the newest
+    version with a success marker (see ``read_latest``). Older versions
+    written by this run are removed, keeping the newest ``keep_versions``.
     """
+    spark = stream.sparkSession
+    written: list[int] = []
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        batch.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > keep_versions:
+            old, fs = _hadoop_fs(spark, f"{table_path}/batch={written.pop(0)}")
+            fs.delete(old, True)
 
     writer = stream.writeStream.outputMode("complete").foreachBatch(replace).option(
         "checkpointLocation", checkpoint
@@ -78,6 +95,21 @@ def run_for(query: StreamingQuery, seconds: float | None = None) -> None:
         raise query.exception()
 
 
+def read_latest(spark: SparkSession, table_path: str, schema: T.StructType | None) -> DataFrame:
+    """The newest complete version written by ``start_complete_to_table``.
+
+    Empty with ``schema`` when there is none yet; ``schema=None`` takes the
+    schema from the files.
+    """
+    pattern, fs = _hadoop_fs(spark, f"{table_path}/batch=*/_SUCCESS")
+    found = fs.globStatus(pattern)
+    versions = [int(st.getPath().getParent().getName().split("=", 1)[1]) for st in (found or [])]
+    if not versions:
+        return spark.createDataFrame([], schema or T.StructType([]))
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{table_path}/batch={max(versions)}")
+
+
 def read_result(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
     """The table a query wrote; empty with ``schema`` when no batch had rows.
 

@@ -19,6 +19,7 @@ def test_watch_ingest_file_and_train_from_the_command_line(spark, small_dir):
     from loglens.plans.capture import csv_roundtrip
     from loglens.plans.common import labelled_dataset
     from loglens.session import work_path
+    from loglens.streaming.runner import read_latest
 
     base = work_path(spark, "t_cli")
     messages = os.path.join(base, "topic")
@@ -26,13 +27,14 @@ def test_watch_ingest_file_and_train_from_the_command_line(spark, small_dir):
     for job in ("durations", "outliers", "skew"):
         assert main(["watch", "--job", job, "--messages", messages, "--out", f"{base}/{job}",
                      "--checkpoint", f"{base}/ck_{job}", "--drain"]) == 0
-    assert spark.read.parquet(f"{base}/durations").count() > spark.read.parquet(f"{base}/outliers").count() > 0
+    latest = {job: read_latest(spark, f"{base}/{job}", schema=None) for job in ("durations", "outliers")}
+    assert latest["durations"].count() > latest["outliers"].count() > 0
 
     csv_roundtrip(labelled_dataset(spark, small_dir), f"{base}/dataset")
     assert main(["train", "--dataset", f"{base}/dataset", "--model", f"{base}/model", "--preview", "0"]) == 0
     assert main(["watch", "--job", "scores", "--messages", messages, "--out", f"{base}/scores",
                  "--checkpoint", f"{base}/ck_scores", "--model", f"{base}/model", "--drain"]) == 0
-    assert "predicted_outlier" in spark.read.parquet(f"{base}/scores").columns
+    assert "predicted_outlier" in read_latest(spark, f"{base}/scores", schema=None).columns
 
     good = os.path.join(base, "good.log")
     with open(good, "w", encoding="utf-8") as fh:

@@ -220,3 +220,20 @@ def test_captured_dataset_does_not_depend_on_batching(spark):
     in_pieces = capture_dataset(stream_message_files(spark, many_folder, max_files_per_trigger=1), work_path(spark, "t_cap"))
     cols = ["window_start", "Stage", "Task", "StartTime", "EndTime", "Duration", "Outlier"]
     assert rows_of(at_once, cols) == rows_of(in_pieces, cols)
+
+
+def test_complete_mode_keeps_newest_versions_and_reads_the_latest(spark):
+    from loglens.plans.detect import duration_stream
+    from loglens.streaming.runner import read_latest, start_complete_to_table
+
+    folder = work_path(spark, "t_topic")
+    rows = FIRST + SECOND
+    for i in range(0, len(rows), 2):
+        write_arrival(spark, folder, rows[i:i + 2], f"p{i}")
+    base = work_path(spark, "t_versions")
+    stream = duration_stream(stream_message_files(spark, folder, max_files_per_trigger=1))
+    run_for(start_complete_to_table(stream, f"{base}/out", f"{base}/ck"))
+    versions = sorted(os.listdir(f"{base}/out"))
+    assert versions == ["batch=1", "batch=2"]
+    cols = ["window_start", "stage", "task", "duration"]
+    assert rows_of(read_latest(spark, f"{base}/out", stream.schema), cols) == rows_of(batch_durations(spark, rows), cols)
