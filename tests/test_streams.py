@@ -237,3 +237,22 @@ def test_complete_mode_keeps_newest_versions_and_reads_the_latest(spark):
     assert versions == ["batch=1", "batch=2"]
     cols = ["window_start", "stage", "task", "duration"]
     assert rows_of(read_latest(spark, f"{base}/out", stream.schema), cols) == rows_of(batch_durations(spark, rows), cols)
+
+
+def test_run_for_stops_a_continuous_query_after_the_given_time(spark):
+    import time
+
+    folder = work_path(spark, "t_topic")
+    write_arrival(spark, folder, FIRST, "a")
+    base = work_path(spark, "t_timed")
+    query = start_append_to_table(
+        task_events(decode_messages(stream_message_files(spark, folder), keep=()), keep=()),
+        f"{base}/out",
+        f"{base}/ck",
+        available_now=False,
+        processing_time="1 second",
+    )
+    started = time.monotonic()
+    run_for(query, 3)
+    assert not query.isActive
+    assert time.monotonic() - started >= 3
