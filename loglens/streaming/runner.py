@@ -98,8 +98,9 @@ def run_for(query: StreamingQuery, seconds: float | None = None) -> None:
 def read_latest(spark: SparkSession, table_path: str, schema: T.StructType | None) -> DataFrame:
     """The newest complete version written by ``start_complete_to_table``.
 
-    Empty with ``schema`` when there is none yet; ``schema=None`` takes the
-    schema from the files.
+    A version counts once its write has left the success marker Hadoop's
+    output committer writes by default. Empty with ``schema`` when there is
+    none yet; ``schema=None`` takes the schema from the files.
     """
     pattern, fs = _hadoop_fs(spark, f"{table_path}/batch=*/_SUCCESS")
     found = fs.globStatus(pattern)
