@@ -70,6 +70,25 @@ def time_skew_detection(spark: SparkSession, data_dir: str, factor: float = 1.0)
     return run_complete(verdicts, "time_skew")
 
 
+def watermarked_time_skew(
+    spark: SparkSession, data_dir: str, delay: str = "10 minutes", factor: float = 1.0
+) -> DataFrame:
+    """Skew verdicts emitted once per closed 10 s window, with bounded state.
+
+    The same test as ``time_skew_detection``, but the stream carries a
+    watermark ``delay`` behind the newest event time: a window's verdicts
+    are appended once the watermark passes its end and its state is then
+    dropped, so the stream can run indefinitely. Mentions later than the
+    watermark are dropped; windows still open when the input ends are not
+    emitted yet.
+    """
+    mentions = extract_mentions(decode_messages(message_stream(spark, data_dir), keep=()), keep=())
+    # The watermark sits on the window start (the floored event time), the
+    # grouping column by which Spark closes and evicts a window's state.
+    verdicts = skew_verdicts_streaming(mentions.withWatermark("window_start", delay), factor=factor)
+    return run_append(verdicts.select(*SKEW_COLUMNS), "watermarked_skew")
+
+
 def skew_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the mentions the skew test flags."""
     return flagged_mentions(time_skew_detection(spark, data_dir))

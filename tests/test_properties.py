@@ -164,3 +164,13 @@ def test_watermarked_durations_emit_each_window_once(spark, medium_dir):
     full = detect.slow_task_detection(spark, medium_dir)
     assert watermarked.select(*keys).exceptAll(full.select(*keys)).count() == 0
     assert watermarked.count() > 0.9 * full.count()
+
+
+def test_watermarked_skew_emits_closed_windows_whole_and_once(spark, medium_dir):
+    watermarked = detect.watermarked_time_skew(spark, medium_dir)
+    full = detect.time_skew_detection(spark, medium_dir)
+    cols = ["stage", "task", "window_start", "ts_epoch", "mean_ts", "stddev_ts", "outlier"]
+    closed = full.join(watermarked.select("stage", "task", "window_start").distinct(), ["stage", "task", "window_start"])
+    assert watermarked.select(*cols).exceptAll(closed.select(*cols)).count() == 0
+    assert closed.select(*cols).exceptAll(watermarked.select(*cols)).count() == 0
+    assert watermarked.count() > 0.9 * full.count()
