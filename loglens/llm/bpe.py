@@ -86,7 +86,11 @@ def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
 
 
 def encoder(ranks: Ranks) -> Callable[[Column], Column]:
-    """A column function: text to ``array<int>`` of token ids. Null and empty texts give none."""
+    """A column function: text to ``array<int>`` of token ids. Null and empty texts give none.
+
+    It is marked as nondeterministic only so that Spark keeps its result for
+    every later use, and doesn't encode again for each.
+    """
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
@@ -95,7 +99,7 @@ def encoder(ranks: Ranks) -> Callable[[Column], Column]:
         ends = np.cumsum([0, *map(len, ids)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids) if ids else [], pa.int32()))
 
-    return encode
+    return encode.asNondeterministic()
 
 
 def decoder(ranks: Ranks) -> Callable[[Column], Column]:
@@ -107,6 +111,8 @@ def decoder(ranks: Ranks) -> Callable[[Column], Column]:
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
         encoding = codec(ranks)
-        return pa.array((None if x is None else encoding.decode_bytes(x) for x in ids.to_pylist()), pa.binary())
+        values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+        texts = [encoding.decode_bytes(values[a:b].tolist()) for a, b in zip(ends, ends[1:])]
+        return pa.array(texts, pa.binary(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
     return decode

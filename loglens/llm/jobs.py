@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import bpe, chat, decontamination, fingerprints, jaccard, language, quality, sharding
+from loglens.llm import bpe, chat, decontamination, fingerprints, html_text, jaccard, kneser_ney, language, quality, sharding
 from loglens.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -127,3 +127,21 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents that share 85 % or more of their four-word shingles."""
     return jaccard.similar_texts(read_table(spark, folder, "documents"), "doc_id", "text", words=4, percent=85)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document under a model of word pairs learned from six sevenths of them."""
+    documents = read_table(spark, folder, "documents")
+    model = kneser_ney.train(documents.where(~_held_out(7, 2)), "text")
+    return (
+        documents.select("doc_id", _held_out(7, 2).alias("held_out"), kneser_ney.scorer(model)("text").alias("x"))
+        .withColumn("train_tokens", F.lit(model.n_tokens).cast("long"))
+        .select("doc_id", "held_out", "x.n_tokens", "x.n_known", "train_tokens", "x.base_score", "x.score")
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.main_text(read_table(spark, folder, "pages")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars")
+    )
