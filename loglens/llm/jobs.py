@@ -54,25 +54,27 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
     The edited text ends in the beginning of the next document (in descending
     order of ids) instead of its own last third, so the likeness to it, and to
-    that next document, shows what the fingerprints can tell.
+    that next document, shows what the fingerprints can tell. Documents without
+    an id have no place in the order and are left out.
     """
     text = F.coalesce("text", F.lit(""))
-    documents = read_table(spark, folder, "documents").select("doc_id", text.alias("text"))
-    documents = documents.withColumns({"n_chars": F.char_length("text").cast("long"), "sketch": fingerprints.fingerprint(F.col("text"))})
-    third = F.floor(F.col("n_chars") / 3)
-    wanted = read_table(spark, folder, "documents").select("doc_id", F.floor(F.char_length(text) / 3).cast("int").alias("take"))
+    third = F.floor(F.char_length("text") / 3).cast("int")
+    documents = read_table(spark, folder, "documents").where("doc_id is not null").select("doc_id", text.alias("text"))
+    wanted = documents.select("doc_id", third.alias("take"))
+    # Both joins read these same columns, so Spark shuffles the texts once.
+    documents = documents.withColumn("sketch", fingerprints.fingerprint(F.col("text")))
     links = fingerprints.next_in_order(wanted, "doc_id").join(wanted, "doc_id")
     beginnings = documents.join(links.withColumnsRenamed({"doc_id": "to_id", "next_doc_id": "doc_id"}), "doc_id").select(
         F.col("to_id").alias("doc_id"), F.substring("text", F.lit(1), F.col("take")).alias("beginning"), F.col("sketch").alias("next_sketch")
     )
-    edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - third).cast("int")), F.coalesce("beginning", F.lit("")))
+    edited = F.concat(F.substring("text", F.lit(1), F.char_length("text") - third), "beginning")
     return (
-        documents.join(beginnings, "doc_id", "left")
+        documents.join(beginnings, "doc_id")
         .withColumn("edited", edited)
         .withColumn("edited_sketch", fingerprints.fingerprint(F.col("edited")))
         .select(
             "doc_id",
-            "n_chars",
+            F.char_length("text").cast("long").alias("n_chars"),
             F.sha2("edited", 256).alias("edited_sha256"),
             fingerprints.as_text(F.col("sketch")).alias("fingerprint"),
             fingerprints.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
