@@ -5,9 +5,9 @@ signature hashes together the few shingles of a text that fall in one small
 part of the hash range, so that texts over the threshold almost surely share
 some, and others hardly ever do. Among the texts that share a signature, the
 first one is a query, and a T-occurrence search finds the texts that hold
-enough of its shingles. Texts that this leaves apart, but that share a signature
-across components, are queried in turn. No group is compared pair by pair, and
-no group is gathered in one task.
+enough of its shingles. Texts that this leaves apart, although they share a
+signature, are then queries themselves. Texts meet in blocks of bounded size, so
+no group is gathered in one task, and only links leave a block, never pairs.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.components import connect
@@ -25,8 +25,10 @@ from loglens.session import checkpoint_root
 
 # At the threshold, a pair shares no signature with a probability under 1e-7.
 SIGNATURES = 64
-# A query is run against at most about this many texts in one task.
-BLOCK = 500
+# At most about this many queries meet as many texts in one task.
+BLOCK = 1000
+# Up to this many ids (8 bytes each) are broadcast to pick texts; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def _ratio(percent: int) -> float:
@@ -99,74 +101,85 @@ def _as_binary(words: int):
     return F.arrow_udf(sets, "binary")
 
 
-def occurring(query: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which sets hold enough of the query's shingles, by DivideSkip.
-
-    Each shingle of the query has a list of the sets that hold it. The longest
-    lists are set aside; the others are merged by counting. Only sets that the
-    short lists bring within reach of the required overlap are looked up in the
-    long ones, by binary search.
-    """
-    sizes = np.array([len(s) for s in sets])
-    # 100 * both >= percent * (all - both), in whole numbers.
-    needed = -(-percent * (len(query) + sizes) // (100 + percent))
-    entries = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(entries, kind="stable")
-    entries, owner = entries[order], owner[order]
-    begin, end = np.searchsorted(entries, query, "left"), np.searchsorted(entries, query, "right")
-    by_length = np.argsort(begin - end, kind="stable")
-    longest = int((end - begin).max(initial=1))
-    n_long = min(int(needed.min() / (0.01 * np.log2(longest + 1) + 1)), int(needed.min()) - 1)
-    long, short = by_length[:n_long], by_length[n_long:]
-    length = (end - begin)[short]
-    at = np.repeat(begin[short] - np.cumsum(length) + length, length) + np.arange(length.sum())
-    count = np.bincount(owner[at], minlength=len(sets))
-    reached = np.flatnonzero(count >= needed - n_long)
-    for a, b in zip(begin[long], end[long]):
-        members = owner[a:b]
-        if len(members):
-            place = np.minimum(np.searchsorted(members, reached), len(members) - 1)
-            count[reached] += members[place] == reached
-    return reached[count[reached] >= needed[reached]]
+class Lists:
+    """Inverted lists of some sets: for each shingle, which sets hold it."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(s) for s in sets])
+        entries = np.concatenate(sets)
+        owner = np.repeat(np.arange(len(sets), dtype=np.int32), self.sizes)
+        order = np.argsort(entries, kind="stable")
+        self.entries, self.owner = entries[order], owner[order]
+
+    def holding(self, query: np.ndarray, percent: int) -> np.ndarray:
+        """Which sets hold enough of the query's shingles, by DivideSkip.
+
+        The longest of the query's lists are set aside; the others are merged by
+        counting. Only sets that the short lists bring within reach of the
+        required overlap are looked up in the long ones, by binary search.
+        """
+        # 100 * both >= percent * (all - both), in whole numbers.
+        needed = -(-percent * (len(query) + self.sizes) // (100 + percent))
+        least = int(needed.min())
+        begin, end = np.searchsorted(self.entries, query, "left"), np.searchsorted(self.entries, query, "right")
+        by_length = np.argsort(begin - end, kind="stable")
+        n_long = min(int(least / (0.01 * np.log2((end - begin).max(initial=1) + 1) + 1)), least - 1)
+        long, short = by_length[:n_long], by_length[n_long:]
+        length = (end - begin)[short]
+        at = np.repeat(begin[short] - np.cumsum(length) + length, length) + np.arange(length.sum())
+        count = np.bincount(self.owner[at], minlength=len(self.sizes))
+        reached = np.flatnonzero(count >= needed - n_long)
+        for a, b in zip(begin[long], end[long]) if len(reached) else ():
+            members = self.owner[a:b]
+            if len(members):
+                place = np.minimum(np.searchsorted(members, reached), len(members) - 1)
+                count[reached] += members[place] == reached
+        return reached[count[reached] >= needed[reached]]
 
 
 def _search(percent: int):
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+    """Run the queries of each block against its sets; rows are ordered by block, queries (nth 0) first."""
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[int], list[np.ndarray]]]:
-        """Runs of rows with one query and block; the query's own set comes first."""
-        key, ids, sets = None, [], []
-        for batch in batches:
-            for query, block, doc, content in zip(*(batch.column(c).to_pylist() for c in ("query", "block", "doc", "content"))):
-                if (query, block) != key:
-                    if len(ids) > 1:
-                        yield key[0], ids, sets
-                    key, ids, sets = (query, block), [], []
-                ids.append(doc)
-                sets.append(np.frombuffer(content, np.uint64))
-        if len(ids) > 1:
-            yield key[0], ids, sets
+    def answer(asked: list, held: list) -> tuple[list[int], list[int]]:
+        if not asked or not held:
+            return [], []
+        lists, ids = Lists([s for _, s in held]), [i for i, _ in held]
+        found = [(i, lists.holding(s, percent)) for i, s in asked]
+        return [i for i, f in found for _ in f], [ids[k] for _, f in found for k in f]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = [], []
-        for query, ids, sets in blocks(batches):
-            found = occurring(sets[0], sets[1:], percent)
-            a += [query] * len(found)
-            b += [ids[i + 1] for i in found]
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], schema=schema)
+        key, asked, held, links = None, [], [], []
+        for batch in batches:
+            for *block, nth, doc, content in zip(*(batch.column(c).to_pylist() for c in ("cell", "i", "j", "nth", "doc", "content"))):
+                if block != key:
+                    links.append(answer(asked, held))
+                    key, asked, held = block, [], []
+                (held if nth else asked).append((doc, np.frombuffer(content, np.uint64)))
+        links.append(answer(asked, held))
+        yield pa.RecordBatch.from_arrays([pa.array([x for link in links for x in link[k]], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     return search
 
 
-def _links(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (query, doc) whose texts are over the threshold, as (a, b)."""
-    queries = pairs.groupBy("query").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    wanted = pairs.select(F.explode(F.array("query", "doc")).alias("doc")).distinct()
+def _links(texts: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between the queries and the other texts of each cell.
+
+    ``members`` has ``cell, doc, asks``. A cell's queries and texts are dealt
+    into blocks, and every block of queries meets every block of texts in a task
+    of its own.
+    """
+    many = members.groupBy("cell").agg(F.ceil(F.count_if("asks") / BLOCK).cast("int").alias("n_i"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n_j"))
+    wanted = members.select("doc").distinct()
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
     sets = texts.join(wanted, "doc", "left_semi").select("doc", _as_binary(words)("text").alias("content"))
-    asked = queries.select("query", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(0).alias("nth"), F.col("query").alias("doc"))
-    held = pairs.join(queries, "query").select("query", F.pmod(F.hash("doc"), "blocks").alias("block"), F.lit(1).alias("nth"), "doc")
-    rows = asked.union(held).join(sets, "doc").repartition("query", "block").sortWithinPartitions("query", "block", "nth")
+    dealt = members.join(many.where("n_i > 0"), "cell")
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    asked = dealt.where("asks").select("cell", F.pmod(F.hash("doc"), "n_i").alias("i"), every("n_j").alias("j"), F.lit(0).alias("nth"), "doc")
+    held = dealt.select("cell", every("n_i").alias("i"), F.pmod(F.hash("doc"), "n_j").alias("j"), F.lit(1).alias("nth"), "doc")
+    rows = asked.union(held).join(sets, "doc").repartition("cell", "i", "j").sortWithinPartitions("cell", "i", "j", "nth")
     return rows.mapInArrow(_search(percent), "a bigint, b bigint")
 
 
@@ -192,27 +205,21 @@ def similar_texts(df: DataFrame, doc_id: str, text: str, words: int = 5, percent
         .checkpoint()
     )
     signed = firsts.select(F.explode("signs").alias("sign"), F.col("first").alias("doc"))
-    shared = signed.groupBy("sign").agg(F.min("doc").alias("query"), F.max("doc").alias("last")).where("query < last")
-    signed = signed.join(shared.select("sign", "query"), "sign").checkpoint()
-    pairs = signed.where("doc > query").select("query", "doc").distinct().checkpoint()
-    links = _links(texts, pairs, words, percent).checkpoint()
+    shared = signed.groupBy("sign").agg(F.min("doc").alias("cell"), F.max("doc").alias("last")).where("cell < last")
+    signed = signed.join(shared.select("sign", "cell"), "sign").checkpoint()
+    members = signed.select("cell", "doc").distinct().withColumn("asks", F.col("cell") == F.col("doc")).checkpoint()
+    links = _links(texts, members, words, percent).checkpoint()
     group = connect(links)
 
-    # Texts still apart that share a signature: all but the signature's commonest component are queries.
+    # Texts still apart that share a signature form a cell, in which all but the commonest component are queries.
     named = signed.join(group.withColumnRenamed("node", "doc"), "doc", "left").select("sign", "doc", F.coalesce("component", "doc").alias("group"))
-    apart = named.groupBy("sign").agg(F.mode("group").alias("main"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    left = named.join(apart.select("sign", "main"), "sign")
-    others = named.select("sign", F.col("doc").alias("other"), F.col("group").alias("other_group"))
-    rest = (
-        left.where("group != main")
-        .join(others, "sign")
-        .where("group != other_group and (other_group = main or doc < other)")
-        .select(F.col("doc").alias("query"), F.col("other").alias("doc"))
-        .distinct()
-    )
-    tested = pairs.union(pairs.select("doc", "query"))
-    rest = rest.join(tested, ["query", "doc"], "left_anti").checkpoint()
-    group = connect(links.union(_links(texts, rest, words, percent)).checkpoint())
+    apart = named.groupBy("sign").agg(F.min("doc").alias("first"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    near = named.join(apart.select("sign", "first"), "sign").select("doc", "group", "first").distinct().checkpoint()
+    cells = connect(near.select(F.col("doc").alias("a"), F.col("first").alias("b")))
+    members = near.select("doc", "group").distinct().join(cells.withColumnRenamed("node", "doc"), "doc").withColumnRenamed("component", "cell")
+    main = members.groupBy("cell").agg(F.mode("group").alias("main"))
+    members = members.join(main, "cell").select("cell", "doc", (F.col("group") != F.col("main")).alias("asks")).checkpoint()
+    group = connect(links.union(_links(texts, members, words, percent)).checkpoint())
 
     named = firsts.join(group, firsts["first"] == group["node"], "left").select("one", "two", F.coalesce("component", "first").alias("component"))
     return described.join(named, ["one", "two"], "left").select(
