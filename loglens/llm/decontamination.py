@@ -29,8 +29,11 @@ BROADCAST_ROWS = 2_000_000
 
 def _min_hashes(hashes: Column) -> Column:
     """The item's own hash that comes first under each order."""
-    first = [F.array_min(F.transform(hashes, lambda h, i=i: F.struct(F.xxhash64(h, F.lit(i)), h.alias("h"))))["h"] for i in range(ORDERS)]
-    return F.array_distinct(F.array(*first))
+
+    def first(order: int) -> Column:
+        return F.array_min(F.transform(hashes, lambda h: F.struct(F.xxhash64(h, F.lit(order)), h.alias("h"))))["h"]
+
+    return F.array_distinct(F.array(*map(first, range(ORDERS))))
 
 
 def _small(df: DataFrame, rows: int) -> DataFrame:

@@ -126,7 +126,7 @@ def _discounts(often: np.ndarray) -> np.ndarray:
     y = n[0] / (n[0] + 2 * n[1])
     best = [k - (k + 1) * y * n[k] / n[k - 1] for k in (1, 2, 3)]
     # Tiny corpora leave some of these undefined or out of range.
-    return np.array([0, *(b if often[k - 1] and 0 < b < k else k / 2 for k, b in zip((1, 2, 3), best))])
+    return np.array([0, *(b if often[k - 1] and often[k] and 0 < b < k else k / 2 for k, b in zip((1, 2, 3), best))])
 
 
 def _pair_statistics(pairs: tables.Table, words: tables.Table, discounts: np.ndarray):
