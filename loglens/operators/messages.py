@@ -65,8 +65,10 @@ def _with_json_flag(messages: DataFrame) -> DataFrame:
         F.col("value").cast("string"), _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}
     )
     d = messages.withColumn("_rec", parsed)
+    # The parser stops after the first object; as the only element of a list, nothing may follow it.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))) == 1
     return d.withColumn(
-        "_json_ok", F.col("_rec").isNotNull() & F.col(f"_rec.{_CORRUPT}").isNull()
+        "_json_ok", F.col("_rec").isNotNull() & F.col(f"_rec.{_CORRUPT}").isNull() & F.coalesce(alone, F.lit(False))
     )
 
 

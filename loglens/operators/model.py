@@ -77,10 +77,14 @@ def fit_classifier(train: DataFrame, **params) -> PipelineModel:
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """``rows`` plus ``probability_1`` and ``prediction`` (1.0 or 0.0)."""
+    """``rows`` plus ``probability_1`` and ``prediction`` (1.0 or 0.0).
+
+    A model trained on rows of one label knows no other; its probability of 1 is
+    then 0.
+    """
     scored = model.transform(rows)
     return scored.withColumn(
-        "probability_1", vector_to_array(F.col(_PROBABILITY))[1]
+        "probability_1", F.coalesce(F.get(vector_to_array(F.col(_PROBABILITY)), F.lit(1)), F.lit(0.0))
     ).withColumn("prediction", F.col(_PREDICTION)).drop(_FEATURES, _RAW, _PROBABILITY, _PREDICTION)
 
 

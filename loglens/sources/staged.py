@@ -56,10 +56,16 @@ def read_dataset_csv(
     """Read an exported dataset with its header and an explicit schema.
 
     Ids stay text, so ``1.1`` and ``1.10`` remain different; no inference
-    pass runs over the files. ``infer=True`` reads CSV files of unknown
-    layout instead, at the cost of an extra pass and of ids read as numbers.
+    pass runs over the files. Columns are matched by the header's names, so a
+    file may have them in any order and have others. ``infer=True`` reads CSV
+    files of unknown layout instead, at the cost of an extra pass and of ids
+    read as numbers.
     """
     reader = spark.read.option("header", "true").option("timestampFormat", CSV_TIMESTAMP_FORMAT)
     if infer:
         return reader.option("inferSchema", "true").csv(path)
-    return reader.schema(schema or DATASET_SCHEMA).option("mode", "FAILFAST").csv(path)
+    schema = schema or DATASET_SCHEMA
+    known = {field.name.lower(): field for field in schema}
+    header = reader.csv(path).columns
+    full = T.StructType([known.get(name.lower()) or T.StructField(name, T.StringType()) for name in header])
+    return reader.schema(full).option("mode", "FAILFAST").csv(path).select(*schema.fieldNames())

@@ -22,12 +22,21 @@ def stream_table(
 ) -> DataFrame:
     """Read a table as a file stream: files already there form the first batches.
 
-    The schema is taken from the table's footer, so no inference pass runs.
-    Only files named like the table are picked up, which lets tables share a
-    folder.
+    The schema is taken from the table's footer, so no inference pass runs. A
+    table may be a folder of part files, which is streamed itself, or a single
+    file, which is picked by its name from the folder it shares with others.
     """
     schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    path = table_path(folder, name)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    context = spark.sparkContext
+    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(location).isDirectory()

@@ -11,7 +11,9 @@ Messages are grouped by a hash bucket of (key, value) rather than by the
 message itself, so each call of the grouped function handles many messages
 at once with vectorised pandas code. A bucket's state lists the 128-bit
 digests of its kept messages and their broker times; entries older than the
-watermark allows are pruned whenever the bucket is touched or times out.
+watermark allows are pruned whenever the bucket is touched. An event-time
+timeout would prune idle buckets too, but with it Spark drops late messages,
+which may be the only copy.
 """
 
 from __future__ import annotations
@@ -76,13 +78,9 @@ def _keep_first(horizon_ms: int):
             state.remove()
             return
         state.update((list(live.keys()), list(live.values())))
-        state.setTimeoutTimestamp(min(live.values()) + horizon_ms)
 
     def keep(bucket: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         live = live_entries(state)
-        if state.hasTimedOut:
-            save(state, live)
-            return
         # The earliest copy of every message in this batch, chunk by chunk, so
         # only one row per distinct message is ever held.
         best = None
@@ -132,7 +130,7 @@ def dedup_messages(messages: DataFrame, horizon: str = "10 minutes", buckets: in
         outputStructType=DEDUP_SCHEMA,
         stateStructType=_STATE_SCHEMA,
         outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
     unkeyed = cols.where(F.col("key").isNull())
     return kept.unionByName(unkeyed)
