@@ -122,11 +122,11 @@ def _count_table(texts: DataFrame, keys_of, n_shards: int, folder: str) -> tuple
 
 def _discounts(often: np.ndarray) -> np.ndarray:
     """What to take off a count of 0, 1, 2, and 3 or more, given how many keys occur 1 to 4 times."""
-    n = np.maximum(often[:4].astype(float), 1e-9)
-    y = n[0] / (n[0] + 2 * n[1])
-    best = [k - (k + 1) * y * n[k] / n[k - 1] for k in (1, 2, 3)]
+    n = often[:4].astype(float)
+    y = n[0] / max(n[0] + 2 * n[1], 1)
+    best = [k - (k + 1) * y * n[k] / max(n[k - 1], 1) for k in (1, 2, 3)]
     # Tiny corpora leave some of these undefined or out of range.
-    return np.array([0, *(b if often[k - 1] and often[k] and 0 < b < k else k / 2 for k, b in zip((1, 2, 3), best))])
+    return np.array([0, *(b if n[k - 1] and 0 < b < k else k / 2 for k, b in zip((1, 2, 3), best))])
 
 
 def _pair_statistics(pairs: tables.Table, words: tables.Table, discounts: np.ndarray):
