@@ -109,6 +109,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_machine(spark: SparkSession, documents: DataFrame, folder: str) -> quality.Machine:
     labels = read_table(spark, folder, "labels").select("doc_id", "quality").where(~_held_out(5, 0))
+    # The labels are bounded before the join, so they can be broadcast and no text is shuffled.
+    labels = F.broadcast(quality.bounded(labels, "quality"))
     return quality.train(documents.select("doc_id", "text").join(labels, "doc_id"), "text", "quality")
 
 

@@ -143,18 +143,18 @@ def _inputs(texts: pa.Array) -> pa.Array:
     return pa.array(rows, pa.struct({"bucket": pa.list_(pa.int32()), "value": pa.list_(pa.float64()), "dense": pa.list_(pa.float64())}))
 
 
-def train(labelled: DataFrame, text: str, label: str, most: int = LABELLED) -> Machine:
-    """Fit on rows with a 0/1 ``label``; of more than ``most`` rows, a fixed random share of about that size.
-
-    Rows with a null label are left out; a null text counts as empty.
-    """
-    labelled = labelled.where(F.col(label).isNotNull())
-    n = labelled.count()
-    if n > most:
-        labelled = labelled.sample(fraction=most / n, seed=SEED)
+def bounded(labels: DataFrame, label: str, most: int = LABELLED) -> DataFrame:
+    """Rows with a non-null ``label``; of more than ``most``, a fixed random share of about that many."""
+    labels = labels.where(F.col(label).isNotNull())
+    n = labels.count()
+    return labels.sample(fraction=most / n, seed=SEED) if n > most else labels
+
+
+def train(labelled: DataFrame, text: str, label: str) -> Machine:
+    """Fit on texts with a 0/1 ``label``, few enough for one process (see ``bounded``). A null text counts as empty."""
     inputs = F.arrow_udf(_inputs, "struct<bucket: array<int>, value: array<double>, dense: array<double>>")
     table = labelled.select(F.col(label).cast("double").alias("label"), inputs(F.col(text)).alias("x")).toArrow()
-    rows = [(np.array(x["bucket"]), np.array(x["value"]), np.array(x["dense"])) for x in table["x"].to_pylist()]
+    rows = [(np.array(x["bucket"], int), np.array(x["value"]), np.array(x["dense"])) for x in table["x"].to_pylist()]
     return fit(rows, table["label"].to_numpy())
 
 
