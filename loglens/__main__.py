@@ -29,9 +29,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import model as classifier
-from loglens.operators.messages import decode_messages, message_text
-from loglens.operators.skew import skew_verdicts_streaming
-from loglens.operators.tasks import task_mentions
+from loglens.operators.messages import message_text
 from loglens.plans import capture, detect, files, ingest, learning, topic
 from loglens.session import build_session
 from loglens.sinks import show_stream
@@ -71,15 +69,14 @@ def _watch(spark: SparkSession, args) -> None:
         )
         return
     if args.job == "skew":
-        mentions = task_mentions(decode_messages(messages, keep=()), keep=())
-        result = skew_verdicts_streaming(mentions).select(*detect.SKEW_COLUMNS)
+        result = detect.skew_stream(messages, args.watermark)
     else:
         result = detect.duration_stream(messages, args.watermark)
         if args.job == "outliers":
             result = result.where("outlier")
         elif args.job == "scores":
             result = classifier.score_durations(classifier.load_model(args.model), result)
-    if args.watermark and args.job != "skew":
+    if args.watermark:
         query = start_append_to_table(result, args.out, args.checkpoint, **trigger)
     else:
         query = start_complete_to_table(result, args.out, args.checkpoint, **trigger)

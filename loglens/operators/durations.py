@@ -13,11 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.functions.seconds import event_times, second_counts
 from loglens.functions.times import seconds_between
 
-# Width of the tumbling event-time window in which a task's first two events
+# Seconds of the tumbling event-time window in which a task's first two events
 # are paired.
-DURATION_WINDOW = "15 seconds"
+DURATION_WINDOW = 15
 DURATION_COLUMNS = [
     "window_start",
     "window_end",
@@ -39,20 +40,22 @@ def nonzero_rule(duration: Column) -> Column:
 def windowed_durations(
     events: DataFrame,
     keys: Sequence[str] = ("stage", "task"),
-    window: str = DURATION_WINDOW,
+    width: int = DURATION_WINDOW,
 ) -> DataFrame:
     """One row per (window, ``keys``) with its sorted event times and duration.
 
     ``start_time`` and ``end_time`` are the first two times; ``duration`` is
     their difference in seconds, NULL without a second event; ``outlier`` is
     the non-zero rule. Rows with a NULL time are ignored. Works on streams
-    (with or without a watermark on ``ts``) as well as tables.
+    (with or without a watermark on ``ts``) as well as tables. A group is held
+    as one count for each second of its window, however many events it has.
     """
     keys = list(keys)
     grouped = (
         events.where(F.col("ts").isNotNull())
-        .groupBy(F.window("ts", window).alias("_w"), *keys)
-        .agg(F.sort_array(F.collect_list("ts")).alias("timestamps"))
+        .groupBy(F.window("ts", f"{width} seconds").alias("_w"), *keys)
+        .agg(*second_counts("ts", width))
+        .select("_w", *keys, event_times(F.col("_w.start"), width).alias("timestamps"))
     )
     start = F.get(F.col("timestamps"), 0)
     end = F.get(F.col("timestamps"), 1)

@@ -1,8 +1,8 @@
 """Health and trend reports over parsed log records and task events.
 
 Inputs are the outputs of ``parse_logs`` and ``task_events_from_files``.
-Reports that must not count a line twice expect ``unique_lines`` to have
-been applied to the raw lines first (files shipped twice repeat every row).
+Reports that must not count a line twice expect each line once (files shipped
+twice repeat every row).
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from loglens.functions.ids import (
     is_task_event,
     task_status,
 )
+from loglens.functions.seconds import far_from_mean
 from loglens.functions.times import floor_time, seconds_between
 from loglens.operators.ranking import top_k_per_group
 from loglens.operators.sequence import preceding_max
@@ -35,8 +36,8 @@ def unique_lines(lines: DataFrame) -> DataFrame:
 def application_health(records: DataFrame) -> DataFrame:
     """Per application: accepted lines, time span, task starts and finishes, failures, cancellations.
 
-    One aggregation over the records; task events are recognised inline with
-    the same rules as ``task_events``.
+    Task events are recognised by the same rules as in ``task_events``. A line
+    counts once, however often its file was shipped.
     """
     content = F.col("content")
     event = (
@@ -45,17 +46,26 @@ def application_health(records: DataFrame) -> DataFrame:
         & (first_match(content, STRICT_TASK) != "")
     )
     status = task_status(content)
+    marked = records.select(
+        "source_file",
+        "line_no",
+        "ts",
+        (event & (status == "Running")).alias("running"),
+        (event & (status == "Finished")).alias("finished"),
+        content.startswith(FAILED_PREFIX).alias("failed"),
+        content.startswith(CANCELLED_PREFIX).alias("cancelled"),
+    )
     return (
-        records.withColumn("application", application_of(F.col("source_file")))
-        .groupBy("application")
+        marked.distinct()
+        .groupBy(application_of(F.col("source_file")).alias("application"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
-            F.count_if(event & (status == "Running")).alias("running_events"),
-            F.count_if(event & (status == "Finished")).alias("finished_events"),
-            F.count_if(content.startswith(FAILED_PREFIX)).alias("failed_lines"),
-            F.count_if(content.startswith(CANCELLED_PREFIX)).alias("cancelled_lines"),
+            F.count_if("running").alias("running_events"),
+            F.count_if("finished").alias("finished_events"),
+            F.count_if("failed").alias("failed_lines"),
+            F.count_if("cancelled").alias("cancelled_lines"),
         )
     )
 
@@ -88,11 +98,12 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
 def component_volume(records: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` components by record count, with rank and share of all records.
 
-    The total is a scalar subquery, and ranking runs on the ``top`` rows
-    that Spark's take-ordered step keeps from each partition.
+    The total is a scalar subquery over the components' counts, and ranking
+    runs on the ``top`` rows that Spark's take-ordered step keeps from each
+    partition.
     """
-    total = records.agg(F.count(F.lit(1))).scalar()
     counts = records.groupBy("component").agg(F.count(F.lit(1)).alias("lines"))
+    total = counts.agg(F.sum("lines")).scalar()
     leaders = counts.orderBy(F.col("lines").desc(), F.col("component").asc()).limit(top)
     ranked = leaders.withColumn(
         "rank",
@@ -108,9 +119,8 @@ def activity_sessions(records: DataFrame, gap_seconds: int = 60) -> DataFrame:
 
     Spark's session windows give exactly this rule: a session goes on while
     the next record is less than ``gap_seconds`` after the previous one, and
-    ends ``gap_seconds`` after its last record. Sessions are merged within
-    each input partition before the shuffle, so a very large file sends only
-    its partial sessions to the task that finishes the merge.
+    ends ``gap_seconds`` after its last record. The sessions of one file are
+    merged in one task, which gets at most one row for each distinct time.
 
     Spark joins two records into one session when the gap is at most the
     session gap; the rule here is strictly less than ``gap_seconds``, so the
@@ -156,19 +166,24 @@ def level_counts_hourly(records: DataFrame) -> DataFrame:
 
 
 def failure_report(records: DataFrame) -> DataFrame:
-    """Failed and cancelled task attempts per application, first time and line count."""
+    """Failed and cancelled task attempts per application, first time and line count.
+
+    A line counts once, however often its file was shipped.
+    """
     content = F.col("content")
     fate = F.when(content.startswith(FAILED_PREFIX), F.lit("failed")).when(
         content.startswith(CANCELLED_PREFIX), F.lit("cancelled")
     )
     d = records.select(
+        "source_file",
+        "line_no",
         application_of(F.col("source_file")).alias("application"),
         first_match(content, STRICT_STAGE).alias("stage"),
         first_match(content, STRICT_TASK).alias("task"),
         fate.alias("fate"),
         "ts",
     ).where(F.col("fate").isNotNull() & (F.col("stage") != "") & (F.col("task") != ""))
-    return d.groupBy("application", "stage", "task", "fate").agg(
+    return d.distinct().groupBy("application", "stage", "task", "fate").agg(
         F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("lines")
     )
 
@@ -274,32 +289,21 @@ def slowest_tasks(durations: DataFrame, k: int = 3) -> DataFrame:
 def stage_zscore_outliers(durations: DataFrame, factor: int = 1) -> DataFrame:
     """Timed windows more than ``factor`` sample deviations from their stage's mean.
 
-    Stage statistics are a partial aggregate joined back to the rows. With
-    whole-second durations the comparison is exact, in integer arithmetic.
+    Stage statistics are a partial aggregate joined back to the rows. Durations
+    are whole seconds, so the comparison is exact.
     """
     keys = ["application", "stage"]
     timed = durations.where(F.col("duration").isNotNull())
-    dec = "decimal(38,0)"
-    d = timed.withColumn("_d", F.col("duration").cast(dec))
+    d = timed.withColumn("_d", F.col("duration").cast("long"))
     stats = d.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("_d").alias("_s"),
         F.sum(F.col("_d") * F.col("_d")).alias("_q"),
-        F.count_if(F.col("duration") != F.floor("duration")).alias("_fractional"),
         F.avg("duration").alias("mean_duration"),
         F.stddev_samp("duration").alias("stddev_duration"),
     )
     j = d.join(stats, keys)
-    n = F.col("_n").cast(dec)
-    dev = n * F.col("_d") - F.col("_s")
-    exact = dev * dev * (n - F.lit(1)) > F.lit(factor * factor).cast(dec) * n * (
-        n * F.col("_q") - F.col("_s") * F.col("_s")
-    )
-    approx = F.abs(F.col("duration") - F.col("mean_duration")) > F.lit(float(factor)) * F.col(
-        "stddev_duration"
-    )
-    use_exact = (F.col("_fractional") == 0) & (F.col("_n") <= 1_000_000)
-    flagged = F.when(use_exact, exact).otherwise(approx)
+    flagged = far_from_mean(F.col("_d"), F.col("_n"), F.col("_s"), F.col("_q"), factor)
     return j.where(F.col("stddev_duration").isNotNull() & flagged).select(
         *keys, "task", "window_start", "duration", "mean_duration", "stddev_duration"
     )
@@ -318,7 +322,6 @@ def error_bursts(records: DataFrame, factor: int = 3) -> DataFrame:
     component costs one small row per minute.
     """
     keys = ["application", "component"]
-    dec = "decimal(38,0)"
     per_minute = records.groupBy(
         application_of(F.col("source_file")).alias("application"),
         "component",
@@ -327,7 +330,7 @@ def error_bursts(records: DataFrame, factor: int = 3) -> DataFrame:
         F.count_if(F.col("level").isin("WARN", "ERROR")).alias("errors"),
         F.count(F.lit(1)).alias("records"),
     )
-    x = F.col("errors").cast(dec)
+    x = F.col("errors").cast("decimal(19,0)")
     stats = per_minute.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(x).alias("_s"),
@@ -335,12 +338,8 @@ def error_bursts(records: DataFrame, factor: int = 3) -> DataFrame:
         F.avg("errors").alias("mean_errors"),
         F.stddev_samp("errors").alias("stddev_errors"),
     )
-    n = F.col("_n").cast(dec)
-    dev = n * x - F.col("_s")
-    above = dev > 0
-    far = dev * dev * (n - F.lit(1)) > F.lit(factor * factor).cast(dec) * n * (
-        n * F.col("_q") - F.col("_s") * F.col("_s")
-    )
+    above = F.col("_n") * x > F.col("_s")
+    far = far_from_mean(x, F.col("_n"), F.col("_s"), F.col("_q"), factor)
     return (
         per_minute.join(stats, keys)
         .where((F.col("_n") > 1) & above & far)

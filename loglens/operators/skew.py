@@ -1,12 +1,9 @@
 """Time-skew test: is a mention's time far from the mean time of its group?
 
-Mentions of one task in one 10 s window form a group. A mention is an
-outlier when ``|x - mean| > factor * sd``, ``sd`` the sample deviation. The
-comparison is decided exactly in integer arithmetic on microsecond offsets
-from the window start: with ``n`` mentions, sum ``S`` and sum of squares
-``Q``, the test is ``(n*x - S)^2 * (n-1) > factor^2 * n * (n*Q - S^2)``, so
-ties such as times 0, 1, 2 never flip on rounding. One mention gives NULL;
-two are never flagged.
+Mentions of one task in one 10 s window form a group. A mention is an outlier
+when it is more than ``factor`` sample deviations from the group's mean, decided
+exactly. One mention gives NULL; two are never flagged. A group is held as ten
+counts, one for each second, whatever its size, in tables and in stream state.
 """
 
 from __future__ import annotations
@@ -16,121 +13,68 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Above this many mentions in one group the exact test could exceed 38
-# decimal digits; such groups fall back to the floating-point test.
-EXACT_LIMIT = 1_000_000
-
-_DEC = "decimal(38,0)"
-
-
-def _offset_micros(ts: Column, window_start: Column) -> Column:
-    return (F.unix_micros(ts) - F.unix_micros(window_start)).cast(_DEC)
-
-
-def group_sums(x_col: str = "_x") -> list:
-    """Aggregates the test needs: count, exact sum and sum of squares, float moments."""
-    x = F.col(x_col)
-    secs = x.cast("double") / F.lit(1_000_000.0)
-    return [
-        F.count(x).alias("_n"),
-        F.sum(x).alias("_s"),
-        F.sum(x * x).alias("_q"),
-        F.avg(secs).alias("_mean_off"),
-        F.stddev_samp(secs).alias("stddev_ts"),
-    ]
-
-
-def verdict(x: Column, factor: float) -> Column:
-    """The skew verdict of offset ``x`` given the group columns ``_n, _s, _q``."""
-    n = F.col("_n").cast(_DEC)
-    s = F.col("_s")
-    q = F.col("_q")
-    spread = n * q - s * s
-    if float(factor).is_integer() and factor >= 0:
-        k2 = F.lit(int(factor) ** 2).cast(_DEC)
-        dev = n * x - s
-        exact = dev * dev * (n - F.lit(1)) > k2 * n * spread
-    else:
-        exact = None
-    approx = F.abs(x.cast("double") / F.lit(1_000_000.0) - F.col("_mean_off")) > F.lit(
-        float(factor)
-    ) * F.col("stddev_ts")
-    decided = approx if exact is None else F.when(F.col("_n") <= EXACT_LIMIT, exact).otherwise(approx)
-    return F.when(F.col("stddev_ts").isNotNull(), decided)
+from loglens.functions.seconds import by_second, event_times, far_from_mean, moments, sample_deviation, second_counts
+from loglens.functions.times import epoch_seconds
+
+SKEW_WINDOW = 10
+# A second's mentions are written out in arrays of at most this length.
+_BLOCK = 100_000
+
+
+def _groups(mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per (``keys``, window): counts of its seconds, and their count, sum, squares, mean and deviation."""
+    n, total, squares = moments(SKEW_WINDOW)
+    counted = mentions.groupBy(F.window("ts", f"{SKEW_WINDOW} seconds").alias("_w"), *keys).agg(*second_counts("ts", SKEW_WINDOW))
+    return counted.select(
+        "*",
+        F.col("_w.start").alias("window_start"),
+        F.col("_w.end").alias("window_end"),
+        n.alias("_n"),
+        total.alias("_total"),
+        squares.alias("_squares"),
+        (epoch_seconds(F.col("_w.start")) + total / n).alias("mean_ts"),
+        sample_deviation(n, total, squares).alias("stddev_ts"),
+    )
 
 
 def time_stats(mentions: DataFrame, keys: Sequence[str] = ("stage", "task")) -> DataFrame:
     """Per (``keys``, window): sorted mention times in epoch seconds, count, mean, sample deviation."""
-    keys = list(keys)
-    d = mentions.withColumn("_x", _offset_micros(F.col("ts"), F.col("window_start")))
-    stats = d.groupBy(*keys, "window_start", "window_end").agg(
-        F.sort_array(F.collect_list(F.unix_micros("ts") / F.lit(1_000_000.0))).alias("timestamps"),
-        *group_sums(),
-    )
-    return stats.select(
-        *keys,
-        "window_start",
-        "window_end",
-        "timestamps",
-        F.col("_n").alias("mentions"),
-        _mean_ts().alias("mean_ts"),
-        "stddev_ts",
+    times = F.transform(event_times(F.col("window_start"), SKEW_WINDOW), epoch_seconds)
+    return _groups(mentions, keys).select(
+        *keys, "window_start", "window_end", times.alias("timestamps"), F.col("_n").alias("mentions"), "mean_ts", "stddev_ts"
     )
 
 
-def _mean_ts() -> Column:
-    return F.unix_micros("window_start") / F.lit(1_000_000.0) + F.col("_mean_off")
+def _repeat(df: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says."""
+    blocks = df.withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor((F.col(times) - 1) / _BLOCK).cast("int"))))
+    rest = F.least(F.lit(_BLOCK), F.col(times) - F.col("_block").cast("long") * _BLOCK).cast("int")
+    return blocks.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), rest)))
 
 
-def skew_verdicts(
-    mentions: DataFrame, keys: Sequence[str] = ("stage", "task"), factor: float = 1.0
-) -> DataFrame:
-    """One row per mention: its epoch time, its group's mean and deviation, and the verdict.
-
-    Group statistics are a partial (map-side combined) aggregate joined back
-    to the mentions on the group key, so a very large group is summed in
-    parallel rather than gathered in one place.
-    """
-    keys = list(keys)
-    d = mentions.withColumn("_x", _offset_micros(F.col("ts"), F.col("window_start")))
-    stats = d.groupBy(*keys, "window_start").agg(*group_sums())
-    joined = d.join(stats, [*keys, "window_start"])
-    return joined.select(
-        *keys,
-        "window_start",
-        "window_end",
-        (F.unix_micros("ts") / F.lit(1_000_000.0)).alias("ts_epoch"),
-        _mean_ts().alias("mean_ts"),
-        "stddev_ts",
-        verdict(F.col("_x"), factor).alias("outlier"),
-    )
+def _verdict(second: Column, factor: float) -> Column:
+    far = far_from_mean(second, F.col("_n"), F.col("_total"), F.col("_squares"), factor)
+    return F.when(F.col("_n") > 1, far)
 
 
-def skew_verdicts_streaming(
-    mentions: DataFrame, keys: Sequence[str] = ("stage", "task"), factor: float = 1.0
-) -> DataFrame:
-    """``skew_verdicts`` for a stream: collect each group's offsets, then explode.
+def skew_verdicts(mentions: DataFrame, keys: Sequence[str] = ("stage", "task"), factor: float = 1.0) -> DataFrame:
+    """One row per mention: its epoch time, its group's mean and deviation, and the verdict.
 
-    A streaming aggregate cannot be joined back to its own input, so the
-    group keeps its offsets in state; run it in complete or update mode.
+    Works on tables and streams. A stream without a watermark on ``ts`` runs in
+    complete mode; with one, a window is emitted once the watermark passes its end.
     """
-    keys = list(keys)
-    d = mentions.withColumn("_x", _offset_micros(F.col("ts"), F.col("window_start")))
-    stats = d.groupBy(*keys, "window_start", "window_end").agg(
-        F.collect_list("_x").alias("_xs"), *group_sums()
-    )
-    exploded = stats.withColumn("_x", F.explode("_xs"))
-    return exploded.select(
+    seconds = _groups(mentions, keys).select("*", F.inline(by_second(SKEW_WINDOW))).where("events > 0")
+    judged = seconds.select(
         *keys,
         "window_start",
         "window_end",
-        (F.unix_micros("window_start") / F.lit(1_000_000.0) + F.col("_x").cast("double") / F.lit(1_000_000.0)).alias(
-            "ts_epoch"
-        ),
-        _mean_ts().alias("mean_ts"),
+        (epoch_seconds(F.col("window_start")) + F.col("second")).alias("ts_epoch"),
+        "mean_ts",
         "stddev_ts",
-        verdict(F.col("_x"), factor).alias("outlier"),
+        _verdict(F.col("second"), factor).alias("outlier"),
+        "events",
     )
+    return _repeat(judged, "events").drop("events", "_block", "_copy")
 
 
 def skew_outliers(verdicts: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators.messages import decode_messages
 from loglens.operators.parse import parse_logs
-from loglens.operators.reports import unique_lines
 from loglens.operators.tasks import task_events_from_files
 from loglens.session import spread, work_path
 from loglens.sources.staged import DATASET_SCHEMA
@@ -31,17 +30,23 @@ def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, LOG_LINES))
 
 
-def records(spark: SparkSession, data_dir: str, once: bool = False) -> DataFrame:
-    """Parsed records of ``log_lines``; with ``once`` repeated rows count once."""
-    lines = log_lines(spark, data_dir)
-    if once:
-        lines = unique_lines(lines)
-    return parse_logs(lines)
+def records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed records of ``log_lines``."""
+    return parse_logs(log_lines(spark, data_dir))
+
+
+def records_once(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """Position and ``fields`` of each record, once though its file was shipped twice.
+
+    Repeats are found among these short rows, so no line's text is shuffled.
+    """
+    return records(spark, data_dir).select("source_file", "line_no", *fields).distinct()
 
 
 def file_events(spark: SparkSession, data_dir: str, once: bool = False) -> DataFrame:
-    """Task events of the log files, with application, file and position."""
-    return task_events_from_files(records(spark, data_dir, once))
+    """Task events of the log files, with application, file and position; with ``once`` repeated rows count once."""
+    events = task_events_from_files(records(spark, data_dir))
+    return events.distinct() if once else events
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from loglens.operators.durations import (
 )
 from loglens.operators.messages import decode_messages
 from loglens.operators.skew import skew_outliers as flagged_mentions
-from loglens.operators.skew import skew_verdicts_streaming, time_stats
+from loglens.operators.skew import skew_verdicts, time_stats
 from loglens.operators.tasks import task_events as extract_events
 from loglens.operators.tasks import task_mentions as extract_mentions
 from loglens.operators.topic_reports import distinct_tasks_hourly, late_task_events as late_events, retried_tasks
@@ -63,11 +63,17 @@ def duration_stream(messages_stream: DataFrame, watermark: str | None = None) ->
     return windowed_durations(events)
 
 
+def skew_stream(messages_stream: DataFrame, watermark: str | None = None, factor: float = 1.0) -> DataFrame:
+    """Skew verdicts of a message stream (an aggregating stream), with or without a watermark."""
+    mentions = extract_mentions(decode_messages(messages_stream, keep=()), keep=())
+    if watermark:
+        mentions = mentions.withWatermark("ts", watermark)
+    return skew_verdicts(mentions, factor=factor).select(*SKEW_COLUMNS)
+
+
 def time_skew_detection(spark: SparkSession, data_dir: str, factor: float = 1.0) -> DataFrame:
     """Skew verdict of every task mention, from the topic read as a stream (complete mode)."""
-    mentions = extract_mentions(decode_messages(message_stream(spark, data_dir), keep=()), keep=())
-    verdicts = skew_verdicts_streaming(mentions, factor=factor).select(*SKEW_COLUMNS)
-    return run_complete(verdicts, "time_skew")
+    return run_complete(skew_stream(message_stream(spark, data_dir), factor=factor), "time_skew")
 
 
 def watermarked_time_skew(
@@ -82,11 +88,7 @@ def watermarked_time_skew(
     watermark are dropped; windows still open when the input ends are not
     emitted yet.
     """
-    mentions = extract_mentions(decode_messages(message_stream(spark, data_dir), keep=()), keep=())
-    # The watermark sits on the window start (the floored event time), the
-    # grouping column by which Spark closes and evicts a window's state.
-    verdicts = skew_verdicts_streaming(mentions.withWatermark("window_start", delay), factor=factor)
-    return run_append(verdicts.select(*SKEW_COLUMNS), "watermarked_skew")
+    return run_append(skew_stream(message_stream(spark, data_dir), delay, factor), "watermarked_skew")
 
 
 def skew_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

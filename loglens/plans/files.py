@@ -17,7 +17,7 @@ from loglens.operators.skew import skew_verdicts
 from loglens.operators.tasks import task_mentions
 from loglens.operators.traces import assemble_stack_traces, exception_summary as exceptions_of
 from loglens.operators.reports import unique_lines
-from loglens.plans.common import file_events, log_lines, records
+from loglens.plans.common import file_events, log_lines, records, records_once
 
 APP_DURATION_COLUMNS = [
     "application",
@@ -59,10 +59,8 @@ def per_application_paired_durations(spark: SparkSession, data_dir: str, max_dur
 
 def per_application_skew_detection(spark: SparkSession, data_dir: str, factor: float = 1.0) -> DataFrame:
     """Time-skew verdict of every task mention, grouped with the application in the key."""
-    recs = records(spark, data_dir, once=True).withColumn(
-        "application", application_of(F.col("source_file"))
-    )
-    mentions = task_mentions(recs, keep=("application",))
+    mentions = task_mentions(records(spark, data_dir), keep=("source_file", "line_no")).distinct()
+    mentions = mentions.withColumn("application", application_of(F.col("source_file")))
     verdicts = skew_verdicts(mentions, keys=("application", "stage", "task"), factor=factor)
     return verdicts.select(
         "application", "stage", "task", "window_start", "ts_epoch", "mean_ts", "stddev_ts", "outlier"
@@ -71,12 +69,12 @@ def per_application_skew_detection(spark: SparkSession, data_dir: str, factor: f
 
 def application_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per application: lines, time span, task starts and finishes, failures, cancellations."""
-    return reports.application_health(records(spark, data_dir, once=True))
+    return reports.application_health(records(spark, data_dir))
 
 
 def clock_reset_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files with dated lines before 2000: their node's clock was reset."""
-    return reports.clock_reset_files(records(spark, data_dir, once=True))
+    return reports.clock_reset_files(records_once(spark, data_dir, "ts"))
 
 
 def duplicate_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +84,12 @@ def duplicate_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def component_volume(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The components writing the most records, ranked, with their share."""
-    return reports.component_volume(records(spark, data_dir, once=True), top)
+    return reports.component_volume(records_once(spark, data_dir, "component"), top)
 
 
 def container_activity_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 60) -> DataFrame:
     """Each file's activity split into sessions by a minute of silence."""
-    return reports.activity_sessions(records(spark, data_dir, once=True), gap_seconds)
+    return reports.activity_sessions(records_once(spark, data_dir, "ts"), gap_seconds)
 
 
 def cross_app_task_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,12 +119,12 @@ def hourly_outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_level_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per application, hour and level."""
-    return reports.level_counts_hourly(records(spark, data_dir, once=True))
+    return reports.level_counts_hourly(records_once(spark, data_dir, "ts", "level"))
 
 
 def out_of_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records written after newer records of the same file, with the lag."""
-    return reports.out_of_order_records(records(spark, data_dir, once=True))
+    return reports.out_of_order_records(records_once(spark, data_dir, "ts"))
 
 
 def slowest_tasks_per_stage(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -151,7 +149,7 @@ def stage_zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def task_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed and cancelled task attempts per application."""
-    return reports.failure_report(records(spark, data_dir, once=True))
+    return reports.failure_report(records(spark, data_dir))
 
 
 def task_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,4 +159,4 @@ def task_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_bursts(spark: SparkSession, data_dir: str, factor: int = 3) -> DataFrame:
     """Minutes in which a component's WARN/ERROR count is far above its own norm."""
-    return reports.error_bursts(records(spark, data_dir, once=True), factor)
+    return reports.error_bursts(records_once(spark, data_dir, "ts", "component", "level"), factor)

@@ -27,6 +27,10 @@ def test_watch_ingest_file_and_train_from_the_command_line(spark, small_dir):
     for job in ("durations", "outliers", "skew"):
         assert main(["watch", "--job", job, "--messages", messages, "--out", f"{base}/{job}",
                      "--checkpoint", f"{base}/ck_{job}", "--drain"]) == 0
+    assert main(["watch", "--job", "skew", "--watermark", "10 minutes", "--messages", messages, "--out", f"{base}/closed",
+                 "--checkpoint", f"{base}/ck_closed", "--drain"]) == 0
+    closed = spark.read.parquet(f"{base}/closed")
+    assert 0 < closed.count() <= read_latest(spark, f"{base}/skew", schema=None).count()
     latest = {job: read_latest(spark, f"{base}/{job}", schema=None) for job in ("durations", "outliers")}
     assert latest["durations"].count() > latest["outliers"].count() > 0
 

@@ -4,9 +4,10 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from loglens.operators.durations import status_paired_durations, threshold_outliers, windowed_durations
-from loglens.operators.skew import skew_verdicts, skew_verdicts_streaming
+from loglens.operators.skew import skew_verdicts
 from loglens.operators.tasks import task_events, task_mentions
 
 BASE = dt.datetime(2026, 3, 2, 10, 0, 0)  # a multiple of 15 s since the epoch
@@ -107,6 +108,14 @@ def test_status_pairing_matches_brute_force(spark):
 def test_skew_verdicts_exact(spark, seconds, expected):
     rows = [(0, i, "Running task 1.0 in stage 2.0", at(s)) for i, s in enumerate(seconds)]
     mentions = task_mentions(records_df(spark, [(c, t) for _, _, c, t in rows]))
-    for verdicts in (skew_verdicts(mentions), skew_verdicts_streaming(mentions)):
-        got = [r.outlier for r in verdicts.orderBy("ts_epoch").collect()]
-        assert got == expected
+    got = [r.outlier for r in skew_verdicts(mentions).orderBy("ts_epoch").collect()]
+    assert got == expected
+
+
+def test_skew_ties_stay_exact_in_very_large_groups(spark):
+    # With a times at 0, one at 1 and a times at 2, the deviation is 1 and every time is a tie or the mean.
+    half = 600_000
+    second = F.when(F.col("id") < half, 0).when(F.col("id") == half, 1).otherwise(2)
+    mentions = spark.range(2 * half + 1).select(F.lit("2.0").alias("stage"), F.lit("1.0").alias("task"), F.timestamp_seconds(second).alias("ts"))
+    got = {(r.ts_epoch, r.outlier): r["count"] for r in skew_verdicts(mentions).groupBy("ts_epoch", "outlier").count().collect()}
+    assert got == {(0.0, False): half, (1.0, False): 1, (2.0, False): half}

@@ -113,6 +113,18 @@ def test_watermark_drops_events_that_arrive_too_late(spark):
     assert len(task1) == 1 and task1[0].duration is None
 
 
+def test_watermark_keeps_mentions_within_its_delay(spark):
+    from loglens.plans.common import run_append
+    from loglens.plans.detect import skew_stream
+
+    folder = work_path(spark, "t_topic")
+    # The third mention is 593 s behind the newest one; the last two only move the watermark.
+    for i, (task, second) in enumerate([("1.0", 601), ("1.0", 602), ("2.0", 9), ("1.0", 2000), ("1.0", 2001)]):
+        write_arrival(spark, folder, [message(i, f"Running task {task} in stage 2.0 (TID 1)", second)], f"p{i}")
+    out = run_append(skew_stream(stream_message_files(spark, folder, max_files_per_trigger=1), "600 seconds"), "t_skew")
+    assert sorted((r.task, r.ts_epoch % 10) for r in out.collect()) == [("1.0", 1.0), ("1.0", 2.0), ("2.0", 9.0)]
+
+
 def test_dedup_keeps_earliest_and_drops_copies_within_horizon(spark):
     folder = work_path(spark, "t_topic")
     same = b"retry-key"
@@ -195,7 +207,7 @@ SKEW_ROWS = [
 
 
 def test_streaming_skew_over_several_batches_equals_batch(spark):
-    from loglens.operators.skew import skew_verdicts, skew_verdicts_streaming
+    from loglens.operators.skew import skew_verdicts
     from loglens.operators.tasks import task_mentions
     from loglens.plans.common import run_complete
 
@@ -203,7 +215,7 @@ def test_streaming_skew_over_several_batches_equals_batch(spark):
     for i in range(0, len(SKEW_ROWS), 3):
         write_arrival(spark, folder, SKEW_ROWS[i:i + 3], f"p{i}")
     stream = decode_messages(stream_message_files(spark, folder, max_files_per_trigger=1), keep=())
-    streamed = run_complete(skew_verdicts_streaming(task_mentions(stream, keep=())), "t_skew")
+    streamed = run_complete(skew_verdicts(task_mentions(stream, keep=())), "t_skew")
     batch = skew_verdicts(task_mentions(decode_messages(spark.createDataFrame(SKEW_ROWS, MESSAGE_SCHEMA))))
     cols = ["stage", "task", "window_start", "ts_epoch", "outlier"]
     assert rows_of(streamed, cols) == rows_of(batch, cols)
