@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from loglens.session import checkpoint_root
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour, which has none itself."""
+    ends = edges.select("high", F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("low", F.lit(0), F.lit(1)))
+    return ends.groupBy("high").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or up = 1 and down = 1").isEmpty()
+
+
 def connect(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (a, b); a component is named by its smallest node.
 
@@ -17,8 +23,7 @@ def connect(links: DataFrame) -> DataFrame:
     """
     checkpoint_root(links.sparkSession)
     edges = links.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct().checkpoint()
-    before = None
-    while True:
+    while not _settled(edges):
         both = edges.union(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
         least = both.groupBy("high").agg(F.least("high", F.min("low")).alias("least"))
         # Larger neighbours of each node go to the smallest node near it ...
@@ -33,9 +38,5 @@ def connect(links: DataFrame) -> DataFrame:
             .distinct()
             .checkpoint()
         )
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     roots = edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).union(roots)

@@ -3,11 +3,12 @@
 Texts with equal sets are one from the start. The rest meet by signatures: a
 signature hashes together the few shingles of a text that fall in one small
 part of the hash range, so that texts over the threshold almost surely share
-some, and others hardly ever do. Among the texts that share a signature, the
-first one is a query, and a T-occurrence search finds the texts that hold
+some, and others hardly ever do. The smallest text that a text shares a
+signature with is a query, and a T-occurrence search finds the texts that hold
 enough of its shingles. Texts that this leaves apart, although they share a
 signature, are then queries themselves. Texts meet in blocks of bounded size, so
-no group is gathered in one task, and only links leave a block, never pairs.
+no group is gathered in one task, and a block gives at most one link for each
+of its texts, never all pairs.
 """
 
 from __future__ import annotations
@@ -140,12 +141,25 @@ class Lists:
 def _search(percent: int):
     """Run the queries of each block against its sets; rows are ordered by block, queries (nth 0) first."""
 
-    def answer(asked: list, held: list) -> tuple[list[int], list[int]]:
+    def answer(asked: list, held: list) -> tuple[np.ndarray, np.ndarray]:
+        """Links as stars: each linked text to the smallest id of its component in this block."""
         if not asked or not held:
-            return [], []
-        lists, ids = Lists([s for _, s in held]), [i for i, _ in held]
-        found = [(i, lists.holding(s, percent)) for i, s in asked]
-        return [i for i, f in found for _ in f], [ids[k] for _, f in found for k in f]
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        lists, ids = Lists([s for _, s in held]), np.array([i for i, _ in held])
+        group, queries, found_in = np.arange(len(held)), [], []
+        for i, s in asked:
+            groups = np.unique(group[lists.holding(s, percent)])
+            if len(groups):
+                queries.append(i)
+                found_in.append(groups[0])
+            if len(groups) > 1:
+                group[np.isin(group, groups)] = groups[0]
+        nodes = np.concatenate((ids, np.array(queries, np.int64)))
+        group = np.concatenate((group, group[np.array(found_in, np.int64)]))
+        smallest = np.full(len(held), np.iinfo(np.int64).max)
+        np.minimum.at(smallest, group, nodes)
+        linked = nodes != smallest[group]
+        return nodes[linked], smallest[group[linked]]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, asked, held, links = None, [], [], []
@@ -156,29 +170,30 @@ def _search(percent: int):
                     key, asked, held = block, [], []
                 (held if nth else asked).append((doc, np.frombuffer(content, np.uint64)))
         links.append(answer(asked, held))
-        yield pa.RecordBatch.from_arrays([pa.array([x for link in links for x in link[k]], pa.int64()) for k in (0, 1)], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([link[k] for link in links]), pa.int64()) for k in (0, 1)], ["a", "b"])
 
     return search
 
 
 def _links(texts: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) between the queries and the other texts of each cell.
+    """Links (a, b) that connect the queries and the texts of each cell.
 
-    ``members`` has ``cell, doc, asks``. A cell's queries and texts are dealt
-    into blocks, and every block of queries meets every block of texts in a task
-    of its own.
+    ``members`` has ``cell, doc, asks``: queries where ``asks``, else texts to
+    find. A cell's queries and texts are dealt into blocks, and every block of
+    queries meets every block of texts in one task.
     """
-    many = members.groupBy("cell").agg(F.ceil(F.count_if("asks") / BLOCK).cast("int").alias("n_i"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n_j"))
+    blocks = [F.ceil(F.count_if(x) / BLOCK).cast("int").alias(n) for x, n in ((F.col("asks"), "n_i"), (~F.col("asks"), "n_j"))]
+    many = members.groupBy("cell").agg(*blocks, F.min("doc").alias("low"), F.max("doc").alias("high")).where("n_i > 0 and n_j > 0 and low < high")
+    members = members.join(many.select("cell", "n_i", "n_j"), "cell")
     wanted = members.select("doc").distinct()
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
     sets = texts.join(wanted, "doc", "left_semi").select("doc", _as_binary(words)("text").alias("content"))
-    dealt = members.join(many.where("n_i > 0"), "cell")
 
     def every(n: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
 
-    asked = dealt.where("asks").select("cell", F.pmod(F.hash("doc"), "n_i").alias("i"), every("n_j").alias("j"), F.lit(0).alias("nth"), "doc")
-    held = dealt.select("cell", every("n_i").alias("i"), F.pmod(F.hash("doc"), "n_j").alias("j"), F.lit(1).alias("nth"), "doc")
+    asked = members.where("asks").select("cell", F.pmod(F.hash("doc"), "n_i").alias("i"), every("n_j").alias("j"), F.lit(0).alias("nth"), "doc")
+    held = members.where("not asks").select("cell", every("n_i").alias("i"), F.pmod(F.hash("doc"), "n_j").alias("j"), F.lit(1).alias("nth"), "doc")
     rows = asked.union(held).join(sets, "doc").repartition("cell", "i", "j").sortWithinPartitions("cell", "i", "j", "nth")
     return rows.mapInArrow(_search(percent), "a bigint, b bigint")
 
@@ -207,19 +222,23 @@ def similar_texts(df: DataFrame, doc_id: str, text: str, words: int = 5, percent
     signed = firsts.select(F.explode("signs").alias("sign"), F.col("first").alias("doc"))
     shared = signed.groupBy("sign").agg(F.min("doc").alias("cell"), F.max("doc").alias("last")).where("cell < last")
     signed = signed.join(shared.select("sign", "cell"), "sign").checkpoint()
-    members = signed.select("cell", "doc").distinct().withColumn("asks", F.col("cell") == F.col("doc")).checkpoint()
+    # Each text goes to one cell, that of the smallest text it shares a signature with, which is the query there.
+    cells = signed.groupBy("doc").agg(F.min("cell").alias("cell"))
+    queries = cells.select("cell", F.col("cell").alias("doc"), F.lit(True).alias("asks")).distinct()
+    members = cells.select("cell", "doc", F.lit(False).alias("asks")).union(queries).checkpoint()
     links = _links(texts, members, words, percent).checkpoint()
     group = connect(links)
 
-    # Texts still apart that share a signature form a cell, in which all but the commonest component are queries.
+    # Components still apart that share a signature form a cell, in which the texts of all but the commonest are queries.
     named = signed.join(group.withColumnRenamed("node", "doc"), "doc", "left").select("sign", "doc", F.coalesce("component", "doc").alias("group"))
-    apart = named.groupBy("sign").agg(F.min("doc").alias("first"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    near = named.join(apart.select("sign", "first"), "sign").select("doc", "group", "first").distinct().checkpoint()
-    cells = connect(near.select(F.col("doc").alias("a"), F.col("first").alias("b")))
-    members = near.select("doc", "group").distinct().join(cells.withColumnRenamed("node", "doc"), "doc").withColumnRenamed("component", "cell")
+    apart = named.groupBy("sign").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    near = named.join(apart.select("sign", "low"), "sign").select("doc", "group", "low").distinct().checkpoint()
+    cells = connect(near.select(F.col("group").alias("a"), F.col("low").alias("b")))
+    members = near.select("doc", "group").distinct().join(cells.withColumnsRenamed({"node": "group", "component": "cell"}), "group")
     main = members.groupBy("cell").agg(F.mode("group").alias("main"))
-    members = members.join(main, "cell").select("cell", "doc", (F.col("group") != F.col("main")).alias("asks")).checkpoint()
-    group = connect(links.union(_links(texts, members, words, percent)).checkpoint())
+    asks = F.explode(F.when(F.col("group") == F.col("main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))
+    members = members.join(main, "cell").select("cell", "doc", asks.alias("asks")).checkpoint()
+    group = connect(links.union(_links(texts, members, words, percent)))
 
     named = firsts.join(group, firsts["first"] == group["node"], "left").select("one", "two", F.coalesce("component", "first").alias("component"))
     return described.join(named, ["one", "two"], "left").select(
