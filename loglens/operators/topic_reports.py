@@ -147,3 +147,20 @@ def error_rate_sliding(
             "warn_error",
         )
     )
+
+
+def message_kinds(decoded: DataFrame) -> DataFrame:
+    """Each kind of message with its first message and how often it occurs.
+
+    Messages of a component are of one kind when they differ only in words that
+    hold a digit, or in white space at the end. The earliest message counts as
+    the first, then the lowest partition and offset.
+    """
+    pattern = F.regexp_replace(F.rtrim("content", F.lit(" \t\r\n")), r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", "#")
+    first = F.min(F.struct("timestamp", "partition", "offset", "level", "content")).alias("first")
+    return (
+        decoded.where("content is not null")
+        .groupBy("component", pattern.alias("pattern"))
+        .agg(first, F.count(F.lit(1)).alias("messages"))
+        .select("component", "pattern", *(f"first.{c}" for c in ("partition", "offset", "timestamp", "level", "content")), "messages")
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.ids import application_of
-from loglens.operators import reports
+from loglens.operators import reports, runs
 from loglens.operators.durations import status_paired_durations, windowed_durations
 from loglens.operators.skew import skew_verdicts
 from loglens.operators.tasks import task_mentions
@@ -160,3 +160,15 @@ def task_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_bursts(spark: SparkSession, data_dir: str, factor: int = 3) -> DataFrame:
     """Minutes in which a component's WARN/ERROR count is far above its own norm."""
     return reports.error_bursts(records_once(spark, data_dir, "ts", "component", "level"), factor)
+
+
+def slow_task_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warnings and errors that an executor logged while one of its slow tasks ran."""
+    slow = runs.task_runs(file_events(spark, data_dir)).where("duration != 0")
+    problems = records(spark, data_dir).where(F.col("level").isin("WARN", "ERROR"))
+    return runs.problems_during(slow, problems.select("source_file", "line_no", "ts", "level", "component", "content").distinct())
+
+
+def executor_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each executor's logged life with a task running, and its peak number of tasks at once."""
+    return runs.utilisation(runs.task_runs(file_events(spark, data_dir)), records(spark, data_dir))

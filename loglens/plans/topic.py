@@ -12,6 +12,7 @@ from loglens.operators.messages import (
 )
 from loglens.operators.topic_reports import (
     error_rate_sliding,
+    message_kinds,
     message_lateness as lateness_by_hour,
     partition_summary,
     repeated_messages,
@@ -96,3 +97,9 @@ def stream_error_rate_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and WARN/ERROR records per component in sliding 1-minute windows, as a stream."""
     stream = decode_messages(message_stream(spark, data_dir), keep=())
     return run_complete(error_rate_sliding(stream), "error_rate")
+
+
+def first_seen_message_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each kind of message first appeared on the topic, and how often it occurs, as a stream."""
+    stream = decode_messages(message_stream(spark, data_dir), keep=("timestamp", "partition", "offset"))
+    return run_complete(message_kinds(stream), "message_kinds")
