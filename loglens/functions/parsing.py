@@ -70,3 +70,8 @@ def component_of(toks: Column) -> Column:
 def content_of(toks: Column) -> Column:
     """Tokens 5 onward joined by single spaces; empty when there are four tokens."""
     return F.coalesce(F.get(toks, 4), F.lit(""))
+
+
+def message_pattern(content: Column) -> Column:
+    """The text without white space at its end, and with ``#`` for each word that holds a digit."""
+    return F.regexp_replace(F.rtrim(content, F.lit(" \t\r\n")), r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", "#")

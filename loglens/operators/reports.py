@@ -345,3 +345,31 @@ def error_bursts(records: DataFrame, factor: int = 3) -> DataFrame:
         .where((F.col("_n") > 1) & above & far)
         .select(*keys, "minute", "errors", "records", "mean_errors", "stddev_errors")
     )
+
+
+def unusual_mixes(kinds: DataFrame) -> DataFrame:
+    """How far each file's mix of message kinds departs from that of all files.
+
+    ``kinds`` has one row per line: ``source_file, component, pattern``. The
+    score is the relative entropy of the file's mix to the common one: 0 for the
+    common mix, higher for a more unusual one. The top kind adds most to it.
+    """
+    kind = ["component", "pattern"]
+    counts = kinds.groupBy("source_file", *kind).agg(F.count(F.lit(1)).alias("n"))
+    files = counts.groupBy("source_file").agg(F.sum("n").alias("lines"))
+    common = counts.groupBy(*kind).agg(F.sum("n").alias("n_all"))
+    total = counts.agg(F.sum("n").alias("all_lines"))  # one row
+    same_kind = F.col("a.component").eqNullSafe(F.col("b.component")) & F.col("a.pattern").eqNullSafe(F.col("b.pattern"))
+    shares = counts.alias("a").join(common.alias("b"), same_kind).select("a.*", "n_all").join(files, "source_file").join(F.broadcast(total))
+    share = F.col("n") / F.col("lines")
+    gain = share * F.log(share / (F.col("n_all") / F.col("all_lines")))
+    score = F.sum("gain")
+    return (
+        shares.withColumn("gain", gain)
+        .groupBy("source_file", "lines")
+        .agg(
+            F.when(F.abs(score) <= 1e-12, 0.0).otherwise(score).alias("score"),
+            F.min(F.struct((-F.col("gain")).alias("less"), *kind)).alias("top"),
+        )
+        .select("source_file", "lines", "score", F.col("top.component").alias("top_component"), F.col("top.pattern").alias("top_pattern"))
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.functions.parsing import message_pattern
 from loglens.functions.times import floor_time, seconds_between
 
 
@@ -156,11 +157,10 @@ def message_kinds(decoded: DataFrame) -> DataFrame:
     hold a digit, or in white space at the end. The earliest message counts as
     the first, then the lowest partition and offset.
     """
-    pattern = F.regexp_replace(F.rtrim("content", F.lit(" \t\r\n")), r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", "#")
     first = F.min(F.struct("timestamp", "partition", "offset", "level", "content")).alias("first")
     return (
         decoded.where("content is not null")
-        .groupBy("component", pattern.alias("pattern"))
+        .groupBy("component", message_pattern(F.col("content")).alias("pattern"))
         .agg(first, F.count(F.lit(1)).alias("messages"))
         .select("component", "pattern", *(f"first.{c}" for c in ("partition", "offset", "timestamp", "level", "content")), "messages")
     )

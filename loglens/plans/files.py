@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.ids import application_of
+from loglens.functions.parsing import message_pattern
 from loglens.operators import reports, runs
 from loglens.operators.durations import status_paired_durations, windowed_durations
 from loglens.operators.skew import skew_verdicts
@@ -172,3 +173,9 @@ def slow_task_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def executor_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each executor's logged life with a task running, and its peak number of tasks at once."""
     return runs.utilisation(runs.task_runs(file_events(spark, data_dir)), records(spark, data_dir))
+
+
+def unusual_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each log file's mix of messages departs from that of all files."""
+    lines = records(spark, data_dir).select("source_file", "line_no", "component", message_pattern(F.col("content")).alias("pattern"))
+    return reports.unusual_mixes(lines.distinct())

@@ -1,8 +1,11 @@
 """Log-health reports on small hand-built records."""
 
 import datetime as dt
+import math
 
-from loglens.operators.reports import error_bursts
+import pytest
+
+from loglens.operators.reports import error_bursts, unusual_mixes
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, 0)
 
@@ -20,3 +23,12 @@ def test_error_bursts_flag_a_spike_and_never_a_lone_minute(spark):
     records = spark.createDataFrame(rows, "source_file string, ts timestamp, level string, component string")
     got = [(r.component, r.minute, r.errors, r.records) for r in error_bursts(records).collect()]
     assert got == [("net.Fetch", T0 + dt.timedelta(minutes=7), 20, 21)]
+
+
+def test_unusual_files_stand_out_by_their_rarest_kind(spark):
+    rows = [("a", None, "x")] * 2 + [("a", "n", "y")] * 2 + [("b", None, "x")] * 4
+    got = {r.source_file: tuple(r)[1:] for r in unusual_mixes(spark.createDataFrame(rows, "source_file string, component string, pattern string")).collect()}
+    assert got["a"] == (4, pytest.approx(0.5 * math.log(0.5 / 0.75) + 0.5 * math.log(0.5 / 0.25)), "n", "y")
+    assert got["b"] == (4, pytest.approx(math.log(1 / 0.75)), None, "x")
+    alone = unusual_mixes(spark.createDataFrame(rows[:4], "source_file string, component string, pattern string")).first()
+    assert (alone.lines, alone.score, alone.top_component) == (4, 0.0, None)
