@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from loglens.operators import model as m
 from loglens.operators.dataset import label_rule_agreement as confusion, latest_staged_rows as latest
 from loglens.operators.durations import DURATION_COLUMNS
+from loglens.plans.capture import labelled_dataset_capture
 from loglens.plans.common import labelled_dataset, message_stream, run_complete, task_batches
 from loglens.plans.detect import duration_stream
 from loglens.session import work_path
@@ -167,3 +168,21 @@ def model_stream_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     model = m.load_model(trained.path)
     scored = score_stream(message_stream(spark, data_dir), model)
     return run_complete(scored.where(F.col("predicted_outlier")), "model_outliers")
+
+
+def retrain(dataset: DataFrame, model_path: str) -> DataFrame:
+    """Train on a captured dataset, report the hold-out error, and score its rows with the saved model.
+
+    An empty dataset trains nothing and gives an empty result.
+    """
+    parts = dataset.withColumn("part", m.split_part())
+    if dataset.isEmpty():
+        return parts.withColumn("predicted_outlier", F.lit(None).cast("boolean"))
+    trained = train_and_save(m.with_split(m.training_rows(dataset)), model_path)
+    print(f"Error on {trained.test_rows} hold-out rows: {trained.test_error:.4f}")
+    return m.score_durations(m.load_model(model_path), parts, duration_col="Duration")
+
+
+def retrain_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture the topic's dataset as CSV, retrain the classifier on that CSV and score every window."""
+    return retrain(labelled_dataset_capture(spark, data_dir), work_path(spark, "retrained_model"))
