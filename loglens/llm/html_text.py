@@ -5,7 +5,8 @@ by its path of containers, is seen on many pages. A branch that looks alike and
 says the same everywhere is part of the site, not of the article. Its importance
 is the entropy of its presentation (the sequence of blocks in it) and of its
 content over the pages; branches of low importance are removed from each page.
-Markup that names itself as a menu, form, advert and the like goes at once.
+Tags of menus, forms and the like go at once. Parts whose class only names them
+so go too, unless the site's pages show that they differ like articles do.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +28,8 @@ IMPORTANCE = 0.2
 PAGES = 4
 # Weight of content against presentation, for each block of a branch.
 DECAY = 0.9
+# A branch named as noise stays if it looks as varied as this many equally common presentations.
+VARIED = 3.5
 # Tables of removed branches up to this many hosts are broadcast.
 BROADCAST_ROWS = 500_000
 
@@ -34,40 +37,66 @@ RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "title",
 NOISE = {"nav", "aside", "form", "footer", "header", "menu", "dialog", "button"}
 CONTAINERS = NOISE | {"html", "body", "main", "article", "section", "div", "ul", "ol", "dl", "table", "blockquote", "figure", "details"}
 BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "pre", "hr", "address", "figcaption", "caption", "summary", "head"}
-NOISE_WORDS = (
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer header "
-    "menu nav navbar navigation newsletter notice pagination popup promo promotion related respond share sharing "
-    "sidebar social sponsor sponsored subscribe toolbar widget"
-).split()
+# Names of parts that mostly repeat over a site, so that its pages can tell if the name misleads.
+NOISE_WORDS = frozenset(
+    "banner breadcrumb breadcrumbs cookie cookies footer header menu nav navbar navigation newsletter notice pagination "
+    "popup share sharing sidebar social subscribe toolbar widget".split()
+)
+# Names of parts that differ from page to page as articles do, so that only the name tells them apart.
+FOREIGN_WORDS = frozenset(
+    "ad ads advert adverts advertisement comment comments promo promotion related respond sponsor sponsored".split()
+)
+# Their ids are mostly anchors, named after what the text is about.
+ANCHORED = {"section", "h1", "h2", "h3", "h4", "h5", "h6", "p", "li", "dt", "dd", "figure", "table", "tr", "td", "th"}
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[a-zA-Z/!?][^>]*(?:>|\Z)""", re.S
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![^\s"'])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
-_NOISE_WORDS = frozenset(NOISE_WORDS)
 
 
-def blocks(page: str) -> Iterator[tuple[str, str]]:
-    """The page's blocks that are not noise by name, in order: path of containers and text.
+class Block(NamedTuple):
+    """``path``: its containers; ``named``: it is noise by its name, or by that of a container."""
+
+    path: str
+    text: str
+    named: bool
+
+
+def _name_mark(tag: str, names: list[tuple[str, str]]) -> str:
+    """Which kind of noise the whole words of an element's names say that it is: "noise", "foreign" or none."""
+    words = {w for kind, value in names if kind != "id" or tag not in ANCHORED for w in value.split()}
+    return "foreign" if words & FOREIGN_WORDS else "noise" if words & NOISE_WORDS else ""
+
+
+def all_blocks(page: str) -> list[Block]:
+    """The page's blocks in order, but for those in tags of noise and in parts foreign to the article.
 
     Inline tags and line breaks don't end a block. Tags that are never closed,
-    or cut off at the end of the page, do no harm.
+    or cut off at the end of the page, do no harm. The name of a container says
+    nothing if an article or the main part turns out to be inside; only adverts,
+    comments and the like that follow the first of these may hold articles of
+    their own.
     """
-    open_tags: list[tuple[str, str, bool]] = []
+    # Of each open container: tag, path, whether it is noise by its tag, and the marks by name that hold in it.
+    # A mark is a list, so that it can still be lifted for blocks already found.
+    open_tags: list[tuple[str, str, bool, tuple[list[str], ...]]] = []
+    found: list[tuple[str, str, tuple[list[str], ...]]] = []
     text: list[str] = []
-    leaf_noise, at = False, 0
+    leaf, leaf_marks, at, has_article = "", (), 0, False
 
-    def finished() -> Iterator[tuple[str, str]]:
+    def finish() -> None:
         if text:
             whole = " ".join(html.unescape("".join(text)).split())
             text.clear()
             if whole:
-                yield (open_tags[-1][1] if open_tags else ""), whole
+                _, path, _, marks = open_tags[-1] if open_tags else ("", "", False, ())
+                found.append((path + leaf, whole, marks + leaf_marks))
 
     while True:
         token = _TOKEN.search(page, at)
-        if not leaf_noise and not (open_tags and open_tags[-1][2]):
+        if not (open_tags and open_tags[-1][2]):
             text.append(page[at : token.start() if token else len(page)])
         if not token:
             break
@@ -82,23 +111,39 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
             text.append(" ") if text else None
         if tag not in BLOCKS:
             continue
-        yield from finished()
-        leaf_noise = False
+        finish()
+        leaf, leaf_marks = "", ()
         if closing:
             depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
             if depth is not None:
                 del open_tags[depth:]
             continue
-        words = _WORD.findall(" ".join(a or b or c for a, b, c in _NAMES.findall(names)).lower()) if names else []
-        noise = not _NOISE_WORDS.isdisjoint(words)
+        named = [(kind.lower(), (a or b or c).lower()) for kind, a, b, c in _NAMES.findall(names)] if names else []
+        mark = _name_mark(tag, named) if named else ""
+        step = f"/{tag}.{'.'.join(_WORD.findall(' '.join(value for _, value in named)))}"
         if tag not in CONTAINERS:
-            leaf_noise = noise
+            # A leaf that is noise by name is a branch of its own.
+            leaf, leaf_marks = (step, ([mark],)) if mark else ("", ())
             continue
-        above = open_tags[-1] if open_tags else ("", "", False)
+        _, path, noise, marks = open_tags[-1] if open_tags else ("", "", False, ())
         in_article = any(t[0] == "article" for t in open_tags)
-        noise = noise and tag not in ("html", "body", "main", "article") or tag in NOISE and not (tag == "header" and in_article)
-        open_tags.append((tag, f"{above[1]}/{tag}.{'.'.join(words)}", above[2] or noise))
-    yield from finished()
+        if tag in ("article", "main") and not noise:
+            for m in marks:
+                if m[0] == "noise" or not has_article:
+                    m[0] = ""
+            has_article = True
+        if mark and tag not in ("html", "body", "main", "article"):
+            marks = (*marks, [mark])
+        noise = noise or tag in NOISE and not (tag == "header" and in_article)
+        open_tags.append((tag, path + step, noise, marks))
+    finish()
+    kinds = [{m[0] for m in marks} for _, _, marks in found]
+    return [Block(path, text, "noise" in k) for (path, text, _), k in zip(found, kinds) if "foreign" not in k]
+
+
+def blocks(page: str) -> list[tuple[str, str]]:
+    """The page's blocks that are not noise by tag or name, in order: path of containers and text."""
+    return [(b.path, b.text) for b in all_blocks(page) if not b.named]
 
 
 def hash_text(text: str) -> int:

@@ -13,6 +13,14 @@ def test_blocks_of_odd_markup():
     assert text_of("") == []
 
 
+def test_names_remove_no_article():
+    # Made-up pages.
+    assert text_of("<div class='content has-sidebar'><article><p>Story</article></div>") == ["Story"]
+    assert text_of("<div class='sidebar'>a<div class='menu'>m</div><main><p>Story</main></div>") == ["a", "Story"]
+    assert text_of("<section id='related-work'><p>Work</section><h2 id='social-policy'>Policy</h2><h2 id='social'>Social</h2>") == ["Work", "Policy", "Social"]
+    assert text_of("<article>Story</article><div class='box comments'><article>no</article></div><div id='footer'>no</div>") == ["Story"]
+
+
 def test_parts_common_to_a_site_go(spark):
     # Made-up pages: the same unnamed box on each page of one host.
     rows = [(i, f"http://a.example/{i}", f"<body><div class='x1'><p>All rights kept</div><article><p>Story {i}<p>{'more ' * i}") for i in range(8)]
