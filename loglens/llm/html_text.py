@@ -3,7 +3,7 @@
 The pages of a host are laid over each other: each branch of their markup, named
 by its path of containers, is seen on many pages. A branch that looks alike and
 says the same everywhere is part of the site, not of the article. Its importance
-is the entropy of its presentation (the sequence of blocks in it) and of its
+is the entropy of its presentation (the sequence of block tags in it) and of its
 content over the pages; branches of low importance are removed from each page.
 Tags of menus, forms and the like go at once. Parts whose class only names them
 so go too, unless the site's pages show that they differ like articles do.
@@ -26,11 +26,11 @@ from loglens.session import checkpoint_root
 IMPORTANCE = 0.2
 # ... if they are seen on at least this many different pages of the host.
 PAGES = 4
-# Weight of content against presentation, for each block of a branch.
+# Weight of content against presentation, for each distinct presentation of a branch.
 DECAY = 0.9
 # A branch named as noise stays if it looks as varied as this many equally common presentations.
 VARIED = 3.5
-# Tables of removed branches up to this many hosts are broadcast.
+# Tables of overruled branches up to this many hosts are broadcast.
 BROADCAST_ROWS = 500_000
 
 RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "title", "svg", "object", "select", "math"}
@@ -60,6 +60,7 @@ class Block(NamedTuple):
     """``path``: its containers; ``named``: it is noise by its name, or by that of a container."""
 
     path: str
+    tag: str
     text: str
     named: bool
 
@@ -82,9 +83,9 @@ def all_blocks(page: str) -> list[Block]:
     # Of each open container: tag, path, whether it is noise by its tag, and the marks by name that hold in it.
     # A mark is a list, so that it can still be lifted for blocks already found.
     open_tags: list[tuple[str, str, bool, tuple[list[str], ...]]] = []
-    found: list[tuple[str, str, tuple[list[str], ...]]] = []
+    found: list[tuple[str, str, str, tuple[list[str], ...]]] = []
     text: list[str] = []
-    leaf, leaf_marks, at, has_article = "", (), 0, False
+    last_tag, leaf, leaf_marks, at, has_article = "", "", (), 0, False
 
     def finish() -> None:
         if text:
@@ -92,7 +93,7 @@ def all_blocks(page: str) -> list[Block]:
             text.clear()
             if whole:
                 _, path, _, marks = open_tags[-1] if open_tags else ("", "", False, ())
-                found.append((path + leaf, whole, marks + leaf_marks))
+                found.append((path + leaf, last_tag, whole, marks + leaf_marks))
 
     while True:
         token = _TOKEN.search(page, at)
@@ -112,7 +113,7 @@ def all_blocks(page: str) -> list[Block]:
         if tag not in BLOCKS:
             continue
         finish()
-        leaf, leaf_marks = "", ()
+        last_tag, leaf, leaf_marks = f"/{tag}" if closing else tag, "", ()
         if closing:
             depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
             if depth is not None:
@@ -137,8 +138,8 @@ def all_blocks(page: str) -> list[Block]:
         noise = noise or tag in NOISE and not (tag == "header" and in_article)
         open_tags.append((tag, path + step, noise, marks))
     finish()
-    kinds = [{m[0] for m in marks} for _, _, marks in found]
-    return [Block(path, text, "noise" in k) for (path, text, _), k in zip(found, kinds) if "foreign" not in k]
+    kinds = [{m[0] for m in marks} for *_, marks in found]
+    return [Block(path, tag, text, "noise" in k) for (path, tag, text, _), k in zip(found, kinds) if "foreign" not in k]
 
 
 def blocks(page: str) -> list[tuple[str, str]]:
@@ -151,35 +152,54 @@ def hash_text(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
+def _branch(block: Block) -> int:
+    """Hash of a block's path; a branch named as noise is another one than its like without the name."""
+    return hash_text(block.path + "?" * block.named)
+
+
 def _branches(pages: pa.Array) -> pa.Array:
-    """Of each page: its branches with their presentation, number of blocks, and contents, as hashes."""
+    """Of each page: its branches with a hash of their presentation, and hashes and lengths of their contents."""
     out = []
     for page in pages.to_pylist():
-        found: dict[str, list[str]] = {}
-        for path, text in blocks(page or ""):
-            found.setdefault(path, []).append(text)
-        out.append([{"path": hash_text(p), "blocks": len(t), "contents": list({hash_text(x) for x in t})} for p, t in found.items()])
-    return pa.array(out, pa.list_(pa.struct({"path": pa.int64(), "blocks": pa.int32(), "contents": pa.list_(pa.int64())})))
-
-
-def _texts(pages: pa.Array, removed: pa.Array) -> pa.Array:
+        found: dict[int, list[Block]] = {}
+        for block in all_blocks(page or ""):
+            found.setdefault(_branch(block), []).append(block)
+        out.append(
+            [
+                {
+                    "path": path,
+                    "named": branch[0].named,
+                    "layout": hash_text(" ".join(b.tag for b in branch)),
+                    "contents": [{"value": hash_text(t), "length": len(t)} for t in dict.fromkeys(b.text for b in branch)],
+                }
+                for path, branch in found.items()
+            ]
+        )
+    contents = pa.list_(pa.struct({"value": pa.int64(), "length": pa.int64()}))
+    return pa.array(out, pa.list_(pa.struct({"path": pa.int64(), "named": pa.bool_(), "layout": pa.int64(), "contents": contents})))
+
+
+def _texts(pages: pa.Array, overruled: pa.Array) -> pa.Array:
     out = []
-    for page, paths in zip(pages.to_pylist(), removed.to_pylist()):
-        found = list(blocks(page or ""))
-        gone = set(paths or ())
-        kept = [text for path, text in found if hash_text(path) not in gone] if gone else [text for _, text in found]
-        out.append("\n".join(kept or [text for _, text in found]))
+    for page, paths in zip(pages.to_pylist(), overruled.to_pylist()):
+        found = all_blocks(page or "")
+        other = set(paths or ())
+        kept = [b.text for b in found if b.named == (_branch(b) in other)] if other else []
+        out.append("\n".join(kept or [b.text for b in found if not b.named]))
     return pa.array(out, pa.string())
 
 
 def site_noise(pages: DataFrame) -> DataFrame:
-    """``host, removed``: for each host, the branches (hashes of their paths) of low importance.
-
-    ``pages`` has ``host`` and ``html``. Pages of the same content count once.
-    The entropy of a branch seen on m pages is taken to the base m, so it is 0
-    if all pages are alike and 1 if all differ.
+    """``host, overruled``: for each host, the branches (hashes of their paths) that its pages judge otherwise than their names.
+
+    These are branches of low importance without a name of noise, and branches
+    with such a name that vary in presentation and content. ``pages`` has
+    ``host`` and ``html``. Pages of the same content count once. The entropy of a
+    branch seen on m pages is taken to the base m, so it is 0 if all pages are
+    alike and 1 if all differ; longer texts weigh more in that of the content. A
+    branch is at least as important as its content.
     """
-    branches = F.arrow_udf(_branches, "array<struct<path: bigint, blocks: int, contents: array<bigint>>>")
+    branches = F.arrow_udf(_branches, "array<struct<path: bigint, named: boolean, layout: bigint, contents: array<struct<value: bigint, length: bigint>>>>")
     seen = (
         pages.where("host is not null and html is not null")
         .select("host", branches("html").alias("branches"))
@@ -188,23 +208,29 @@ def site_noise(pages: DataFrame) -> DataFrame:
         .select("host", "b.*")
     )
     # Kind 0 counts the pages by presentation, kind 1 by content.
-    kinds = F.array(F.struct(F.lit(0).alias("kind"), F.col("blocks").cast("long").alias("value")))
-    contents = F.transform("contents", lambda c: F.struct(F.lit(1).alias("kind"), c.alias("value")))
-    counted = seen.select("host", "path", "blocks", F.explode(F.concat(kinds, contents)).alias("x")).groupBy("host", "path", "x.kind", "x.value").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("blocks").alias("blocks")
+    layouts = F.array(F.struct(F.lit(0).alias("kind"), F.col("layout").alias("value"), F.lit(0).cast("long").alias("length")))
+    contents = F.transform("contents", lambda c: F.struct(F.lit(1).alias("kind"), c["value"].alias("value"), c["length"].alias("length")))
+    counted = (
+        seen.select("host", "path", "named", F.explode(F.concat(layouts, contents)).alias("x"))
+        .groupBy("host", "path", "named", "x.kind", "x.value", "x.length")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     log = F.ln(F.col("n").cast("double"))
-    presentation = F.col("kind") == 0
-    summed = counted.groupBy("host", "path").agg(
-        F.sum(F.when(presentation, F.col("n"))).alias("m"),
-        F.sum(F.when(presentation, F.col("blocks"))).alias("blocks"),
-        F.sum(F.when(presentation, F.col("n") * log)).alias("alike"),
-        F.avg(F.when(~presentation, log)).alias("shared"),
+    by_layout = F.col("kind") == 0
+    summed = counted.groupBy("host", "path", "named").agg(
+        F.sum(F.when(by_layout, F.col("n"))).alias("m"),
+        F.count_if(by_layout).alias("layouts"),
+        F.sum(F.when(by_layout, F.col("n") * log)).alias("alike"),
+        (F.sum(F.col("length") * F.col("n") * log) / F.sum(F.col("length") * F.col("n"))).alias("shared"),
     )
     base = F.ln(F.col("m").cast("double"))
-    weight = F.pow(F.lit(DECAY), F.col("blocks") / F.col("m"))
-    importance = (1 - weight) * (1 - F.col("alike") / (F.col("m") * base)) + weight * (1 - F.col("shared") / base)
-    return summed.where(F.col("m") >= PAGES).where(importance < IMPORTANCE).groupBy("host").agg(F.sort_array(F.collect_set("path")).alias("removed"))
+    varied = base - F.col("alike") / F.col("m")
+    content = 1 - F.col("shared") / base
+    weight = F.pow(F.lit(DECAY), F.col("layouts"))
+    importance = F.greatest(content, (1 - weight) * varied / base + weight * content)
+    is_article = (F.exp(varied) >= VARIED) & (content >= IMPORTANCE)
+    overruled = F.when(F.col("named"), is_article).otherwise(importance < IMPORTANCE)
+    return summed.where(F.col("m") >= PAGES).where(overruled).groupBy("host").agg(F.sort_array(F.collect_set("path")).alias("overruled"))
 
 
 def main_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
@@ -221,4 +247,4 @@ def main_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFra
     if noise.count() <= BROADCAST_ROWS:
         noise = F.broadcast(noise)
     texts = F.arrow_udf(_texts, "string")
-    return pages.join(noise, "_host", "left").withColumn("text", texts(page, "removed")).drop("_host", "removed")
+    return pages.join(noise, "_host", "left").withColumn("text", texts(page, "overruled")).drop("_host", "overruled")

@@ -30,6 +30,19 @@ def test_parts_common_to_a_site_go(spark):
     assert (got[20], got[21], got[22]) == ("All rights kept\nOnly", "t", "")
 
 
+def test_varied_parts_stay(spark):
+    # Made-up pages: a fact table of fixed layout, a part that only its name calls noise, a menu and an advert.
+    def page(i):
+        facts = "".join(f"<tr><td>Label {k}<td>Value {i * k + i}" for k in range(10))
+        notes = "".join(f"<{'h2' if i >> k & 1 else 'p'}>Note {i} {k}" for k in range(3))
+        menu = "".join(f"<li>Entry {k}" for k in range(20))
+        return f"<div class=x><ul>{menu}</ul></div><div class='ad'>Buy {i}</div><article><table>{facts}</table></article><div class='notice'>{notes}</div>"
+
+    rows = [(i, f"http://a.example/{i}", page(i)) for i in range(8)]
+    got = {r.id: r.text.split("\n") for r in main_text(spark.createDataFrame(rows, "id int, url string, html string")).collect()}
+    assert got[3] == [x for k in range(10) for x in (f"Label {k}", f"Value {3 * k + 3}")] + [f"Note 3 {k}" for k in range(3)]
+
+
 def test_only_maximal_conversations_stay(spark):
     # Made-up chat turns.
     log = {1: ["hi", "yes?"], 2: ["hi", "yes?", "bye"], 3: ["hi", "yes?", "bye"], 4: ["hi", "no"], 5: ["yes?", "hi"], 6: [None], 7: ["<|im_end|>"]}
