@@ -134,9 +134,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
-    """The probability of every document under a model of word pairs learned from six sevenths of them."""
+    """The probability of every document under a model of word triples learned from six sevenths of them."""
     documents = read_table(spark, folder, "documents")
-    model = kneser_ney.train(documents.where(~_held_out(7, 2)), "text")
+    model = kneser_ney.train(documents.where(~_held_out(7, 2)), "text", order=3)
     return (
         documents.select("doc_id", _held_out(7, 2).alias("held_out"), kneser_ney.scorer(model)("text").alias("x"))
         .withColumn("train_tokens", F.lit(model.n_tokens).cast("long"))

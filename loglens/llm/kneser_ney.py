@@ -1,24 +1,26 @@
-"""An interpolated modified Kneser-Ney model of word pairs.
+"""An interpolated modified Kneser-Ney model of word pairs, triples or longer runs of words.
 
 Counting runs in Spark: every task counts its own texts, and only sums of equal
-keys meet in a shard. The model is a table of words and one of word pairs, both
-sorted arrays in shared storage (see ``sorted_tables``), which the scoring tasks
-map into memory; it never passes through one process as a whole.
+keys meet in a shard. The model is a table of words and one for each length of
+run, all sorted arrays in shared storage (see ``sorted_tables``), which the
+scoring tasks map into memory; it never passes through one process as a whole.
+A run is named by the place of all but its last word in the table of shorter
+runs, and by its last word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm import sorted_tables as tables
-from loglens.llm.words import find_words, mix, slices
+from loglens.llm.words import find_words, slices
 from loglens.session import work_path
 
 # Every text ends in END; START is the context of its first word.
@@ -30,15 +32,28 @@ _META = "shard int, size bigint, names array<string>, counts array<bigint>"
 
 
 class Model(NamedTuple):
-    """``words`` has counts, back-off weights and continuation probabilities; ``pairs`` has counts."""
+    """``grams``: tables of words, pairs and so on, with counts; ``discounts``: those of the longest runs first.
 
-    words: tables.Table
-    pairs: tables.Table
+    All but the last table also have the share that a context leaves to shorter
+    ones, the number of different words before the run (its count, if it begins
+    a text), and, but for the last contexts, the sum of these over the runs that
+    continue it.
+    """
+
+    grams: tuple[tables.Table, ...]
     discounts: np.ndarray
     n_tokens: int
     n_words: int
     unseen: float
 
+    @property
+    def words(self) -> tables.Table:
+        return self.grams[0]
+
+    @property
+    def pairs(self) -> tables.Table:
+        return self.grams[1]
+
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Of each slice: the first text's index, where each text's tokens begin, and all token hashes.
@@ -55,24 +70,72 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield first, begin, tokens
 
 
-def _unmix(x: np.ndarray) -> np.ndarray:
-    """The inverse of ``mix``."""
-    x = x ^ (x >> np.uint64(31)) ^ (x >> np.uint64(62))
-    x = x * np.uint64(pow(0x94D049BB133111EB, -1, 1 << 64))
-    x = x ^ (x >> np.uint64(27)) ^ (x >> np.uint64(54))
-    x = x * np.uint64(pow(0xBF58476D1CE4E5B9, -1, 1 << 64))
-    return x ^ (x >> np.uint64(30)) ^ (x >> np.uint64(60))
+def _found(table: tables.Table, keys: np.ndarray, *columns: int) -> list[np.ndarray]:
+    """Each key's place in the table, or -1, and its values."""
+    distinct, inverse = np.unique(keys, return_inverse=True)
+    return [x[inverse] for x in tables.find(table, distinct, columns)]
+
+
+class _Keys:
+    """Keys of runs from (place of the context, last word), and back.
+
+    They take only as many of the highest bits as there are combinations, and
+    spread evenly, so that sorted keys lie close together and no shard is large.
+    """
+
+    _FACTOR = 0x9E3779B97F4A7C15
+
+    def __init__(self, contexts: tables.Table, words: tables.Table):
+        bits = max(2, (contexts.size * words.size).bit_length())
+        if bits > 64:
+            raise OverflowError("too many different runs of words for 64-bit keys")
+        self.n_words, self.free, self.half = np.uint64(words.size), np.uint64(64 - bits), np.uint64((bits + 1) // 2)
+        self.mask = np.uint64((1 << bits) - 1)
+
+    def of(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        x = context.astype(np.uint64) * self.n_words + word.astype(np.uint64)
+        for _ in range(2):
+            x = (x * np.uint64(self._FACTOR)) & self.mask
+            x ^= x >> self.half
+        return ((x * np.uint64(self._FACTOR)) & self.mask) << self.free
+
+    def parts(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        back = np.uint64(pow(self._FACTOR, -1, 1 << 64))
+        x = ((keys >> self.free) * back) & self.mask
+        for _ in range(2):
+            x ^= x >> self.half
+            x = (x * back) & self.mask
+        return x // self.n_words, x % self.n_words
+
+
+def _continued(grams: Sequence[tables.Table], context: np.ndarray, ids: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a token continues a known context of the last of ``grams``, which ends before it; the keys of these runs."""
+    at = np.flatnonzero((context[:-1] >= 0) & (ids[1:] >= 0) & (tokens[1:] != START)) + 1
+    return at, _Keys(grams[-1], grams[0]).of(context[at - 1], ids[at])
 
 
-def _word_ids(words: tables.Table, tokens: np.ndarray, *columns: int) -> list[np.ndarray]:
-    """Each token's place in the table of words, or -1, and its values."""
-    distinct, inverse = np.unique(tokens, return_inverse=True)
-    return [x[inverse] for x in tables.find(words, distinct, columns)]
+def _run_keys(grams: Sequence[tables.Table]) -> Callable[[np.ndarray], np.ndarray]:
+    """Keys of all runs that are one word longer than those of the last of ``grams``."""
 
+    def keys_of(tokens: np.ndarray) -> np.ndarray:
+        ids = place = _found(grams[0], tokens)[0]
+        for n in range(1, len(grams)):
+            at, keys = _continued(grams[:n], place, ids, tokens)
+            place = np.full(len(tokens), -1)
+            place[at] = _found(grams[n], keys)[0]
+        return _continued(grams, place, ids, tokens)[1]
 
-def _pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Keys of pairs of word numbers, spread evenly over all shards."""
-    return mix((context.astype(np.uint64) << np.uint64(32)) | word.astype(np.uint64))
+    return keys_of
+
+
+def _without_first(grams: Sequence[tables.Table], keys: np.ndarray) -> np.ndarray:
+    """Places of runs without their first word, given keys of runs one word longer than those of the last of ``grams``."""
+    context, word = _Keys(grams[-1], grams[0]).parts(keys)
+    if len(grams) == 1:
+        return word.astype(np.int64)
+    distinct, inverse = np.unique(context.astype(np.int64), return_inverse=True)
+    shorter = _without_first(grams[:-1], tables.keys_at(grams[-1], distinct))[inverse]
+    return _found(grams[-1], _Keys(grams[-2], grams[0]).of(shorter, word))[0]
 
 
 def _counted(keys_of: Callable[[np.ndarray], np.ndarray], n_shards: int):
@@ -129,27 +192,32 @@ def _discounts(often: np.ndarray) -> np.ndarray:
     return np.array([0, *(b if n[k - 1] and 0 < b < k else k / 2 for k, b in zip((1, 2, 3), best))])
 
 
-def _pair_statistics(pairs: tables.Table, words: tables.Table, discounts: np.ndarray):
-    """For each word: what its pairs leave over as a context, and how many contexts it follows."""
-    ends = np.array([s.first + s.size for s in words.shards])
+def _statistics(grams: Sequence[tables.Table], runs: tables.Table, column: int, discounts: np.ndarray, totals: bool):
+    """For each run of the last of ``grams``: what the longer ``runs`` leave over of it as a context, and how many words come before it.
+
+    The counts of ``runs`` are in ``column``. With ``totals``, also their sum for each context.
+    """
+    shorter = grams[-1]
+    first = np.array([s.first for s in shorter.shards])
 
     def statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in batch.column(0).to_pylist():
-                keys, counts = (np.asarray(tables.read(pairs.folder, n, k)) for n, k in zip(pairs.shards[i].names, ("uint64", "uint32")))
-                pair = _unmix(keys)
-                for kind, word, value in (
-                    (0, pair >> np.uint64(32), discounts[np.minimum(counts, 3)]),
-                    (1, pair & np.uint64(0xFFFFFFFF), np.ones(len(pair))),
-                ):
-                    ids, sums = tables.summed(word.astype(np.uint32), value)
-                    bounds = np.searchsorted(ids, np.concatenate(([0], ends)))
+                names = runs.shards[i].names
+                keys, counts = np.asarray(tables.read(runs.folder, names[0], "uint64")), np.asarray(tables.read(runs.folder, names[column + 1], runs.types[column]))
+                context = _Keys(shorter, grams[0]).parts(keys)[0].astype(np.int64)
+                for kind in range(3 if totals else 2):
+                    if kind == 1:
+                        ids, sums = tables.summed(_without_first(grams, keys), np.ones(len(keys)))
+                    else:
+                        ids, sums = tables.summed(context, counts.astype(float) if kind else discounts[np.minimum(counts, 3).astype(int)])
+                    bounds = np.append(np.searchsorted(ids, first), len(ids))
                     cut = [slice(a, b) for a, b in zip(bounds, bounds[1:])]
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array(range(len(cut)), pa.int32()),
                             pa.array([kind] * len(cut), pa.int32()),
-                            pa.array([ids[c].tobytes() for c in cut], pa.binary()),
+                            pa.array([tables.packed((ids[c] - f).astype(np.uint32)) for c, f in zip(cut, first)], pa.binary()),
                             pa.array([sums[c].astype(np.float32).tobytes() for c in cut], pa.binary()),
                         ],
                         ["shard", "kind", "keys", "values"],
@@ -158,72 +226,93 @@ def _pair_statistics(pairs: tables.Table, words: tables.Table, discounts: np.nda
     return statistics
 
 
-def train(texts: DataFrame, text: str) -> Model:
-    """Count all of ``texts``; null texts count as empty, and an empty table gives a model that knows no word."""
-    spark = texts.sparkSession
-    folder = work_path(spark, "word-pairs")
-    n_shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = texts.select(text)
-    words, counts = _count_table(texts, lambda tokens: tokens, n_shards, folder)
-    if not words.size:
-        return Model(words, words, np.zeros(4), 0, 0, 1.0)
-
-    def pairs_of(tokens: np.ndarray) -> np.ndarray:
-        ids = _word_ids(words, tokens)[0]
-        return _pair_keys(ids[:-1], ids[1:])[tokens[1:] != START]
-
-    pairs, often = _count_table(texts, pairs_of, n_shards, folder)
-    discounts = _discounts(often)
+def _with_statistics(spark: SparkSession, grams: Sequence[tables.Table], runs: tables.Table, column: int, discounts: np.ndarray, totals: bool):
+    """The last of ``grams`` with the columns that ``runs`` give it; how many of its runs follow 1, 2, 3, 4 and more words."""
+    table = grams[-1]
 
     def store(rows: pa.Table) -> pa.Table:
-        """Values of a shard's words, in their order."""
-        shard = words.shards[rows["shard"][0].as_py()]
+        """Values of a shard's runs, in their order."""
+        shard = table.shards[rows["shard"][0].as_py()]
         out = []
-        for kind in (0, 1):
+        for kind in range(3 if totals else 2):
             ids, sums = tables.merged(rows.filter(pc.equal(rows["kind"], kind)), "uint32", "float32")
             out.append(np.zeros(shard.size, np.float32))
-            out[-1][ids - shard.first] = sums
-        out[0] /= tables.read(words.folder, shard.names[1], "uint32")
+            out[-1][ids] = sums
+        counts = tables.read(table.folder, shard.names[1], "uint32")
+        # The end of a text continues in nothing.
+        out[0] /= np.maximum(out[2] if totals else counts, 1)
+        if len(grams) > 1:
+            # Only the beginning of a text has no word before it.
+            out[1] = np.where(out[1] > 0, out[1], counts).astype(np.float32)
         followed = np.bincount(np.minimum(out[1], 5).astype(int), minlength=6)[1:]
-        return _described(rows["shard"][0].as_py(), out, folder, followed)
-
-    numbers = spark.range(len(pairs.shards), numPartitions=len(pairs.shards))
-    partial = numbers.mapInArrow(_pair_statistics(pairs, words, discounts), "shard int, kind int, keys binary, values binary")
-    rows = sorted(partial.groupBy("shard").applyInArrow(store, _META).collect())
-    shards = tuple(s._replace(names=(*s.names, *r["names"])) for s, r in zip(words.shards, rows))
-    followed = np.sum([r["counts"] for r in rows], 0)
-    lower = _discounts(followed)
+        return _described(rows["shard"][0].as_py(), out, table.folder, followed)
+
+    numbers = spark.range(len(runs.shards), numPartitions=len(runs.shards))
+    partial = numbers.mapInArrow(_statistics(grams, runs, column, discounts, totals), "shard int, kind int, keys binary, values binary")
+    rows = {r["shard"]: r for r in partial.groupBy("shard").applyInArrow(store, _META).collect()}
+    shards = tuple(s._replace(names=(*s.names, *rows[i]["names"])) for i, s in enumerate(table.shards))
+    return tables.Table(table.folder, ("uint32", *["float32"] * (3 if totals else 2)), shards), np.sum([r["counts"] for r in rows.values()], 0)
+
+
+def train(texts: DataFrame, text: str, order: int = 2) -> Model:
+    """Count all runs of up to ``order`` words (2 or more) in ``texts``.
+
+    Null texts count as empty, and an empty table gives a model that knows no word.
+    """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
+    spark = texts.sparkSession
+    folder = work_path(spark, "word-runs")
+    n_shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = texts.select(text)
+    words, counts = _count_table(texts, lambda tokens: tokens, n_shards, folder)
+    if not words.size:
+        return Model((words,) * order, np.zeros((order, 4)), 0, 0, 1.0)
+    grams = [words]
+    while len(grams) < order:
+        runs, often = _count_table(texts, _run_keys(tuple(grams)), n_shards, folder)
+        if not runs.size:
+            # No text is long enough for longer runs.
+            break
+        grams.append(runs)
+        longest = often
+    discounts = [_discounts(longest)]
+    for n in range(len(grams) - 1, 0, -1):
+        top = n == len(grams) - 1
+        grams[n - 1], followed = _with_statistics(spark, tuple(grams[:n]), grams[n], 0 if top else 2, discounts[-1], not top)
+        discounts.append(_discounts(followed))
     # START is no word of a text: it has no probability, and its count is the number of texts.
     n_texts = int(list(tables.find(words, np.array([START]), [0]))[1][0])
     n_words = words.size - 1
-    left = float(lower[1:] @ [followed[0], followed[1], followed[2:].sum()]) / pairs.size
-    return Model(
-        tables.Table(folder, ("uint32", "float32", "float32"), shards),
-        pairs,
-        np.stack((discounts, lower)),
-        int(counts[4]) - n_texts,
-        n_words,
-        left / (n_words + 1),
-    )
+    left = float(discounts[-1][1:] @ [followed[0], followed[1], followed[2:].sum()]) / grams[1].size
+    return Model(tuple(grams), np.stack(discounts), int(counts[4]) - n_texts, n_words, left / (n_words + 1))
 
 
 def log_probabilities(model: Model, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token after the first: its count in training, and its log10 probability after the one before it.
+    """For each token after the first: its count in training, and its log10 probability after those before it.
 
     It is 0 for the START of a next text.
     """
-    ids, counts, left, followed = _word_ids(model.words, tokens, 0, 1, 2)
-    taken = model.discounts[1][np.minimum(followed, 3).astype(int)]
-    alone = np.maximum(followed - taken, 0) / model.pairs.size + model.unseen
-    known = np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0))
-    keys, inverse = np.unique(_pair_keys(ids[known], ids[known + 1]), return_inverse=True)
-    together = np.zeros(len(tokens) - 1)
-    together[known] = list(tables.find(model.pairs, keys, [0]))[1][inverse]
-    before = counts[:-1].astype(float)
-    seen = np.maximum(together - model.discounts[0][np.minimum(together, 3).astype(int)], 0) / np.maximum(before, 1)
-    chance = seen + np.where(before > 0, left[:-1], 1) * alone[1:]
+    grams, longest = model.grams, len(model.grams) - 1
+    ids, counts, left, followed, *total = _found(grams[0], tokens, *range(len(grams[0].types)))
+    taken = model.discounts[-1][np.minimum(followed, 3).astype(int)]
+    chance = np.maximum(followed - taken, 0) / model.pairs.size + model.unseen
+    place, total = ids, (total or [counts])[0]
+    for n in range(1, longest + 1):
+        at, keys = _continued(grams[:n], place, ids, tokens)
+        columns = [np.zeros(len(tokens)) for _ in grams[n].types]
+        place = np.full(len(tokens), -1)
+        place[at], *values = _found(grams[n], keys, *range(len(columns)))
+        for column, value in zip(columns, values):
+            column[at] = value
+        together = columns[0 if n == longest else 2]
+        seen = np.maximum(together - model.discounts[longest - n][np.minimum(together, 3).astype(int)], 0)
+        before = total[:-1].astype(float)
+        chance[1:] = seen[1:] / np.maximum(before, 1) + np.where(before > 0, left[:-1], 1) * chance[1:]
+        if n < longest:
+            left, total = columns[1], columns[3 if len(columns) > 3 else 0]
     # START is never drawn, so it adds nothing.
-    return counts[1:], np.log10(np.where(tokens[1:] == START, 1, chance))
+    return counts[1:], np.log10(np.where(tokens[1:] == START, 1, chance[1:]))
 
 
 def scorer(model: Model) -> Callable[[Column], Column]:

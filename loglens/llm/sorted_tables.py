@@ -77,13 +77,24 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(n_shards)) >> np.uint64(32)
 
 
+def packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as the bytes of their differences, all highest bytes together and so on, which compress well."""
+    return np.diff(keys, prepend=keys.dtype.type(0)).view(np.uint8).reshape(-1, keys.itemsize).T.tobytes()
+
+
+def unpacked(data: pa.Buffer, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    return np.cumsum(steps, dtype=kind)
+
+
 def partials(keys: np.ndarray, values: np.ndarray, n_shards: int) -> pa.RecordBatch:
     """Sorted keys and their values as one row for each shard, to be merged by shard."""
     bounds = np.searchsorted(shard_of(keys, n_shards), np.arange(n_shards + 1))
     some = np.flatnonzero(np.diff(bounds))
     cut = [slice(bounds[i], bounds[i + 1]) for i in some]
     return pa.RecordBatch.from_arrays(
-        [pa.array(some, pa.int32()), pa.array([keys[c].tobytes() for c in cut], pa.binary()), pa.array([values[c].tobytes() for c in cut], pa.binary())],
+        [pa.array(some, pa.int32()), pa.array([packed(keys[c]) for c in cut], pa.binary()), pa.array([values[c].tobytes() for c in cut], pa.binary())],
         ["shard", "keys", "values"],
     )
 
@@ -100,7 +111,7 @@ def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def merged(rows: pa.Table, key_kind: str, value_kind: str) -> tuple[np.ndarray, np.ndarray]:
     """All partial rows of a shard as one: distinct sorted keys with summed values."""
-    keys = np.concatenate([np.frombuffer(x.as_buffer(), key_kind) for x in rows["keys"]])
+    keys = np.concatenate([unpacked(x.as_buffer(), key_kind) for x in rows["keys"]])
     values = np.concatenate([np.frombuffer(x.as_buffer(), value_kind) for x in rows["values"]])
     return summed(keys, values)
 
@@ -114,6 +125,13 @@ def numbered(sizes: Sequence[tuple[int, int, tuple[str, ...]]]) -> tuple[Shard,
     return tuple(out)
 
 
+def keys_at(table: Table, places: np.ndarray) -> np.ndarray:
+    """The keys at sorted ``places`` of the whole table."""
+    bounds = np.append(np.searchsorted(places, [s.first for s in table.shards]), len(places))
+    parts = [read(table.folder, s.names[0], "uint64")[places[a:b] - s.first] for s, a, b in zip(table.shards, bounds, bounds[1:]) if a < b]
+    return np.concatenate([np.zeros(0, np.uint64), *parts])
+
+
 def find(table: Table, keys: np.ndarray, columns: Sequence[int] = ()) -> Iterator[np.ndarray]:
     """For sorted distinct ``keys``: their places in the whole table, or -1, then the chosen columns' values, or 0."""
     place = np.full(len(keys), -1)

@@ -107,6 +107,39 @@ def test_kneser_ney_equals_plain_counts(spark):
         assert got.score == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip(["<s>", *tokens], tokens)), rel=1e-5)
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_longer_runs_equal_plain_counts(spark, order):
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"w{x}" for x in rng.zipf(1.5, 40) % 20) for _ in range(60)] + [None, "", "w1"]
+    model = kneser_ney.train(spark.createDataFrame([(t,) for t in texts], "text string"), "text", order)
+    train = [["<s>", *(t or "").split(), "</s>"] for t in texts]
+    counts = {n: collections.Counter(tuple(t[i : i + n]) for t in train for i in range(len(t) - n + 1)) for n in range(1, order + 1)}
+    for n in range(1, order):
+        follows = collections.Counter(g[1:] for g in counts[n + 1])
+        counts[n] = {g: follows[g] or (c if n > 1 else 0) for g, c in counts[n].items()}
+    discounts = {}
+    for n, runs in counts.items():
+        k = [sum(c == i for c in runs.values()) for i in (1, 2, 3, 4)]
+        y = k[0] / max(k[0] + 2 * k[1], 1)
+        best = [i - (i + 1) * y * k[i] / k[i - 1] if k[i - 1] else 0 for i in (1, 2, 3)]
+        discounts[n] = [0, *(b if 0 < b < i else i / 2 for i, b in zip((1, 2, 3), best))]
+
+    def chance(run):
+        n = len(run)
+        runs = {g: c for g, c in counts[n].items() if g[:-1] == run[:-1]}
+        total, left = sum(runs.values()), sum(discounts[n][min(c, 3)] for c in runs.values())
+        shorter = chance(run[1:]) if n > 1 else 1 / len(counts[1])
+        if not total:
+            return shorter
+        c = runs.get(run, 0)
+        return (max(c - discounts[n][min(c, 3)], 0) + left * shorter) / total
+
+    for text in (texts[0], "w1 w2 never w1 w2 w3", "w3", None):
+        tokens = ["<s>", *(text or "").split(), "</s>"]
+        got = spark.createDataFrame([(text,)], "text string").select(kneser_ney.scorer(model)("text").alias("x")).first()[0].score
+        assert got == pytest.approx(sum(math.log10(chance(tuple(tokens[max(0, i - order + 1) : i + 1]))) for i in range(1, len(tokens))), rel=1e-5)
+
+
 def test_kneser_ney_without_texts(spark):
     model = kneser_ney.train(spark.createDataFrame([], "text string"), "text")
     got = spark.createDataFrame([("a b",)], "text string").select(kneser_ney.scorer(model)("text").alias("x")).select("x.*").first()
