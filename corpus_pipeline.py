@@ -15,6 +15,8 @@ from loglens.llm import bpe, decontamination, jaccard, jobs, language, quality
 from loglens.session import materialize
 from loglens.sources.tables import read_table
 
+# Tables of repeated rows up to this size (8 bytes each) are broadcast.
+BROADCAST_ROWS = 1_000_000
 # Texts whose likeliest language has less than this chance are of no clear language.
 CLEAR_LANGUAGE = 0.5
 
@@ -33,9 +35,28 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest id."""
+    """Of each group of near-duplicates, keep the document with the smallest id.
+
+    Documents without an id can't be named by a group, so they all stay. Of rows
+    with equal id and text, one stays; other texts under the same id stay too.
+    """
+    columns = docs.columns
     groups = jaccard.similar_texts(docs, "doc_id", "text")
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    first = docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(*columns)
+    return _without_copies(first.unionByName(docs.where("doc_id is null")), docs)
+
+
+def _without_copies(kept: DataFrame, docs: DataFrame) -> DataFrame:
+    """Reduce rows of equal id and text to one; only texts that may repeat in ``docs`` are shuffled for it."""
+    row = F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")
+    repeated = docs.groupBy(row.alias("_row")).count().where("count > 1").select("_row").checkpoint()
+    n = repeated.count()
+    if not n:
+        return kept
+    repeated = F.broadcast(repeated) if n <= BROADCAST_ROWS else repeated
+    marked = kept.withColumn("_row", row)
+    copies = marked.join(repeated, "_row", "left_semi").dropDuplicates(["doc_id", "text"])
+    return marked.join(repeated, "_row", "left_anti").unionByName(copies).select(*kept.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@ import itertools
 import numpy as np
 import pytest
 
+from corpus_pipeline import one_of_each
 from loglens.llm.components import connect
 from loglens.llm.jaccard import Lists, similar_texts
 
@@ -68,3 +69,10 @@ def test_chain_and_star_components(spark):
     got = dict(connect(spark.createDataFrame(links, "a long, b long")).collect())
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}, 199: 199, 200: 199}
     assert connect(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_null_and_repeated_ids_among_documents(spark):
+    a, b = "a b c d e f g", "h i j k l m n"
+    rows = [(1, a), (1, a), (1, b), (2, a), (None, "o p q r s t"), (None, "o p q r s t"), (None, "u v"), (3, None), (3, None)]
+    got = one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(1, a), (1, b), (None, "o p q r s t"), (None, "u v"), (3, None)], key=str)
