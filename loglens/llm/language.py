@@ -26,8 +26,10 @@ WORD_CHARS = 24
 PIECE_CHARS = 10
 # Words of equal length that are scored together.
 ROWS = 1 << 15
-# At most about this many labelled texts are gathered for training.
+# About this many labelled texts are gathered for training, ...
 LABELLED = 4000
+# ... and more if a language would have less than about this many, or than all it has.
+OF_EACH = 500
 ROUNDS = 3
 SEED = 11
 
@@ -151,11 +153,16 @@ def fit(counts: dict[str, dict[str, int]], piece: np.ndarray) -> Model:
 
 
 def train(labelled: DataFrame, text: str, language: str, pieces: np.ndarray, most: int = LABELLED) -> Model:
-    """Fit on rows with a non-null ``language``; of more than ``most``, on a fixed random share of about that size."""
+    """Fit on rows with a non-null ``language``; of more than ``most``, on a fixed random share of about that size.
+
+    The share of a rare language is larger, so that each is learned from about
+    ``OF_EACH`` texts at least, or from all it has.
+    """
     labelled = labelled.where(F.col(language).isNotNull())
-    n = labelled.count()
+    sizes = dict(labelled.groupBy(language).count().collect())
+    n = sum(sizes.values())
     if n > most:
-        labelled = labelled.sample(fraction=most / n, seed=SEED)
+        labelled = labelled.sampleBy(language, {name: min(1.0, max(most / n, OF_EACH / size)) for name, size in sizes.items()}, SEED)
     words = labelled.select(F.col(language).alias("language"), F.explode(F.split(F.col(text), r"[\x20\x09-\x0D]+")).alias("word"))
     counts: dict[str, dict[str, int]] = {}
     for row in words.groupBy("language", "word").count().toArrow().to_pylist():

@@ -71,6 +71,12 @@ def test_languages_of_odd_texts(spark, pieces):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_rare_languages_are_learned(spark, pieces):
+    rows = [("the house and the garden", "en")] * 20_000 + [("das haus und der garten", "de")] * 2
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), "text", "lang", pieces, most=1000)
+    assert model.languages == ["de", "en"]
+
+
 def test_kneser_ney_equals_plain_counts(spark):
     rng = np.random.default_rng(5)
     texts = [" ".join(f"w{x}" for x in rng.zipf(1.5, 40) % 50) for _ in range(60)] + [None, ""]
