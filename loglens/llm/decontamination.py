@@ -43,10 +43,11 @@ def _small(df: DataFrame, rows: int) -> DataFrame:
 
 def _item_sets(items: DataFrame, item_id: str, text: str) -> DataFrame:
     words = F.filter(F.split(F.lower(F.col(text)), NOT_ALPHANUMERIC), lambda w: w != "")
+    # An item with fewer words is one shingle of its own length.
     hashes = F.array_distinct(shingle_hashes(F.col(text), SHINGLE_WORDS, NOT_ALPHANUMERIC))
     return (
-        items.where(F.col(item_id).isNotNull() & (F.size(words) >= SHINGLE_WORDS))
-        .select(F.col(item_id).alias("item_id"), F.sort_array(hashes).alias("item_hashes"))
+        items.where(F.col(item_id).isNotNull() & (F.size(words) > 0))
+        .select(F.col(item_id).alias("item_id"), F.sort_array(hashes).alias("item_hashes"), F.least(F.size(words), F.lit(SHINGLE_WORDS)).alias("length"))
         .distinct()
     )
 
@@ -63,18 +64,21 @@ def contained_items(
 
     Returns ``doc_id, item_id, item_shingles, shared, containment``, one row for
     each pair. Words are runs of letters and digits in lower case. An item with
-    fewer than five words is no evidence of a leak and matches nothing; null and
-    empty texts and rows with a null id match nothing either. Of rows that
-    repeat an id, the one with the largest containment counts.
+    fewer than five words is one shingle, found wherever these words follow each
+    other, so an item of one common word is found in many documents. Null and
+    empty texts and rows with a null id match nothing. Of rows that repeat an
+    id, the one with the largest containment counts.
     """
     checkpoint_root(documents.sparkSession)
     sets = _item_sets(items, item_id, text).checkpoint()
     searched = F.when(F.size("item_hashes") <= SMALL_ITEM, F.col("item_hashes")).otherwise(_min_hashes(F.col("item_hashes")))
     probes = sets.select("item_id", F.explode(searched).alias("hash"))
-    size = sets.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("item_hashes")), F.lit(0))).first()
+    size = sets.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("item_hashes")), F.lit(0)), F.collect_set("length")).first()
+    sets = sets.drop("length")
 
+    hashes = [shingle_hashes(F.col(text), n, NOT_ALPHANUMERIC) for n in sorted({SHINGLE_WORDS, *size[2]})]
     shingled = documents.where(F.col(doc_id).isNotNull()).select(
-        F.col(doc_id).alias("doc_id"), shingle_hashes(F.col(text), SHINGLE_WORDS, NOT_ALPHANUMERIC).alias("hashes")
+        F.col(doc_id).alias("doc_id"), (F.concat(*hashes) if len(hashes) > 1 else hashes[0]).alias("hashes")
     )
     found = (
         shingled.select("doc_id", F.explode("hashes").alias("hash"))

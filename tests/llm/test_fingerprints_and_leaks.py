@@ -42,3 +42,10 @@ def test_items_are_found_in_long_documents(spark):
     got = contained_items(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id): (r.item_shingles, r.shared) for r in got} == {(1, 1): (36, 36), (2, 1): (36, 30), (4, 2): (8, 8)}
     assert contained_items(documents.limit(0), documents.select("item_id", "text").limit(0)).count() == 0
+
+
+def test_short_items_are_found(spark):
+    items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "谁写了哈姆雷特？"), (3, "wrote who"), (4, "?!")], "item_id long, text string")
+    docs = [(1, f"{words(*range(50))}. Who wrote Hamlet? {words(*range(50))}"), (2, "who wrote"), (3, "问：谁写了哈姆雷特？答"), (4, "who wrote hamlet")]
+    got = contained_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id, r.item_shingles, r.shared) for r in got} == {(1, 1, 1, 1), (3, 2, 1, 1), (4, 1, 1, 1)}
