@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import bpe, chat, decontamination, fingerprints, html_text, jaccard, kneser_ney, language, quality, sharding
+from loglens.llm import bpe, chat, decontamination, fingerprints, html_text, jaccard, kneser_ney, language, quality, resampling, sharding, warc
+from loglens.session import work_path
 from loglens.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -149,3 +150,26 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return html_text.main_text(read_table(spark, folder, "pages")).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars")
     )
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a quarter of the documents, preferring those that read like the benchmark."""
+    return resampling.resample(read_table(spark, folder, "documents"), "doc_id", "text", read_table(spark, folder, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Put every page into web archives, each text once, and list the records read back from them.
+
+    The archives stay under ``spark.checkpoint.dir``, as the result is read from them.
+    """
+    archives = work_path(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), "page_id", "url", "html", archives)
+    return warc.read_archives(spark, archives, payloads=False).select(
+        F.col("record_id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+        "url",
+        "problem",
+    )
