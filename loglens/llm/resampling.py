@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm.order import PART, earlier_parts, in_ordered_parts
 from loglens.llm.words import slices
+from loglens.session import checkpoint_root
 
 BUCKETS = 10_000
 # Texts whose buckets are counted at once, which bounds the memory of the counts.
@@ -177,7 +178,9 @@ def resample(df: DataFrame, key: str, text: str, target: DataFrame, percent: int
     """
     weigh = weigher(gains(bucket_counts(df, text), bucket_counts(target, text)))
     weighed = df.select(F.col(key).alias("key"), weigh(text).alias("x")).select("key", "x.*")
-    scored = weighed.withColumn("score", F.col("weight") + _noise("key", seed)).withColumn("open", F.col("n_words") >= min_words)
+    checkpoint_root(df.sparkSession)
+    # Ordering reads the scores twice, and the texts only once.
+    scored = weighed.withColumn("score", F.col("weight") + _noise("key", seed)).withColumn("open", F.col("n_words") >= min_words).checkpoint()
     # Rows that can be drawn come first, so a row's place among all rows is its rank.
     parts = in_ordered_parts(scored.withColumn("place", F.struct(~F.col("open"), -F.col("score"), "key")), "place")
     sizes = parts.groupBy(PART).agg(F.count("*").alias("n"), F.count_if("open").alias("n_open"))

@@ -50,9 +50,9 @@ def test_forward_sums_all_segmentations(pieces):
     word = "▁there"
 
     def chance(text):
-        h = language._hashes(np.array([list(map(ord, text))], np.uint64))[0]
-        at = np.searchsorted(pieces, h)
-        known = at < len(pieces) and pieces[at] == h
+        h = language.piece_hash(text)
+        at = np.searchsorted(pieces.hashes, h)
+        known = at < len(pieces.hashes) and pieces.hashes[at] == h
         return (model.chance[at, 0] if known else 0) + (1e-9 if len(text) == 1 else 0)
 
     total = sum(
@@ -63,11 +63,28 @@ def test_forward_sums_all_segmentations(pieces):
     assert language.word_scores(["There"], model)[0][0, 0] == pytest.approx(math.log(total))
 
 
+@pytest.mark.parametrize("word", ["donaudampfschifffahrtsgesellschaftskapitän", "properties", "ab" * 2000, "कि" * 20])
+def test_long_words_are_scored_whole(pieces, word):
+    model = language.fit({"en": {"properties": 3, "property": 1}, "de": {"gesellschaft": 2, "schifffahrt": 1}}, pieces)
+    sums = [np.zeros(2)]
+    text = "▁" + word
+    for j in range(1, len(text) + 1):
+        parts = []
+        for i in range(max(0, j - pieces.longest), j):
+            h = language.piece_hash(text[i:j])
+            at = np.searchsorted(pieces.hashes, h)
+            chance = model.chance[at] if at < len(pieces.hashes) and pieces.hashes[at] == h else np.zeros(2)
+            with np.errstate(divide="ignore"):
+                parts.append(sums[i] + np.log(chance + (1e-9 if j == i + 1 else 0)))
+        sums.append(np.logaddexp.reduce(parts))
+    assert language.word_scores([word], model)[0][0] == pytest.approx(sums[-1])
+
+
 def test_languages_of_odd_texts(spark, pieces):
     model = language.fit({"en": collections.Counter("the house and the garden with them".split()), "de": collections.Counter("das haus und der garten mit ihnen".split())}, pieces)
-    texts = ["The garden!", "UND das Haus", None, "", "12 + 3", "q" * 100_000]
+    texts = ["The garden!", "UND das Haus", None, "", "12 + 3", "½ ² ① Ⅷ", "_ \u0301", "q" * 100_000]
     got = spark.createDataFrame([(t,) for t in texts], "text string").select(language.identifier(model)("text").alias("x")).select("x.*").collect()
-    assert [r.language for r in got[:5]] == ["en", "de", "und", "und", "und"] and got[5].language in ("en", "de")
+    assert [r.language for r in got[:7]] == ["en", "de", *["und"] * 5] and got[7].language in ("en", "de")
     assert all(0 <= r.score <= 1 for r in got)
 
 
