@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.functions.times import floor_time
 from loglens.operators.durations import (
     DURATION_COLUMNS,
+    DURATION_WINDOW,
     rule_outliers,
     status_paired_durations as pair_by_status,
     threshold_outliers,
@@ -20,7 +22,9 @@ from loglens.operators.tasks import task_events as extract_events
 from loglens.operators.tasks import task_mentions as extract_mentions
 from loglens.operators.topic_reports import distinct_tasks_hourly, late_task_events as late_events, retried_tasks
 from loglens.plans.common import decoded, message_stream, run_append, run_complete
+from loglens.session import work_path
 from loglens.streaming.runner import read_latest, run_for, start_complete_to_table
+from loglens.streaming.settled import run_settled
 
 SKEW_COLUMNS = ["stage", "task", "window_start", "window_end", "ts_epoch", "mean_ts", "stddev_ts", "outlier"]
 
@@ -163,17 +167,60 @@ def stream_task_events(spark: SparkSession, data_dir: str, interval: str = "5 se
     return run_append(_stream_events(spark, data_dir), "task_events", processing_time=interval)
 
 
-def watermarked_stream_durations(
-    spark: SparkSession, data_dir: str, delay: str = "10 minutes"
-) -> DataFrame:
-    """Windowed durations emitted once per window when the watermark passes it.
+def _after(seconds: int, time: Column) -> Column:
+    return F.timestamp_add("SECOND", F.lit(seconds), time)
+
+
+def _arriving_events(messages_stream: DataFrame, due: Column) -> DataFrame:
+    """Dated task events with the time their message ``arrived``; those that came after ``due`` are ``late``."""
+    events = extract_events(decode_messages(messages_stream, keep=("timestamp",)), keep=("timestamp",))
+    return events.where("ts is not null").withColumnRenamed("timestamp", "arrived").withColumn("late", F.col("arrived") > due)
+
 
-    Events later than ``delay`` behind the newest event time are dropped, and
-    state for closed windows is evicted, so the stream runs in bounded memory.
+def run_closed_durations(messages_stream: DataFrame, base: str, delay: int = 600) -> DataFrame:
+    """Windowed task durations of a message stream, each window once, when it is closed.
+
+    An event is late, and left out, if its own message arrived more than ``delay``
+    seconds after the end of its window; no other message can make it late. A
+    window is closed, and its state forgotten, once a message has arrived later
+    than that. Windows that end less than ``delay`` seconds before the latest
+    event time are not returned yet. A further call with the same ``base`` goes on
+    where this one stopped.
     """
-    events = _stream_events(spark, data_dir, keep=()).withWatermark("ts", delay)
-    durations = windowed_durations(events).select(*DURATION_COLUMNS)
-    return run_append(durations, "watermarked_durations")
+    until = _after(delay + DURATION_WINDOW, floor_time(F.col("ts"), DURATION_WINDOW))
+    events = _arriving_events(messages_stream, until)
+    settled = run_settled(events, windowed_durations, _after(delay, F.col("window_end")), until, base)
+    # At the end of the input, the event times may have passed windows that the clock has not.
+    rows = settled.rows.unionByName(windowed_durations(settled.open))
+    return rows.where(_after(delay, F.col("window_end")) <= F.lit(settled.latest)).select(*DURATION_COLUMNS)
+
+
+def watermarked_stream_durations(spark: SparkSession, data_dir: str, delay: int = 600) -> DataFrame:
+    """Windowed durations of the topic read as a stream, each closed window once, late events dropped."""
+    return run_closed_durations(message_stream(spark, data_dir), work_path(spark, "closed_durations"), delay)
+
+
+def run_paired_durations(messages_stream: DataFrame, base: str, max_duration: int = 600, delay: int = 600) -> DataFrame:
+    """Start-to-finish durations of a message stream, of any length up to ``max_duration`` seconds.
+
+    Each start is returned once, when no finish in time can arrive any more:
+    ``max_duration + delay`` seconds after it. One that has none by then is a task
+    that never finished. Events whose message arrived more than ``delay`` seconds
+    after them are left out. A further call with the same ``base`` goes on where
+    this one stopped.
+    """
+
+    def paired(events: DataFrame) -> DataFrame:
+        return pair_by_status(events, max_duration=max_duration)
+
+    wait = max_duration + delay
+    events = _arriving_events(messages_stream, _after(delay, F.col("ts")))
+    return run_settled(events, paired, _after(wait, F.col("start_time")), _after(wait, F.col("ts")), base).rows
+
+
+def live_paired_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start-to-finish durations of the topic read as a stream, with the tasks that never finished."""
+    return run_paired_durations(message_stream(spark, data_dir), work_path(spark, "paired_durations"))
 
 
 def run_durations(messages_stream: DataFrame, base: str, watermark: str | None = None) -> DataFrame:

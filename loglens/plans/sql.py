@@ -322,6 +322,27 @@ LATE_EVENTS = (
   FROM events WHERE ts IS NOT NULL) WHERE lateness_seconds > 600"""
 )
 
+# Only events whose own message came in time; ``now`` has the latest times of all dated events.
+_IN_TIME = r"""
+now AS (SELECT max(ts) AS latest, max(epoch_us("timestamp")) AS arrived FROM all_events WHERE ts IS NOT NULL),
+events AS (
+  SELECT * FROM all_events
+  WHERE epoch_us("timestamp") <= CAST(floor(epoch_us(ts) / {width}) AS BIGINT) * {width} + {wait})"""
+_ALL_EVENTS = _EVENTS.replace("events AS (", "all_events AS (", 1)
+
+CLOSED_DURATIONS = (
+    _with(_DECODED, _ALL_EVENTS, _IN_TIME.format(width=15_000_000, wait=615_000_000), _DURATIONS)
+    + "SELECT durations.* FROM durations, now WHERE window_end + INTERVAL 600 SECOND <= latest"
+)
+
+CLOSED_PAIRS = (
+    _with(_DECODED, _ALL_EVENTS, _IN_TIME.format(width=1, wait=600_000_000), _PAIRED)
+    + """SELECT stage, task, start_time, end_time,
+       (epoch_us(end_time) - epoch_us(start_time)) / 1e6 AS duration,
+       (epoch_us(end_time) - epoch_us(start_time)) <> 0 AS outlier
+FROM paired, now WHERE epoch_us(start_time) + 1200000000 < arrived"""
+)
+
 RETRIED_TASKS = (
     _with(_DECODED, _EVENTS)
     + """SELECT stage, split_part(task, '.', 1) AS task_index,
@@ -601,6 +622,8 @@ def oracle_queries() -> dict[str, str]:
         "labelled_dataset_capture": CAPTURED_DATASET,
         "restart_dataset_capture": CAPTURED_DATASET,
         "status_paired_durations": STATUS_PAIRED,
+        "watermarked_stream_durations": CLOSED_DURATIONS,
+        "live_paired_durations": CLOSED_PAIRS,
         "unfinished_tasks": UNFINISHED,
         "paired_slow_tasks": PAIRED_SLOW_TASKS,
         "per_application_paired_durations": APP_PAIRED,

@@ -9,6 +9,7 @@ from loglens.streaming.runner import (
     start_append_to_table,
     start_complete_to_table,
 )
+from loglens.streaming.settled import run_settled
 
 __all__ = [
     "capture_paths",
@@ -17,6 +18,7 @@ __all__ = [
     "read_latest",
     "read_result",
     "run_for",
+    "run_settled",
     "start_append_to_table",
     "start_capture",
     "start_complete_to_table",

@@ -7,6 +7,8 @@ Results land in Parquet tables in shared storage, not in driver memory.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +30,35 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run wrote itself."""
+    folder, fs = _hadoop_fs(spark, path)
+    fs.delete(folder, True)
+
+
+def versions_in(spark: SparkSession, table_path: str) -> list[int]:
+    """Numbers of the complete versions ``batch=N`` of a table.
+
+    A version counts once its write has left the success marker Hadoop's
+    output committer writes by default.
+    """
+    pattern, fs = _hadoop_fs(spark, f"{table_path}/batch=*/_SUCCESS")
+    found = fs.globStatus(pattern)
+    return [int(st.getPath().getParent().getName().split("=", 1)[1]) for st in (found or [])]
+
+
+def start_batches(
+    stream: DataFrame,
+    advance: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Hand each micro-batch and its number to ``advance``; a failed one comes again under the same number."""
+    writer = stream.writeStream.foreachBatch(advance).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, processing_time).start()
+
+
 def start_complete_to_table(
     stream: DataFrame,
     table_path: str,
@@ -52,8 +83,7 @@ def start_complete_to_table(
         if batch_id not in written:
             written.append(batch_id)
         while len(written) > keep_versions:
-            old, fs = _hadoop_fs(spark, f"{table_path}/batch={written.pop(0)}")
-            fs.delete(old, True)
+            delete_folder(spark, f"{table_path}/batch={written.pop(0)}")
 
     writer = stream.writeStream.outputMode("complete").foreachBatch(replace).option(
         "checkpointLocation", checkpoint
@@ -98,13 +128,10 @@ def run_for(query: StreamingQuery, seconds: float | None = None) -> None:
 def read_latest(spark: SparkSession, table_path: str, schema: T.StructType | None) -> DataFrame:
     """The newest complete version written by ``start_complete_to_table``.
 
-    A version counts once its write has left the success marker Hadoop's
-    output committer writes by default. Empty with ``schema`` when there is
-    none yet; ``schema=None`` takes the schema from the files.
+    Empty with ``schema`` when there is none yet; ``schema=None`` takes the
+    schema from the files.
     """
-    pattern, fs = _hadoop_fs(spark, f"{table_path}/batch=*/_SUCCESS")
-    found = fs.globStatus(pattern)
-    versions = [int(st.getPath().getParent().getName().split("=", 1)[1]) for st in (found or [])]
+    versions = versions_in(spark, table_path)
     if not versions:
         return spark.createDataFrame([], schema or T.StructType([]))
     reader = spark.read.schema(schema) if schema is not None else spark.read

@@ -157,15 +157,6 @@ def test_strict_ingest_numbers_every_line_of_a_clean_file(spark, medium_dir):
     assert all(r.ts is not None for r in out)
 
 
-def test_watermarked_durations_emit_each_window_once(spark, medium_dir):
-    watermarked = detect.watermarked_stream_durations(spark, medium_dir)
-    keys = ["window_start", "stage", "task"]
-    assert watermarked.groupBy(*keys).count().where("count > 1").count() == 0
-    full = detect.slow_task_detection(spark, medium_dir)
-    assert watermarked.select(*keys).exceptAll(full.select(*keys)).count() == 0
-    assert watermarked.count() > 0.9 * full.count()
-
-
 def test_watermarked_skew_emits_closed_windows_whole_and_once(spark, medium_dir):
     watermarked = detect.watermarked_time_skew(spark, medium_dir)
     full = detect.time_skew_detection(spark, medium_dir)

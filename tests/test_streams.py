@@ -4,10 +4,13 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from loglens.operators.durations import windowed_durations
 from loglens.operators.messages import decode_messages
 from loglens.operators.tasks import task_events
 from loglens.plans.capture import capture_dataset
+from loglens.plans import detect
 from loglens.plans.detect import run_durations
 from loglens.plans.ingest import ingest_log_stream
 from loglens.session import work_path
@@ -268,3 +271,23 @@ def test_run_for_stops_a_continuous_query_after_the_given_time(spark):
     run_for(query, 3)
     assert not query.isActive
     assert time.monotonic() - started >= 3
+
+
+@pytest.mark.parametrize("run", [detect.run_closed_durations, detect.run_paired_durations])
+def test_settled_results_do_not_depend_on_batches_or_restarts(spark, medium_dir, run):
+    """One run over the whole topic equals one over many micro-batches, stopped and restarted half way."""
+    topic = spark.read.parquet(f"{medium_dir}/log_messages.parquet").select(*MESSAGE_SCHEMA.names)
+    # A wrong date far ahead, made up for the test, must not make others late.
+    wrong = spark.createDataFrame([message(0, "Running task 1.0 in stage 2.0 (TID 1)", 30_000_000, 0, partition=99)], MESSAGE_SCHEMA)
+    whole, parts, base = (work_path(spark, f"t_{name}") for name in ("whole", "parts", "restarted"))
+    topic.union(wrong).coalesce(1).write.parquet(whole)
+    expected = run(stream_message_files(spark, whole), work_path(spark, "t_at_once"))
+    ordered = spark.read.parquet(whole).orderBy("timestamp").collect()
+    cut = [ordered[i : i + 2000] for i in range(0, len(ordered), 2000)]
+    for half in (cut[:2], cut[2:]):
+        for rows in half:
+            spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(parts)
+        got = run(stream_message_files(spark, parts, max_files_per_trigger=1), base)
+    columns = expected.columns
+    assert rows_of(got, columns) == rows_of(expected, columns)
+    assert got.count() > 1000
