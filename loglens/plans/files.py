@@ -14,11 +14,14 @@ from loglens.functions.ids import application_of
 from loglens.functions.parsing import message_pattern
 from loglens.operators import reports, runs
 from loglens.operators.durations import status_paired_durations, windowed_durations
+from loglens.operators.parse import parse_logs
 from loglens.operators.skew import skew_verdicts
 from loglens.operators.tasks import task_mentions
 from loglens.operators.traces import assemble_stack_traces, exception_summary as exceptions_of
 from loglens.operators.reports import unique_lines
 from loglens.plans.common import file_events, log_lines, records, records_once
+from loglens.streaming.runner import read_result, run_for, start_append_to_table
+from loglens.streaming.silence import silence_alarms
 
 APP_DURATION_COLUMNS = [
     "application",
@@ -179,3 +182,14 @@ def unusual_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each log file's mix of messages departs from that of all files."""
     lines = records(spark, data_dir).select("source_file", "line_no", "component", message_pattern(F.col("content")).alias("pattern"))
     return reports.unusual_mixes(lines.distinct())
+
+
+def run_silence_alarms(lines: DataFrame, base: str, timeout: int = 600) -> DataFrame:
+    """Alarms for executors that stopped logging, from a stream of raw log lines about in order of time.
+
+    Runs until the stream is drained and returns all alarms so far. A further call
+    with the same ``base`` goes on where this one stopped.
+    """
+    alarms = silence_alarms(parse_logs(lines), timeout)
+    run_for(start_append_to_table(alarms, f"{base}/alarms", f"{base}/checkpoint"))
+    return read_result(lines.sparkSession, f"{base}/alarms", alarms.schema)
