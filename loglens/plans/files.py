@@ -17,6 +17,7 @@ from loglens.operators.durations import status_paired_durations, windowed_durati
 from loglens.operators.parse import parse_logs
 from loglens.operators.skew import skew_verdicts
 from loglens.operators.tasks import task_mentions
+from loglens.operators.templates import message_templates as templates_of
 from loglens.operators.traces import assemble_stack_traces, exception_summary as exceptions_of
 from loglens.operators.reports import unique_lines
 from loglens.plans.common import file_events, log_lines, records, records_once
@@ -184,6 +185,11 @@ def unusual_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unusual_mixes(lines.distinct())
 
 
+def message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The templates behind the log messages of each component, and how many lines each has."""
+    return templates_of(records_once(spark, data_dir, "component", "content"))
+
+
 def run_silence_alarms(lines: DataFrame, base: str, timeout: int = 600) -> DataFrame:
     """Alarms for executors that stopped logging, from a stream of raw log lines about in order of time.
 
