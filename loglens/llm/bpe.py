@@ -102,6 +102,28 @@ def encoder(ranks: Ranks) -> Callable[[Column], Column]:
     return encode.asNondeterministic()
 
 
+def round_trip(ranks: Ranks) -> Callable[[Column], Column]:
+    """A column function: text to ``struct<ids, exact>``, its token ids and whether they decode to the same bytes.
+
+    Encoding and decoding share a worker. A null text counts as empty.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, exact: boolean>")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        encoding = codec(ranks)
+        found, exact = [], []
+        for text in texts:
+            text = text.as_py() or ""
+            ids = encode_text(encoding, text)
+            found.append(np.array(ids, np.int32))
+            exact.append(encoding.decode_bytes(ids) == text.encode())
+        ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+        ids = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
+        return pa.StructArray.from_arrays([ids, pa.array(exact, pa.bool_())], ["ids", "exact"])
+
+    return encode_and_decode.asNondeterministic()
+
+
 def decoder(ranks: Ranks) -> Callable[[Column], Column]:
     """A column function: token ids to the bytes they stand for, which need not be valid UTF-8.
 

@@ -48,3 +48,9 @@ def test_shards_are_contiguous_and_even(spark):
     for rows in by_shard:
         assert sorted(r.slot for r in rows) == list(range(len(rows)))
     assert shard_by_bytes(spark.createDataFrame([], "id long, size long"), "id", "size", 8).count() == 0
+
+
+def test_encoding_and_decoding_in_one_step(spark, ranks):
+    texts = [None, "", "<|endoftext|>", "\x00 😀", "tie", "tie", " " * 10_000]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").select(bpe.encoder(ranks)("text").alias("ids"), bpe.round_trip(ranks)("text").alias("both"))
+    assert all(r.ids == r.both.ids and r.both.exact for r in df.collect())
