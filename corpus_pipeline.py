@@ -24,7 +24,7 @@ BROADCAST_ROWS = 1_000_000
 CLEAR_LANGUAGE = 0.5
 # What Python workers get at once. Spark's own default of 64 MB is held several times
 # over, by the executor and by each worker.
-BATCH_BYTES_KEY, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+BATCH_BYTES_KEY, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -104,10 +104,8 @@ def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     A null text counts as empty and has no ids.
     """
-    ranks = bpe.read_ranks(jobs.rank_file())
-    ids = docs.withColumn("token_ids", bpe.encoder(ranks)("text"))
-    exact = bpe.decoder(ranks)("token_ids") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return ids.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", exact.alias("exact"))
+    coded = docs.select("doc_id", bpe.round_trip(bpe.read_ranks(jobs.rank_file()))("text").alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").alias("n_tokens"), F.col("coded.ids").alias("token_ids"), "coded.exact")
 
 
 STAGES = [
