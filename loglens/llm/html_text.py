@@ -33,9 +33,9 @@ VARIED = 3.5
 # Tables of overruled branches up to this many hosts are broadcast.
 BROADCAST_ROWS = 500_000
 
-RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "title", "svg", "object", "select", "math"}
-NOISE = {"nav", "aside", "form", "footer", "header", "menu", "dialog", "button"}
-CONTAINERS = NOISE | {"html", "body", "main", "article", "section", "div", "ul", "ol", "dl", "table", "blockquote", "figure", "details"}
+RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "title", "svg", "object", "select"}
+NOISE = {"nav", "aside", "footer", "header", "menu", "dialog", "button"}
+CONTAINERS = NOISE | {"form", "html", "body", "main", "article", "section", "div", "ul", "ol", "dl", "table", "blockquote", "figure", "details"}
 BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "pre", "hr", "address", "figcaption", "caption", "summary", "head"}
 # Names of parts that mostly repeat over a site, so that its pages can tell if the name misleads.
 NOISE_WORDS = frozenset(
@@ -78,7 +78,8 @@ def all_blocks(page: str) -> list[Block]:
     or cut off at the end of the page, do no harm. The name of a container says
     nothing if an article or the main part turns out to be inside; only adverts,
     comments and the like that follow the first of these may hold articles of
-    their own.
+    their own. A paragraph of an article belongs to it whatever its name. Forms are
+    no part of the article, but for one that holds an article or all of the page's text.
     """
     # Of each open container: tag, path, whether it is noise by its tag, and the marks by name that hold in it.
     # A mark is a list, so that it can still be lifted for blocks already found.
@@ -122,24 +123,28 @@ def all_blocks(page: str) -> list[Block]:
         named = [(kind.lower(), (a or b or c).lower()) for kind, a, b, c in _NAMES.findall(names)] if names else []
         mark = _name_mark(tag, named) if named else ""
         step = f"/{tag}.{'.'.join(_WORD.findall(' '.join(value for _, value in named)))}"
+        in_article = any(t[0] == "article" for t in open_tags)
         if tag not in CONTAINERS:
+            mark = "" if in_article and tag == "p" else mark
             # A leaf that is noise by name is a branch of its own.
             leaf, leaf_marks = (step, ([mark],)) if mark else ("", ())
             continue
         _, path, noise, marks = open_tags[-1] if open_tags else ("", "", False, ())
-        in_article = any(t[0] == "article" for t in open_tags)
         if tag in ("article", "main") and not noise:
             for m in marks:
-                if m[0] == "noise" or not has_article:
+                if m[0] != "foreign" or not has_article:
                     m[0] = ""
             has_article = True
         if mark and tag not in ("html", "body", "main", "article"):
             marks = (*marks, [mark])
+        if tag == "form":
+            marks = (*marks, ["form"])
         noise = noise or tag in NOISE and not (tag == "header" and in_article)
         open_tags.append((tag, path + step, noise, marks))
     finish()
     kinds = [{m[0] for m in marks} for *_, marks in found]
-    return [Block(path, tag, text, "noise" in k) for (path, tag, text, _), k in zip(found, kinds) if "foreign" not in k]
+    foreign = {"foreign", "form"} if any("form" not in k for k in kinds) else {"foreign"}
+    return [Block(path, tag, text, "noise" in k) for (path, tag, text, _), k in zip(found, kinds) if not k & foreign]
 
 
 def blocks(page: str) -> list[tuple[str, str]]:
@@ -169,6 +174,8 @@ def _branches(pages: pa.Array) -> pa.Array:
                 {
                     "path": path,
                     "named": branch[0].named,
+                    # What an article says stays, though others say it too.
+                    "judged": branch[0].named or "/article." not in branch[0].path,
                     "layout": hash_text(" ".join(b.tag for b in branch)),
                     "contents": [{"value": hash_text(t), "length": len(t)} for t in dict.fromkeys(b.text for b in branch)],
                 }
@@ -176,7 +183,7 @@ def _branches(pages: pa.Array) -> pa.Array:
             ]
         )
     contents = pa.list_(pa.struct({"value": pa.int64(), "length": pa.int64()}))
-    return pa.array(out, pa.list_(pa.struct({"path": pa.int64(), "named": pa.bool_(), "layout": pa.int64(), "contents": contents})))
+    return pa.array(out, pa.list_(pa.struct({"path": pa.int64(), "named": pa.bool_(), "judged": pa.bool_(), "layout": pa.int64(), "contents": contents})))
 
 
 def _texts(pages: pa.Array, overruled: pa.Array) -> pa.Array:
@@ -199,13 +206,14 @@ def site_noise(pages: DataFrame) -> DataFrame:
     alike and 1 if all differ; longer texts weigh more in that of the content. A
     branch is at least as important as its content.
     """
-    branches = F.arrow_udf(_branches, "array<struct<path: bigint, named: boolean, layout: bigint, contents: array<struct<value: bigint, length: bigint>>>>")
+    branches = F.arrow_udf(_branches, "array<struct<path: bigint, named: boolean, judged: boolean, layout: bigint, contents: array<struct<value: bigint, length: bigint>>>>")
     seen = (
         pages.where("host is not null and html is not null")
         .select("host", branches("html").alias("branches"))
         .distinct()
         .select("host", F.explode("branches").alias("b"))
         .select("host", "b.*")
+        .where("judged")
     )
     # Kind 0 counts the pages by presentation, kind 1 by content.
     layouts = F.array(F.struct(F.lit(0).alias("kind"), F.col("layout").alias("value"), F.lit(0).cast("long").alias("length")))
@@ -242,9 +250,10 @@ def main_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFra
     """
     checkpoint_root(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]+)", 1))
-    pages = pages.withColumn("_host", F.when(host != "", host))
-    noise = site_noise(pages.select(F.col("_host").alias("host"), F.col(page).alias("html"))).withColumnRenamed("host", "_host").checkpoint()
+    host = F.when(host != "", host)
+    noise = site_noise(pages.select(host.alias("host"), F.col(page).alias("html"))).checkpoint()
+    of_host = host == noise["host"]
     if noise.count() <= BROADCAST_ROWS:
         noise = F.broadcast(noise)
-    texts = F.arrow_udf(_texts, "string")
-    return pages.join(noise, "_host", "left").withColumn("text", texts(page, "overruled")).drop("_host", "overruled")
+    text = F.arrow_udf(_texts, "string")(pages[page], noise["overruled"])
+    return pages.join(noise, of_host, "left").select(*(pages[c] for c in pages.columns if c != "text"), text.alias("text"))

@@ -21,6 +21,18 @@ def test_names_remove_no_article():
     assert text_of("<article>Story</article><div class='box comments'><article>no</article></div><div id='footer'>no</div>") == ["Story"]
 
 
+def test_articles_lose_nothing(spark):
+    # Made-up pages, wrapped in a form as some servers do it.
+    assert text_of("<form id=f><div><p>Story<p>ends</div><nav>m</nav></form>") == ["Story", "ends"]
+    assert text_of("<p>Top<form><article><p>Story</article></form><form><p>Search here</form>") == ["Top", "Story"]
+    assert text_of("<article><p class=comment>My comment<p class=promotion>Her promotion<form><p>Reply</form></article><div class=comments><p>no</div>") == ["My comment", "Her promotion"]
+    assert text_of("<article><p>As <math><mi>x</mi><mo>=</mo><mn>2</mn></math> shows") == ["As x=2 shows"]
+    rows = [(i, f"http://a.example/{i}", f"<article><p>Story {i}<div><p>Call the helpline.</div></article><div class=q><p>All rights kept</div>", "x", "y") for i in range(8)]
+    got = main_text(spark.createDataFrame(rows, "id int, url string, html string, overruled string, host string"))
+    assert got.columns == ["id", "url", "html", "overruled", "host", "text"]
+    assert {r.text for r in got.collect()} == {f"Story {i}\nCall the helpline." for i in range(8)}
+
+
 def test_parts_common_to_a_site_go(spark):
     # Made-up pages: the same unnamed box on each page of one host.
     rows = [(i, f"http://a.example/{i}", f"<body><div class='x1'><p>All rights kept</div><article><p>Story {i}<p>{'more ' * i}") for i in range(8)]
