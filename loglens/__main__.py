@@ -86,6 +86,8 @@ def _watch(spark: SparkSession, args) -> None:
 def _train(spark: SparkSession, args) -> None:
     dataset = read_dataset_csv(spark, args.dataset)
     rows = classifier.with_split(classifier.training_rows(dataset))
+    if rows.where("part = 'train'").isEmpty():
+        raise SystemExit("The dataset has no rows to train on.")
     trained = learning.train_and_save(rows, args.model, preview=args.preview)
     print(f"train rows {trained.train_rows}, test rows {trained.test_rows}, test error {trained.test_error}")
 

@@ -173,10 +173,10 @@ def model_stream_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain(dataset: DataFrame, model_path: str) -> DataFrame:
     """Train on a captured dataset, report the hold-out error, and score its rows with the saved model.
 
-    An empty dataset trains nothing and gives an empty result.
+    Without rows in the training part, nothing is trained and every prediction is NULL.
     """
     parts = dataset.withColumn("part", m.split_part())
-    if dataset.isEmpty():
+    if parts.where("part = 'train'").isEmpty():
         return parts.withColumn("predicted_outlier", F.lit(None).cast("boolean"))
     trained = train_and_save(m.with_split(m.training_rows(dataset)), model_path)
     print(f"Error on {trained.test_rows} hold-out rows: {trained.test_error:.4f}")

@@ -20,3 +20,7 @@ def test_retrained_model_agrees_with_the_captured_labels(spark):
 
     empty = retrain(scored.drop("part", "predicted_outlier").limit(0), work_path(spark, "model"))
     assert empty.isEmpty() and empty.schema.fieldNames() == scored.schema.fieldNames()
+
+    held_out = scored.where("part = 'test'").drop("part", "predicted_outlier")
+    untrained = retrain(held_out, work_path(spark, "model")).collect()
+    assert len(untrained) == held_out.count() > 0 and all(r.predicted_outlier is None for r in untrained)
