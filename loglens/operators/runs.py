@@ -16,14 +16,20 @@ RUN_KEYS = ["source_file", "stage", "task"]
 SLOT_SECONDS = [2**6, 2**12, 2**18, 2**24, 2**33]
 
 
-def task_runs(events: DataFrame) -> DataFrame:
+def task_runs(events: DataFrame, unfinished: bool = False) -> DataFrame:
     """``source_file, stage, task, start_time, end_time, duration`` of every run.
 
     ``start_time`` is the first start, ``end_time`` the first finish that is not before it.
+    With ``unfinished``, tasks that started but have no such finish are kept, without end and duration.
     """
     starts = events.where("status = 'Running'").groupBy(*RUN_KEYS).agg(F.min("ts").alias("start_time"))
-    finishes = events.where("status = 'Finished'").select(*RUN_KEYS, "ts").join(starts, RUN_KEYS)
-    runs = finishes.where("ts >= start_time").groupBy(*RUN_KEYS, "start_time").agg(F.min("ts").alias("end_time"))
+    finishes = events.where("status = 'Finished'").select(*RUN_KEYS, "ts")
+    if unfinished:
+        tasks = starts.join(finishes, RUN_KEYS, "left")
+    else:
+        tasks = finishes.join(starts, RUN_KEYS).where("ts >= start_time")
+    end = F.min(F.when(F.col("ts") >= F.col("start_time"), F.col("ts")))
+    runs = tasks.groupBy(*RUN_KEYS, "start_time").agg(end.alias("end_time"))
     return runs.withColumn("duration", seconds_between(F.col("start_time"), F.col("end_time")))
 
 

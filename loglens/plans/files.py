@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from loglens.functions.ids import application_of
 from loglens.functions.parsing import message_pattern
-from loglens.operators import reports, runs
+from loglens.functions.times import floor_time
+from loglens.operators import incidents, kinds, reports, runs, shifts, slow_stages
 from loglens.operators.durations import status_paired_durations, windowed_durations
+from loglens.operators.isolation import isolation_scores
 from loglens.operators.parse import parse_logs
 from loglens.operators.skew import skew_verdicts
-from loglens.operators.tasks import task_mentions
+from loglens.operators.tasks import task_events_from_files as events_of, task_mentions
 from loglens.operators.templates import message_templates as templates_of
 from loglens.operators.traces import assemble_stack_traces, exception_summary as exceptions_of
 from loglens.operators.reports import unique_lines
 from loglens.plans.common import file_events, log_lines, records, records_once
+from loglens.session import materialize
 from loglens.streaming.runner import read_result, run_for, start_append_to_table
 from loglens.streaming.silence import silence_alarms
 
@@ -36,6 +39,9 @@ APP_DURATION_COLUMNS = [
     "outlier",
 ]
 
+# Nodes whose clock was reset write earlier times; in seconds since the epoch.
+YEAR_2000 = 946_684_800
+
 
 def task_events_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running and Finished events of every parsed log line, with the application."""
@@ -167,16 +173,22 @@ def error_bursts(spark: SparkSession, data_dir: str, factor: int = 3) -> DataFra
     return reports.error_bursts(records_once(spark, data_dir, "ts", "component", "level"), factor)
 
 
+def _task_runs(spark: SparkSession, data_dir: str, unfinished: bool = False) -> DataFrame:
+    """Runs of all tasks. Their events are written once, as starts and finishes are looked up apart."""
+    events = materialize(file_events(spark, data_dir).select(*runs.RUN_KEYS, "status", "ts"), "task-events")
+    return runs.task_runs(events, unfinished)
+
+
 def slow_task_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warnings and errors that an executor logged while one of its slow tasks ran."""
-    slow = runs.task_runs(file_events(spark, data_dir)).where("duration != 0")
+    slow = _task_runs(spark, data_dir).where("duration != 0")
     problems = records(spark, data_dir).where(F.col("level").isin("WARN", "ERROR"))
     return runs.problems_during(slow, problems.select("source_file", "line_no", "ts", "level", "component", "content").distinct())
 
 
 def executor_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each executor's logged life with a task running, and its peak number of tasks at once."""
-    return runs.utilisation(runs.task_runs(file_events(spark, data_dir)), records(spark, data_dir))
+    return runs.utilisation(_task_runs(spark, data_dir), records(spark, data_dir))
 
 
 def unusual_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,6 +202,76 @@ def message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     return templates_of(records_once(spark, data_dir, "component", "content"))
 
 
+def _kinds_once(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """Position, component, message pattern and ``fields`` of each record, once."""
+    pattern = message_pattern(F.col("content")).alias("pattern")
+    return records(spark, data_dir).select("source_file", "line_no", *fields, "component", pattern).dropDuplicates(["source_file", "line_no"])
+
+
+def unusual_log_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of log files whose messages follow each other in an unusual order."""
+    pattern = message_pattern(F.col("content")).alias("pattern")
+    return kinds.unusual_sequences(records(spark, data_dir).select("source_file", "line_no", "component", pattern))
+
+
+def failure_precursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kinds of messages that are more common in the minute before an error than at other times."""
+    return kinds.failure_precursors(_kinds_once(spark, data_dir, "ts", "level"))
+
+
+def component_rate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Times at which a component's message rate changed for good; lines of nodes whose clock was reset don't count."""
+    lines = records_once(spark, data_dir, "ts", "component")
+    return shifts.rate_shifts(lines.where(F.unix_seconds("ts") >= YEAR_2000))
+
+
+def error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of warnings and errors that overlap across an application's executors, as incidents."""
+    return incidents.error_incidents(records_once(spark, data_dir, "ts", "level"))
+
+
+def task_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the tasks of each stage run, with unfinished ones counted for as long as they were seen."""
+    return slow_stages.survival_curves(_task_runs(spark, data_dir, unfinished=True), records(spark, data_dir))
+
+
+def stage_straggler_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each stage waited for its last tasks, and whether the last one started late or ran long."""
+    return slow_stages.straggler_cost(task_lifecycle(spark, data_dir).where(F.unix_seconds("first_running") >= YEAR_2000))
+
+
+def slow_task_commonalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What slow tasks have in common: traits that they have more often than all tasks."""
+    return slow_stages.slow_task_traits(_task_runs(spark, data_dir))
+
+
+def duration_quantile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of task durations by day, week and four weeks, from one stored summary for each day."""
+    summaries = materialize(slow_stages.daily_summaries(_task_runs(spark, data_dir)), "duration-summaries")
+    return slow_stages.quantile_history(summaries)
+
+
+def unusual_executor_periods(spark: SparkSession, data_dir: str, seconds: int = 600) -> DataFrame:
+    """Ten minutes of an executor's log at a time, scored by how unusual their numbers of lines, kinds, problems and tasks are."""
+    lines = records(spark, data_dir)
+    period = ["source_file", "period_start"]
+    started, finished = (F.count_if(F.col("status") == s) for s in ("Running", "Finished"))
+    # Digests stand for the texts of messages, which are long.
+    kind = F.md5(F.concat_ws("\n", "component", message_pattern(F.col("content")))).alias("kind")
+    events = events_of(lines).select("source_file", "line_no", "status", "ts").distinct()
+    tasks = events.groupBy("source_file", floor_time(F.col("ts"), seconds).alias("period_start")).agg(started.alias("started"), finished.alias("finished"))
+    by_kind = (
+        lines.select("source_file", "line_no", floor_time(F.col("ts"), seconds).alias("period_start"), "level", kind)
+        .distinct()
+        .groupBy(*period, "kind")
+        .agg(F.count("*").alias("lines"), F.count_if(F.col("level").isin("WARN", "ERROR")).alias("problems"))
+    )
+    counts = by_kind.groupBy(*period).agg(F.sum("lines").alias("lines"), F.count("*").alias("kinds"), F.sum("problems").alias("problems"))
+    counts = counts.join(tasks, period, "left").fillna(0, ["started", "finished"])
+    features = ["lines", "kinds", "problems", "started", "finished"]
+    return isolation_scores(materialize(counts.select(*period, *features), "executor-periods"), period, features)
+
+
 def run_silence_alarms(lines: DataFrame, base: str, timeout: int = 600) -> DataFrame:
     """Alarms for executors that stopped logging, from a stream of raw log lines about in order of time.
 
