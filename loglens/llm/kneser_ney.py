@@ -149,11 +149,11 @@ def _counted(keys_of: Callable[[np.ndarray], np.ndarray], n_shards: int):
                     held = [_summed(held)]
                     size = len(held[0][0])
                     if size > HELD_KEYS:
-                        yield tables.partials(held[0][0], held[0][1].astype(np.uint32), n_shards)
+                        yield tables.partials(held[0][0], held[0][1].astype(np.uint64), n_shards)
                         held, size = [], 0
         if held:
             keys, counts = _summed(held)
-            yield tables.partials(keys, counts.astype(np.uint32), n_shards)
+            yield tables.partials(keys, counts.astype(np.uint64), n_shards)
 
     return count
 
@@ -173,14 +173,14 @@ def _count_table(texts: DataFrame, keys_of, n_shards: int, folder: str) -> tuple
     """Count keys over all texts; also how many keys occur 1, 2, 3 and 4 times, and the sum of all counts."""
 
     def store(rows: pa.Table) -> pa.Table:
-        keys, counts = tables.merged(rows, "uint64", "uint32")
-        often = np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
-        return _described(rows["shard"][0].as_py(), [keys, counts.astype(np.uint32)], folder, np.append(often, counts.sum(dtype=np.int64)))
+        keys, counts = tables.merged(rows, "uint64", "uint64")
+        often = np.bincount(np.minimum(counts, 5).astype(int), minlength=5)[1:5]
+        return _described(rows["shard"][0].as_py(), [keys, tables.narrowed(counts)], folder, np.append(often, counts.sum(dtype=np.int64)))
 
     partial = texts.mapInArrow(_counted(keys_of, n_shards), tables.PARTIAL_SCHEMA)
     rows = partial.groupBy("shard").applyInArrow(store, _META).collect()
     shards = tables.numbered([(r["shard"], r["size"], tuple(r["names"])) for r in rows])
-    return tables.Table(folder, ("uint32",), shards), np.sum([r["counts"] for r in rows] or np.zeros((1, 5), int), 0)
+    return tables.Table(folder, ("uint64",), shards), np.sum([r["counts"] for r in rows] or np.zeros((1, 5), int), 0)
 
 
 def _discounts(often: np.ndarray) -> np.ndarray:
@@ -204,7 +204,7 @@ def _statistics(grams: Sequence[tables.Table], runs: tables.Table, column: int,
         for batch in batches:
             for i in batch.column(0).to_pylist():
                 names = runs.shards[i].names
-                keys, counts = np.asarray(tables.read(runs.folder, names[0], "uint64")), np.asarray(tables.read(runs.folder, names[column + 1], runs.types[column]))
+                keys, counts = np.asarray(tables.read(runs.folder, names[0])), np.asarray(tables.read(runs.folder, names[column + 1]))
                 context = _Keys(shorter, grams[0]).parts(keys)[0].astype(np.int64)
                 for kind in range(3 if totals else 2):
                     if kind == 1:
@@ -238,7 +238,7 @@ def _with_statistics(spark: SparkSession, grams: Sequence[tables.Table], runs: t
             ids, sums = tables.merged(rows.filter(pc.equal(rows["kind"], kind)), "uint32", "float32")
             out.append(np.zeros(shard.size, np.float32))
             out[-1][ids] = sums
-        counts = tables.read(table.folder, shard.names[1], "uint32")
+        counts = tables.read(table.folder, shard.names[1])
         # The end of a text continues in nothing.
         out[0] /= np.maximum(out[2] if totals else counts, 1)
         if len(grams) > 1:
@@ -251,7 +251,7 @@ def _with_statistics(spark: SparkSession, grams: Sequence[tables.Table], runs: t
     partial = numbers.mapInArrow(_statistics(grams, runs, column, discounts, totals), "shard int, kind int, keys binary, values binary")
     rows = {r["shard"]: r for r in partial.groupBy("shard").applyInArrow(store, _META).collect()}
     shards = tuple(s._replace(names=(*s.names, *rows[i]["names"])) for i, s in enumerate(table.shards))
-    return tables.Table(table.folder, ("uint32", *["float32"] * (3 if totals else 2)), shards), np.sum([r["counts"] for r in rows.values()], 0)
+    return tables.Table(table.folder, ("uint64", *["float32"] * (3 if totals else 2)), shards), np.sum([r["counts"] for r in rows.values()], 0)
 
 
 def train(texts: DataFrame, text: str, order: int = 2) -> Model:

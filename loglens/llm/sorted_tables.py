@@ -32,6 +32,8 @@ class Shard(NamedTuple):
 
 
 class Table(NamedTuple):
+    """``types``: what looked-up values of each column are returned as; a shard may hold them in fewer bytes."""
+
     folder: str
     types: tuple[str, ...]
     shards: tuple[Shard, ...]
@@ -42,8 +44,8 @@ class Table(NamedTuple):
 
 
 def write(folder: str, array: np.ndarray) -> str:
-    """Write an array under a new name, so that a repeated task can't spoil a file in use."""
-    name = uuid.uuid4().hex
+    """Write an array under a new name, which ends in its type, so that a repeated task can't spoil a file in use."""
+    name = f"{uuid.uuid4().hex}.{array.dtype.str[1:]}"
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path)
     with store.open_output_stream(f"{path}/{name}") as out:
@@ -54,22 +56,28 @@ def write(folder: str, array: np.ndarray) -> str:
 _mapped: dict[str, np.ndarray] = {}
 
 
-def read(folder: str, name: str, kind: str) -> np.ndarray:
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """The same whole numbers in the fewest bytes that hold the largest."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
+def read(folder: str, name: str) -> np.ndarray:
     """The array in a file, mapped into memory once in each worker."""
     if name not in _mapped:
         store, path = fs.FileSystem.from_uri(f"{folder}/{name}")
         if isinstance(store, fs.LocalFileSystem):
-            _mapped[name] = _map(path, kind)
+            _mapped[name] = _map(path, name)
         else:
             with tempfile.NamedTemporaryFile() as copy:
                 with store.open_input_stream(path) as source:
                     shutil.copyfileobj(source, copy)
                 copy.flush()
-                _mapped[name] = _map(copy.name, kind)
+                _mapped[name] = _map(copy.name, name)
     return _mapped[name]
 
 
-def _map(path: str, kind: str) -> np.ndarray:
+def _map(path: str, name: str) -> np.ndarray:
+    kind = name.rpartition(".")[2]
     return np.memmap(path, kind, "r") if os.path.getsize(path) else np.zeros(0, kind)
 
 
@@ -128,7 +136,7 @@ def numbered(sizes: Sequence[tuple[int, int, tuple[str, ...]]]) -> tuple[Shard,
 def keys_at(table: Table, places: np.ndarray) -> np.ndarray:
     """The keys at sorted ``places`` of the whole table."""
     bounds = np.append(np.searchsorted(places, [s.first for s in table.shards]), len(places))
-    parts = [read(table.folder, s.names[0], "uint64")[places[a:b] - s.first] for s, a, b in zip(table.shards, bounds, bounds[1:]) if a < b]
+    parts = [read(table.folder, s.names[0])[places[a:b] - s.first] for s, a, b in zip(table.shards, bounds, bounds[1:]) if a < b]
     return np.concatenate([np.zeros(0, np.uint64), *parts])
 
 
@@ -136,16 +144,16 @@ def find(table: Table, keys: np.ndarray, columns: Sequence[int] = ()) -> Iterato
     """For sorted distinct ``keys``: their places in the whole table, or -1, then the chosen columns' values, or 0."""
     place = np.full(len(keys), -1)
     values = [np.zeros(len(keys), table.types[c]) for c in columns]
-    highest = [read(table.folder, s.names[0], "uint64")[-1] for s in table.shards]
+    highest = [read(table.folder, s.names[0])[-1] for s in table.shards]
     bounds = np.concatenate(([0], np.searchsorted(keys, np.array(highest, np.uint64), "right")))
     for shard, a, b in zip(table.shards, bounds, bounds[1:]):
         if a == b:
             continue
-        own = read(table.folder, shard.names[0], "uint64")
+        own = read(table.folder, shard.names[0])
         at = np.searchsorted(own, keys[a:b])
         known = np.flatnonzero(own[at] == keys[a:b])
         place[a + known] = shard.first + at[known]
         for c, value in zip(columns, values):
-            value[a + known] = read(table.folder, shard.names[c + 1], table.types[c])[at[known]]
+            value[a + known] = read(table.folder, shard.names[c + 1])[at[known]]
     yield place
     yield from values

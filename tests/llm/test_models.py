@@ -3,10 +3,11 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from loglens.llm import kneser_ney, language, quality
+from loglens.llm import kneser_ney, language, quality, sorted_tables
 
 
 def test_sum_of_squares_equals_all_pairs():
@@ -167,3 +168,14 @@ def test_kneser_ney_without_texts(spark):
     model = kneser_ney.train(spark.createDataFrame([], "text string"), "text")
     got = spark.createDataFrame([("a b",)], "text string").select(kneser_ney.scorer(model)("text").alias("x")).select("x.*").first()
     assert tuple(got) == (3, 0, 0.0, 0.0)
+
+
+def test_counts_beyond_32_bits_are_summed_and_stored_whole(tmp_path):
+    keys = np.array([7, 9], np.uint64)
+    parts = pa.Table.from_batches([sorted_tables.partials(keys, np.array([3_000_000_000, 1], np.uint64), 1)] * 2)
+    keys, counts = sorted_tables.merged(parts, "uint64", "uint64")
+    names = tuple(sorted_tables.write(str(tmp_path), x) for x in (keys, sorted_tables.narrowed(counts)))
+    table = sorted_tables.Table(str(tmp_path), ("uint64",), sorted_tables.numbered([(0, 2, names)]))
+    place, found = sorted_tables.find(table, np.array([7, 8, 9], np.uint64), [0])
+    assert place.tolist() == [0, -1, 1] and found.tolist() == [6_000_000_000, 0, 2]
+    assert sorted_tables.narrowed(np.array([255], np.uint64)).itemsize == 1
