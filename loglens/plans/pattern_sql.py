@@ -131,6 +131,15 @@ WHERE n > 0 AND slow_runs > 0 AND 100 * slow_runs >= all_slow AND slow_runs * al
       AND (w.attempt IS NULL OR w.attempt = c.attempt)
       AND (w.hour IS NULL OR w.hour = c.hour))"""
 
+# What executors logged in each ten minutes; the score has no restatement.
+EXECUTOR_PERIODS = _with(_TOKENS, _UNIQUE_RECORDS, _FILE_EVENTS, _KINDS) + r"""
+SELECT k.source_file, time_bucket(INTERVAL 10 MINUTE, k.ts, TIMESTAMP '1970-01-01') AS period_start,
+       count(*) AS lines, count(DISTINCT (k.component, k.pattern)) AS kinds,
+       count(*) FILTER (k.level IN ('WARN', 'ERROR')) AS problems,
+       count(*) FILTER (e.status = 'Running') AS started, count(*) FILTER (e.status = 'Finished') AS finished
+FROM kinds k LEFT JOIN fevents e ON e.source_file = k.source_file AND e.line_no = k.line_no
+GROUP BY 1, 2"""
+
 PATTERN_QUERIES = {
     "unusual_log_sequences": UNUSUAL_SEQUENCES,
     "failure_precursors": FAILURE_PRECURSORS,

@@ -11,7 +11,7 @@ from loglens.operators.kinds import unusual_sequences
 from loglens.operators.shifts import rate_shifts, shift_points
 from loglens.operators.slow_stages import daily_summaries, quantile_history
 from loglens.plans import files
-from loglens.plans.pattern_sql import PATTERN_QUERIES
+from loglens.plans.pattern_sql import EXECUTOR_PERIODS, PATTERN_QUERIES
 from tests.frames import diff, duck, spark_rows, sql_rows
 
 
@@ -102,3 +102,9 @@ def test_a_file_cut_into_parts_keeps_its_sequence(spark):
     cut = {tuple(r) for r in unusual_sequences(lines, length=7, span=4).collect()}
     assert {r[:5] + r[6:] for r in whole} == {r[:5] + r[6:] for r in cut}
     assert {r[0] for r in whole} == {"a", "c"} and sum(r[4] for r in whole) == 90
+
+
+def test_executor_periods_count_what_was_logged(spark, medium_dir):
+    columns, actual = spark_rows(files.unusual_executor_periods(spark, medium_dir).drop("score"))
+    expected = sql_rows(duck(medium_dir), EXECUTOR_PERIODS, columns)
+    assert actual == expected, diff(expected, actual)
