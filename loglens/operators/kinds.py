@@ -16,6 +16,8 @@ from loglens.session import materialize
 STRETCH = 100
 # An error is foreshadowed by lines up to this many seconds before it.
 FORERUNNER_SECONDS = 60
+# A stretch of time in which errors are looked up is this many times as long.
+SPANS = 60
 
 
 def unusual_sequences(lines: DataFrame, length: int = STRETCH, span: int = LINE_BLOCK) -> DataFrame:
@@ -81,14 +83,18 @@ def failure_precursors(lines: DataFrame, seconds: int = FORERUNNER_SECONDS) -> D
     forerunner if its file has an ERROR line later than it by at most ``seconds``.
     ``lift`` is the kind's share of all forerunners over its share of all lines.
 
-    Lines are counted by second first. They meet a table of the seconds before
-    errors, so no line is compared with the errors themselves.
+    Lines are counted by second first. Each second looks for errors ahead within its
+    own stretch of time; errors early in a stretch are also shown to the one before.
+    So no table of the seconds before errors is made or sent to all tasks.
     """
-    second = F.unix_seconds("ts")
-    counted = lines.groupBy("source_file", second.alias("second"), "component", "pattern").agg(F.count("*").alias("n"))
-    errors = lines.where("level = 'ERROR'").select("source_file", second.alias("error")).distinct()
-    ahead = errors.select("source_file", F.explode(F.sequence(F.col("error") - seconds, F.col("error") - 1)).alias("second")).distinct()
-    marked = counted.join(ahead.withColumn("ahead", F.lit(True)), ["source_file", "second"], "left")
+    second, stretch = F.unix_seconds("ts"), seconds * SPANS
+    is_error = F.col("level") == "ERROR"
+    counted = lines.groupBy("source_file", second.alias("second"), "component", "pattern").agg(F.count("*").alias("n"), F.count_if(is_error).alias("errors"))
+    counted = counted.withColumn("stretch", F.floor(F.col("second") / stretch))
+    early = counted.where((F.col("errors") > 0) & (F.col("second") - F.col("stretch") * stretch < seconds))
+    shown = early.withColumns({"n": F.lit(0).cast("long"), "stretch": F.col("stretch") - 1})
+    ahead = Window.partitionBy("source_file", "stretch").orderBy("second").rangeBetween(1, seconds)
+    marked = counted.unionByName(shown).withColumn("ahead", F.max("errors").over(ahead) > 0)
     kinds = marked.groupBy("component", "pattern").agg(
         F.sum("n").alias("lines"), F.coalesce(F.sum(F.when(F.col("ahead"), F.col("n"))), F.lit(0)).alias("forerunners")
     )

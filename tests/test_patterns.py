@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from loglens.operators.isolation import isolation_scores
-from loglens.operators.kinds import unusual_sequences
+from loglens.operators.kinds import failure_precursors, unusual_sequences
 from loglens.operators.shifts import rate_shifts, shift_points
 from loglens.operators.slow_stages import daily_summaries, quantile_history
 from loglens.plans import files
@@ -108,3 +108,17 @@ def test_executor_periods_count_what_was_logged(spark, medium_dir):
     columns, actual = spark_rows(files.unusual_executor_periods(spark, medium_dir).drop("score"))
     expected = sql_rows(duck(medium_dir), EXECUTOR_PERIODS, columns)
     assert actual == expected, diff(expected, actual)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().toString()
+
+
+def test_errors_ahead_are_found_across_stretches_without_a_table_of_seconds(spark):
+    start = dt.datetime(2026, 3, 2)
+    at = {"close": 3599, "same second": 3600, "minute": 3540, "too early": 3539, "after": 3601}
+    rows = [("f", start + dt.timedelta(seconds=s), "INFO", "c", p) for p, s in at.items()]
+    rows += [("f", start + dt.timedelta(seconds=3600), "ERROR", "c", "error"), ("other", start + dt.timedelta(seconds=3590), "INFO", "c", "elsewhere")]
+    got = failure_precursors(spark.createDataFrame(rows, "source_file string, ts timestamp, level string, component string, pattern string"))
+    assert {(r.pattern, r.lines, r.forerunners) for r in got.collect()} == {("close", 1, 1), ("minute", 1, 1)}
+    assert "sequence(" not in plan_of(got)
