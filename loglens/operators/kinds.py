@@ -14,6 +14,8 @@ from loglens.session import materialize
 
 # Transitions that are scored together.
 STRETCH = 100
+# A transition is common if it makes more than one in this many of all.
+COMMON = 10_000
 # An error is foreshadowed by lines up to this many seconds before it.
 FORERUNNER_SECONDS = 60
 # A stretch of time in which errors are looked up is this many times as long.
@@ -31,6 +33,8 @@ def unusual_sequences(lines: DataFrame, length: int = STRETCH, span: int = LINE_
     Files are cut after every ``span`` line numbers, so a huge file is spread over many
     tasks; each part gets its first predecessor and its place from a table with
     a row for each part. Kinds are known by a 128-bit hash, so no text is shuffled.
+    Common transitions, of which there are ``COMMON`` at most, get their probability where
+    they are, so one that makes a large share of all lines is not gathered in one task.
     """
     part = ["source_file", "part"]
     kind = F.md5(F.concat_ws("\n", F.coalesce("component", F.lit("\t")), "pattern"))
@@ -60,11 +64,17 @@ def unusual_sequences(lines: DataFrame, length: int = STRETCH, span: int = LINE_
         )
         .where("previous is not null")
     )
+    moves = materialize(moves, "message-moves")
     counts = moves.groupBy("previous", "kind").agg(F.count("*").alias("together"))
     totals = counts.groupBy("previous").agg(F.sum("together").alias("total"))
-    chances = counts.join(totals, "previous").select("previous", "kind", (F.col("together") / F.col("total")).alias("chance"))
+    chance = (F.col("together") / F.col("total")).alias("chance")
+    chances = materialize(counts.join(totals, "previous").select("previous", "kind", "together", chance), "message-chances")
+    is_common = F.col("together") * COMMON > moves.count()
+    common, rare = (chances.where(c).drop("together") for c in (is_common, ~is_common))
+    pair, common = ["previous", "kind"], F.broadcast(common)
     return (
-        moves.join(chances, ["previous", "kind"])
+        moves.join(common, pair)
+        .unionByName(moves.join(common, pair, "left_anti").join(rare, pair))
         .groupBy("source_file", "block")
         .agg(
             F.min("line_no").alias("first_line_no"),

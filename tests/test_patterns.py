@@ -122,3 +122,9 @@ def test_errors_ahead_are_found_across_stretches_without_a_table_of_seconds(spar
     got = failure_precursors(spark.createDataFrame(rows, "source_file string, ts timestamp, level string, component string, pattern string"))
     assert {(r.pattern, r.lines, r.forerunners) for r in got.collect()} == {("close", 1, 1), ("minute", 1, 1)}
     assert "sequence(" not in plan_of(got)
+
+
+def test_common_transitions_are_not_gathered_by_kind(spark):
+    lines = spark.range(2000).selectExpr("'f' source_file", "id line_no", "'c' component", "if(id % 100 = 7, 'rare', 'common') pattern")
+    got = unusual_sequences(lines)
+    assert "LeftAnti" in plan_of(got) and sum(r.transitions for r in got.collect()) == 1999
