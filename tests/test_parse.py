@@ -119,3 +119,8 @@ def test_strict_parse_fails_on_first_bad_line(spark):
 def test_strict_parse_numbers_every_line(spark):
     lines = lines_df(spark, ["26/03/02 00:00:01 INFO a: x", "26/03/02 00:00:02 INFO a: y"])
     assert [r.line_id for r in parse_strict(lines).orderBy("line_id").collect()] == [1, 2]
+
+
+def test_a_time_is_read_with_one_search_for_a_pattern(spark):
+    plan = parse_logs(lines_df(spark, ["24/01/01 00:00:01 INFO a.B: x"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1 and "regexp_replace" not in plan
