@@ -6,6 +6,7 @@ import math
 import pytest
 
 from loglens.operators.reports import error_bursts, unusual_mixes
+from loglens.plans.common import once_in_files
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, 0)
 
@@ -32,3 +33,9 @@ def test_unusual_files_stand_out_by_their_rarest_kind(spark):
     assert got["b"] == (4, pytest.approx(math.log(1 / 0.75)), None, "x")
     alone = unusual_mixes(spark.createDataFrame(rows[:4], "source_file string, component string, pattern string")).first()
     assert (alone.lines, alone.score, alone.top_component) == (4, 0.0, None)
+
+
+def test_lines_shipped_twice_count_once_and_equal_events_elsewhere_stay(spark):
+    rows = [("/logs/app_1/a.log", 1, "7"), ("/logs/app_1/a.log", 1, "7"), ("/logs/app_1/a.log", 2, "7"), ("/logs/app_1/b.log", 1, "7")]
+    got = once_in_files(spark.createDataFrame(rows, "source_file string, line_no long, stage string"), "stage")
+    assert [tuple(r) for r in got.collect()] == [("app_1", "7")] * 3
