@@ -5,7 +5,9 @@ import math
 
 import pytest
 
+from loglens.operators.durations import windowed_durations
 from loglens.operators.reports import error_bursts, unusual_mixes
+from loglens.plans import common
 from loglens.plans.common import once_in_files
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, 0)
@@ -39,3 +41,15 @@ def test_lines_shipped_twice_count_once_and_equal_events_elsewhere_stay(spark):
     rows = [("/logs/app_1/a.log", 1, "7"), ("/logs/app_1/a.log", 1, "7"), ("/logs/app_1/a.log", 2, "7"), ("/logs/app_1/b.log", 1, "7")]
     got = once_in_files(spark.createDataFrame(rows, "source_file string, line_no long, stage string"), "stage")
     assert [tuple(r) for r in got.collect()] == [("app_1", "7")] * 3
+
+
+def test_more_events_are_shared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(common, "EVENTS_OF_A_TASK", 10)
+    rows = [("/logs/app_1/a.log", i, "7", f"{i}.0", T0 + dt.timedelta(seconds=i)) for i in range(200)]
+    events = spark.createDataFrame(rows * 2, "source_file string, line_no long, stage string, task string, ts timestamp")
+    once = common.once_in_files(events, "stage", "task", "ts")
+    assert once.rdd.getNumPartitions() == 41
+    # Grouping by time windows leaves them where they are.
+    durations = windowed_durations(once, keys=("application", "stage", "task"))
+    assert durations.rdd.getNumPartitions() == 41
+    assert durations.count() == 200
