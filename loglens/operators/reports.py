@@ -24,6 +24,7 @@ from loglens.functions.seconds import far_from_mean
 from loglens.functions.times import floor_time, seconds_between
 from loglens.operators.ranking import top_k_per_group
 from loglens.operators.sequence import preceding_max
+from loglens.session import materialize
 
 _CLOCK_RESET_BEFORE = "2000-01-01 00:00:00"
 
@@ -289,11 +290,13 @@ def slowest_tasks(durations: DataFrame, k: int = 3) -> DataFrame:
 def stage_zscore_outliers(durations: DataFrame, factor: int = 1) -> DataFrame:
     """Timed windows more than ``factor`` sample deviations from their stage's mean.
 
-    Stage statistics are a partial aggregate joined back to the rows. Durations
-    are whole seconds, so the comparison is exact.
+    Stage statistics are a partial aggregate joined back to the rows, which are
+    written once for both. Only the statistics are held in memory to join them.
+    Durations are whole seconds, so the comparison is exact.
     """
     keys = ["application", "stage"]
-    timed = durations.where(F.col("duration").isNotNull())
+    timed = durations.where(F.col("duration").isNotNull()).select(*keys, "task", "window_start", "duration")
+    timed = materialize(timed, "timed-windows")
     d = timed.withColumn("_d", F.col("duration").cast("long"))
     stats = d.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -302,7 +305,7 @@ def stage_zscore_outliers(durations: DataFrame, factor: int = 1) -> DataFrame:
         F.avg("duration").alias("mean_duration"),
         F.stddev_samp("duration").alias("stddev_duration"),
     )
-    j = d.join(stats, keys)
+    j = d.join(stats.hint("shuffle_hash"), keys)
     flagged = far_from_mean(F.col("_d"), F.col("_n"), F.col("_s"), F.col("_q"), factor)
     return j.where(F.col("stddev_duration").isNotNull() & flagged).select(
         *keys, "task", "window_start", "duration", "mean_duration", "stddev_duration"
