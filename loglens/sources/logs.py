@@ -61,7 +61,8 @@ def _with_line_numbers(raw: DataFrame) -> DataFrame:
 
 def _source_file(strip_prefix: str | None) -> Column:
     # Spark reports the path as a URI, in which a space reads %20 and a plus sign is itself.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    uri = F.col("_metadata.file_path")
+    path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
     if strip_prefix:
         rest = F.substring(path, len(strip_prefix) + 1, 1 << 30)
         return F.when(path.startswith(strip_prefix), rest).otherwise(path)
