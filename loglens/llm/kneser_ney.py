@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm import sorted_tables as tables
 from loglens.llm.words import find_words, slices
-from loglens.session import work_path
+from loglens.session import brief_shuffles, work_path
 
 # Every text ends in END; START is the context of its first word.
 END, START = np.uint64(1), np.uint64(2)
@@ -177,8 +177,9 @@ def _count_table(texts: DataFrame, keys_of, n_shards: int, folder: str) -> tuple
         often = np.bincount(np.minimum(counts, 5).astype(int), minlength=5)[1:5]
         return _described(rows["shard"][0].as_py(), [keys, tables.narrowed(counts)], folder, np.append(often, counts.sum(dtype=np.int64)))
 
-    partial = texts.mapInArrow(_counted(keys_of, n_shards), tables.PARTIAL_SCHEMA)
-    rows = partial.groupBy("shard").applyInArrow(store, _META).collect()
+    with brief_shuffles(texts.sparkSession):
+        partial = texts.mapInArrow(_counted(keys_of, n_shards), tables.PARTIAL_SCHEMA)
+        rows = partial.groupBy("shard").applyInArrow(store, _META).collect()
     shards = tables.numbered([(r["shard"], r["size"], tuple(r["names"])) for r in rows])
     return tables.Table(folder, ("uint64",), shards), np.sum([r["counts"] for r in rows] or np.zeros((1, 5), int), 0)
 
@@ -244,12 +245,14 @@ def _with_statistics(spark: SparkSession, grams: Sequence[tables.Table], runs: t
         if len(grams) > 1:
             # Only the beginning of a text has no word before it.
             out[1] = np.where(out[1] > 0, out[1], counts).astype(np.float32)
-        followed = np.bincount(np.minimum(out[1], 5).astype(int), minlength=6)[1:]
+        out[1:] = [tables.narrowed(x.astype(np.int64)) for x in out[1:]]
+        followed = np.bincount(np.minimum(out[1], 5), minlength=6)[1:]
         return _described(rows["shard"][0].as_py(), out, table.folder, followed)
 
     numbers = spark.range(len(runs.shards), numPartitions=len(runs.shards))
-    partial = numbers.mapInArrow(_statistics(grams, runs, column, discounts, totals), "shard int, kind int, keys binary, values binary")
-    rows = {r["shard"]: r for r in partial.groupBy("shard").applyInArrow(store, _META).collect()}
+    with brief_shuffles(spark):
+        partial = numbers.mapInArrow(_statistics(grams, runs, column, discounts, totals), "shard int, kind int, keys binary, values binary")
+        rows = {r["shard"]: r for r in partial.groupBy("shard").applyInArrow(store, _META).collect()}
     shards = tuple(s._replace(names=(*s.names, *rows[i]["names"])) for i, s in enumerate(table.shards))
     return tables.Table(table.folder, ("uint64", *["float32"] * (3 if totals else 2)), shards), np.sum([r["counts"] for r in rows.values()], 0)
 

@@ -1,6 +1,7 @@
 import collections
 import math
 import os
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -164,6 +165,22 @@ def test_longer_runs_equal_plain_counts(spark, order):
         assert got == pytest.approx(sum(math.log10(chance(tuple(tokens[max(0, i - order + 1) : i + 1]))) for i in range(1, len(tokens))), rel=1e-5)
 
 
+def test_training_leaves_no_shuffled_counts_on_disk(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {name for name in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+
+    texts = spark.createDataFrame([("a b c",), ("b c d",)], "text string")
+    before = shuffled()
+    kneser_ney.train(texts, "text", order=3)
+    # Executors remove the files shortly after a query has ended.
+    until = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+
+
 def test_kneser_ney_without_texts(spark):
     model = kneser_ney.train(spark.createDataFrame([], "text string"), "text")
     got = spark.createDataFrame([("a b",)], "text string").select(kneser_ney.scorer(model)("text").alias("x")).select("x.*").first()
