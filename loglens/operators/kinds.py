failure_precursors: count lines before they are shuffled again

Symptom: the report spills to disk on large logs, 3,106 MB for 27 million lines (0.53 GB of Parquet).
Evidence: repeated lines were looked for by sorting whole rows before and after a shuffle, errors early in an hour were looked up by a second pass over the lines, and the table of kinds was computed twice.
Fix: lines are shuffled once, to tasks that share them by their number, and counted there. The errors that an hour shows to the one before come from the same pass, and the kinds are written once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1195 -> 487 s, shuffle 2.67 -> 0.52 GB, spill 0.37 -> 0.00 GB, read 0.67 -> 0.34 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 1007 -> 147 MB; at 6 GB of input CPU 5422 -> 2110 s, shuffle 18.91 -> 3.20 GB, spill 7.72 -> 1.96 GB, read 4.01 -> 2.01 GB, longest task 48 -> 38 s, peak JVM execution memory of a task 1275 -> 1174 MB; with hot keys, at 1 GB of input CPU 1053 -> 498 s, shuffle 2.67 -> 0.52 GB, spill 0.36 -> 0.00 GB, read 0.67 -> 0.34 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 1007 -> 147 MB.

@@ -6,6 +6,8 @@ Two lines are of one kind if their component and message pattern are equal
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,28 +88,33 @@ def unusual_sequences(lines: DataFrame, length: int = STRETCH, span: int = LINE_
     )
 
 
-def failure_precursors(lines: DataFrame, seconds: int = FORERUNNER_SECONDS) -> DataFrame:
+def failure_precursors(lines: DataFrame, seconds: int = FORERUNNER_SECONDS, together: Sequence[str] = ("source_file",), tasks: int | None = None) -> DataFrame:
     """Kinds of messages that some executor logged shortly before an error, and how typical they are of that time.
 
     ``lines`` has ``source_file, ts, level, component, pattern``, each line once. A line is a
     forerunner if its file has an ERROR line later than it by at most ``seconds``.
     ``lift`` is the kind's share of all forerunners over its share of all lines.
 
-    Lines are counted by second first. Each second looks for errors ahead within its
-    own stretch of time; errors early in a stretch are also shown to the one before.
-    So no table of the seconds before errors is made or sent to all tasks.
+    Lines are counted by second first, apart for each value of ``together``. If ``lines`` is
+    partitioned by these columns, only the counts are shuffled, to ``tasks`` tasks. Each second
+    looks for errors ahead within its own stretch of time; errors early in a stretch are also
+    shown to the one before. So no table of the seconds before errors is made or sent to all tasks.
     """
     second, stretch = F.unix_seconds("ts"), seconds * SPANS
     is_error = F.col("level") == "ERROR"
-    counted = lines.groupBy("source_file", second.alias("second"), "component", "pattern").agg(F.count("*").alias("n"), F.count_if(is_error).alias("errors"))
-    counted = counted.withColumn("stretch", F.floor(F.col("second") / stretch))
-    early = counted.where((F.col("errors") > 0) & (F.col("second") - F.col("stretch") * stretch < seconds))
-    shown = early.withColumns({"n": F.lit(0).cast("long"), "stretch": F.col("stretch") - 1})
-    ahead = Window.partitionBy("source_file", "stretch").orderBy("second").rangeBetween(1, seconds)
-    marked = counted.unionByName(shown).withColumn("ahead", F.max("errors").over(ahead) > 0)
+    counted = lines.groupBy(*dict.fromkeys(["source_file", *together]), second.alias("second"), "component", "pattern").agg(F.count("*").alias("n"), F.count_if(is_error).alias("errors"))
+    own = F.floor(F.col("second") / stretch)
+    is_early = (F.col("errors") > 0) & (F.col("second") - own * stretch < seconds)
+    stretches = F.when(is_early, F.array(own, own - 1)).otherwise(F.array(own))
+    shown = counted.select("source_file", "second", "component", "pattern", "n", "errors", F.explode(stretches).alias("stretch"))
+    place = ["source_file", "stretch"]
+    shown = shown.repartition(tasks, *place) if tasks else shown.repartition(*place)
+    ahead = Window.partitionBy(*place).orderBy("second").rangeBetween(1, seconds)
+    marked = shown.withColumn("ahead", F.max("errors").over(ahead) > 0).where(F.col("stretch").eqNullSafe(own))
     kinds = marked.groupBy("component", "pattern").agg(
         F.sum("n").alias("lines"), F.coalesce(F.sum(F.when(F.col("ahead"), F.col("n"))), F.lit(0)).alias("forerunners")
     )
+    kinds = materialize(kinds, "kinds-before-errors")  # read twice
     total = kinds.agg(F.sum("lines").alias("all_lines"), F.sum("forerunners").alias("all_forerunners"))  # one row
     lift = (F.col("forerunners") / F.col("all_forerunners")) / (F.col("lines") / F.col("all_lines"))
     return kinds.where("forerunners > 0").join(F.broadcast(total)).select("component", "pattern", "lines", "forerunners", lift.alias("lift"))

@@ -38,6 +38,11 @@ APP_DURATION_COLUMNS = [
     "outlier",
 ]
 
+# A task that looks for repeated lines holds about this many of them in memory.
+LINES_OF_A_TASK = 200_000
+# So many lines of a file in a row go to the same task.
+NEIGHBOURS = 1000
+
 # Nodes whose clock was reset write earlier times; in seconds since the epoch.
 YEAR_2000 = 946_684_800
 
@@ -202,10 +207,16 @@ def message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     return templates_of(records_once(spark, data_dir, "component", "content"))
 
 
-def _kinds_once(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    """Position, component, message pattern and ``fields`` of each record, once."""
+def _kinds_once(spark: SparkSession, data_dir: str, tasks: int, *fields: str) -> DataFrame:
+    """Position, component, message pattern and ``fields`` of each record, once.
+
+    ``tasks`` tasks share the lines. Those with the same ``source_file`` and ``part``, which
+    are neighbours in their file, are in the same task.
+    """
     pattern = message_pattern(F.col("content")).alias("pattern")
-    return records(spark, data_dir).select("source_file", "line_no", *fields, "component", pattern).dropDuplicates(["source_file", "line_no"])
+    part = F.floor(F.col("line_no") / NEIGHBOURS).alias("part")
+    lines = records(spark, data_dir).select("source_file", part, "line_no", *fields, "component", pattern)
+    return lines.repartition(tasks, "source_file", "part").dropDuplicates(["source_file", "part", "line_no"])
 
 
 def unusual_log_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +227,8 @@ def unusual_log_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_precursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kinds of messages that are more common in the minute before an error than at other times."""
-    return kinds.failure_precursors(_kinds_once(spark, data_dir, "ts", "level"))
+    tasks = max(spark.sparkContext.defaultParallelism, log_lines(spark, data_dir).count() // LINES_OF_A_TASK + 1)
+    return kinds.failure_precursors(_kinds_once(spark, data_dir, tasks, "ts", "level"), together=("source_file", "part"), tasks=tasks)
 
 
 def component_rate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,14 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from loglens.operators import kinds
 from loglens.operators.isolation import isolation_scores
 from loglens.operators.kinds import failure_precursors, unusual_sequences
 from loglens.operators.shifts import rate_shifts, shift_points
 from loglens.operators.slow_stages import daily_summaries, quantile_history
 from loglens.plans import files
 from loglens.plans.pattern_sql import EXECUTOR_PERIODS, PATTERN_QUERIES
+from loglens.session import materialize
 from tests.frames import diff, duck, spark_rows, sql_rows
 
 
@@ -128,3 +130,29 @@ def test_common_transitions_are_not_gathered_by_kind(spark):
     lines = spark.range(2000).selectExpr("'f' source_file", "id line_no", "'c' component", "if(id % 100 = 7, 'rare', 'common') pattern")
     got = unusual_sequences(lines)
     assert "LeftAnti" in plan_of(got) and sum(r.transitions for r in got.collect()) == 1999
+
+
+def test_errors_ahead_are_looked_up_in_one_pass_over_the_lines(spark, medium_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(kinds, "materialize", lambda df, name: written.append(plan_of(df)) or materialize(df, name))
+    assert files.failure_precursors(spark, medium_dir).count() > 0
+    assert [plan.count("FileScan parquet") for plan in written] == [1]
+    # Texts are sorted once to find repeats, then only counts by second are.
+    assert written[0].count("+- Sort [") == 2
+
+
+def test_repeated_lines_count_once_wherever_they_are_counted(spark, tmp_path, monkeypatch):
+    # Log lines made up for the test: three idle ones before an error, one after it, shipped twice.
+    text = ["59:58 INFO Runner: Idle"] * 3 + ["59:59 ERROR Runner: Lost", "59:59 INFO Runner: Idle"]
+    rows = [("/logs/a/b.log", n, f"26/03/02 10:{t}") for n, t in enumerate(text, 1)] + [("/logs/a/b.log", 6, "")]
+    spark.createDataFrame(rows * 2, "source_file string, line_no long, value string").write.parquet(f"{tmp_path}/log_lines.parquet")
+    monkeypatch.setattr(files, "NEIGHBOURS", 2)
+    assert [tuple(r) for r in files.failure_precursors(spark, str(tmp_path)).collect()] == [("Runner", "Idle", 4, 3, 1.25)]
+
+
+def test_lines_without_time_level_or_component_still_count(spark):
+    at = dt.datetime(2026, 3, 2, 1)
+    rows = [("f", at, None, None, "p"), ("f", None, "INFO", None, "p"), (None, at, "INFO", None, "p"), ("f", at + dt.timedelta(seconds=1), "ERROR", "c", "p")]
+    lines = spark.createDataFrame(rows, "source_file string, ts timestamp, level string, component string, pattern string")
+    assert [tuple(r)[:4] for r in failure_precursors(lines).collect()] == [(None, "p", 3, 1)]
+    assert failure_precursors(lines.limit(0)).collect() == []
