stack_trace_assembly: shuffle the lines' text once

Symptom: the report shuffles far more than it reads, 3,989 MB for 27 million lines (0.53 GB of Parquet).
Evidence: the text of every line was shuffled to find repeated lines, again to find each line's record and again to group by record, though few records have a stack trace.
Fix: lines are shuffled once, by file and neighbouring lines. A record that is followed by another one is dropped there, and only the rest is grouped. exception_summary gains by it too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 776 -> 422 s, shuffle 4.18 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.38 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 570 -> 75 MB; at 6 GB of input CPU 3702 -> 1726 s, shuffle 26.53 -> 5.58 GB, spill 3.55 -> 4.84 GB, read 2.01 -> 2.30 GB, longest task 28 -> 33 s, peak JVM execution memory of a task 1208 -> 1174 MB; with hot keys, at 1 GB of input CPU 789 -> 428 s, shuffle 4.18 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.38 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 570 -> 75 MB.

@@ -23,15 +23,22 @@ from loglens.functions.ids import (
 from loglens.functions.seconds import far_from_mean
 from loglens.functions.times import floor_time, seconds_between
 from loglens.operators.ranking import top_k_per_group
-from loglens.operators.sequence import preceding_max
+from loglens.operators.sequence import NEIGHBOURS, preceding_max
 from loglens.session import materialize
 
 _CLOCK_RESET_BEFORE = "2000-01-01 00:00:00"
 
 
-def unique_lines(lines: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no): rows equal in both are copies."""
-    return lines.dropDuplicates(["source_file", "line_no"])
+def unique_lines(lines: DataFrame, tasks: int | None = None) -> DataFrame:
+    """One row per (source_file, line_no), with its ``part``: rows equal in both are copies.
+
+    ``tasks`` tasks share the lines, by default as many as a shuffle has. Those with the same ``source_file`` and ``part``, which
+    are neighbours in their file, are in the same task.
+    """
+    parts = lines.withColumn("part", F.floor(F.col("line_no") / NEIGHBOURS))
+    place = ["source_file", "part"]
+    parts = parts.repartition(tasks, *place) if tasks else parts.repartition(*place)
+    return parts.dropDuplicates([*place, "line_no"])
 
 
 def application_health(records: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ from loglens.session import materialize
 # million are handled by one task.
 LINE_BLOCK = 1 << 20
 
+# So many lines of a file in a row go to the same task where their texts are compared.
+NEIGHBOURS = 1000
+
 
 def preceding_max(
     df: DataFrame,

@@ -40,13 +40,16 @@ APP_DURATION_COLUMNS = [
 
 # A task that looks for repeated lines holds about this many of them in memory.
 LINES_OF_A_TASK = 200_000
-# So many lines of a file in a row go to the same task.
-NEIGHBOURS = 1000
 
 # Nodes whose clock was reset write earlier times; in seconds since the epoch.
 YEAR_2000 = 946_684_800
 
 
+def _tasks(spark: SparkSession, lines: DataFrame) -> int:
+    """How many tasks share ``lines`` to find repeated ones."""
+    return max(spark.sparkContext.defaultParallelism, lines.count() // LINES_OF_A_TASK + 1)
+
+
 def task_events_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running and Finished events of every parsed log line, with the application."""
     return file_events(spark, data_dir).select(
@@ -115,7 +118,8 @@ def cross_app_task_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stack_trace_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records with the undated stack-trace lines that follow them."""
-    return assemble_stack_traces(unique_lines(log_lines(spark, data_dir)))
+    lines = log_lines(spark, data_dir)
+    return assemble_stack_traces(lines, _tasks(spark, lines))
 
 
 def exception_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,15 +212,9 @@ def message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _kinds_once(spark: SparkSession, data_dir: str, tasks: int, *fields: str) -> DataFrame:
-    """Position, component, message pattern and ``fields`` of each record, once.
-
-    ``tasks`` tasks share the lines. Those with the same ``source_file`` and ``part``, which
-    are neighbours in their file, are in the same task.
-    """
+    """Position, component, message pattern and ``fields`` of each record, once, shared by ``tasks`` tasks."""
     pattern = message_pattern(F.col("content")).alias("pattern")
-    part = F.floor(F.col("line_no") / NEIGHBOURS).alias("part")
-    lines = records(spark, data_dir).select("source_file", part, "line_no", *fields, "component", pattern)
-    return lines.repartition(tasks, "source_file", "part").dropDuplicates(["source_file", "part", "line_no"])
+    return unique_lines(records(spark, data_dir).select("source_file", "line_no", *fields, "component", pattern), tasks)
 
 
 def unusual_log_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +225,7 @@ def unusual_log_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_precursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kinds of messages that are more common in the minute before an error than at other times."""
-    tasks = max(spark.sparkContext.defaultParallelism, log_lines(spark, data_dir).count() // LINES_OF_A_TASK + 1)
+    tasks = _tasks(spark, log_lines(spark, data_dir))
     return kinds.failure_precursors(_kinds_once(spark, data_dir, tasks, "ts", "level"), together=("source_file", "part"), tasks=tasks)
 
 

@@ -1,12 +1,13 @@
 """Jobs that look for patterns in log files, against SQL restatements and plain computations."""
 
 import datetime as dt
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
 import pytest
 
-from loglens.operators import kinds
+from loglens.operators import kinds, reports, traces
 from loglens.operators.isolation import isolation_scores
 from loglens.operators.kinds import failure_precursors, unusual_sequences
 from loglens.operators.shifts import rate_shifts, shift_points
@@ -146,7 +147,7 @@ def test_repeated_lines_count_once_wherever_they_are_counted(spark, tmp_path, mo
     text = ["59:58 INFO Runner: Idle"] * 3 + ["59:59 ERROR Runner: Lost", "59:59 INFO Runner: Idle"]
     rows = [("/logs/a/b.log", n, f"26/03/02 10:{t}") for n, t in enumerate(text, 1)] + [("/logs/a/b.log", 6, "")]
     spark.createDataFrame(rows * 2, "source_file string, line_no long, value string").write.parquet(f"{tmp_path}/log_lines.parquet")
-    monkeypatch.setattr(files, "NEIGHBOURS", 2)
+    monkeypatch.setattr(reports, "NEIGHBOURS", 2)
     assert [tuple(r) for r in files.failure_precursors(spark, str(tmp_path)).collect()] == [("Runner", "Idle", 4, 3, 1.25)]
 
 
@@ -156,3 +157,26 @@ def test_lines_without_time_level_or_component_still_count(spark):
     lines = spark.createDataFrame(rows, "source_file string, ts timestamp, level string, component string, pattern string")
     assert [tuple(r)[:4] for r in failure_precursors(lines).collect()] == [(None, "p", 3, 1)]
     assert failure_precursors(lines.limit(0)).collect() == []
+
+
+def test_text_of_records_is_shuffled_once_to_find_stack_traces(spark, medium_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(traces, "materialize", lambda df, name: written.append(df) or materialize(df, name))
+    found = files.stack_trace_assembly(spark, medium_dir).count()
+    (kept,) = written
+    assert plan_of(kept).count("Exchange hashpartitioning") == 1
+    assert found <= kept.where("_accepted").count() < files.records(spark, medium_dir).count() / 5
+
+
+@pytest.mark.parametrize("neighbours", [1, 2, 3, 1000])
+def test_stack_traces_go_on_in_the_next_part_of_a_file(spark, monkeypatch, neighbours):
+    # Log lines made up for the test; each comes twice.
+    at = "26/03/02 10:00:00 INFO Runner:"
+    text = ["banner", f"{at} one", "", f"{at} two", "", "java.io.IOException: x\r", "\r", "\tat y", f"{at} three", f"{at} four", "\tat z", None]
+    rows = [(f, n, t) for f in ("a", None) for n, t in enumerate(text, 1)] + [("b", 1, "banner"), ("c", 1, f"{at} alone")]
+    lines = spark.createDataFrame(rows * 2, "source_file string, line_no long, value string")
+    monkeypatch.setattr(reports, "NEIGHBOURS", neighbours)
+    got = traces.assemble_stack_traces(lines, 3).select("source_file", "line_no", "content", "trace", "trace_lines")
+    expected = [(4, "two", "java.io.IOException: x\n\tat y", 2), (10, "four", "\tat z", 1)]
+    assert Counter(tuple(r) for r in got.collect()) == Counter((f, *r) for f in ("a", None) for r in expected)
+    assert traces.assemble_stack_traces(lines.limit(0)).collect() == []
